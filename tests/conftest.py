@@ -45,3 +45,12 @@ def sf_small(data_root):
 @pytest.fixture(scope="session")
 def sf_tiny(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """Table folders the oracle tests run on: a regular scale and the copy with odd rows."""
+    folder = os.path.join(data_root, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is missing")
+    return folder

@@ -44,3 +44,18 @@ def assert_same(df, tables_dir: str, sql: str) -> None:
     want = normalized(expected, cols)
     assert len(got) == len(want), (len(got), len(want))
     assert got == want
+
+
+def assert_same_or_rejected(run, tables_dir: str, sql: str) -> None:
+    """Like ``assert_same``, but a rejected day (failed batch check, no valid
+    history) is accepted exactly when the reference SQL finds no rows either."""
+    from shelfrank.operators.batches import BatchRejected
+    from shelfrank.plans.reports import NoHistory
+
+    try:
+        df = run()
+    except (BatchRejected, NoHistory):
+        _, expected = duckdb_rows(tables_dir, sql)
+        assert expected == []
+        return
+    assert_same(df, tables_dir, sql)

@@ -4,7 +4,7 @@ import pytest
 
 from shelfrank.plans import reports as R
 from shelfrank.plans import reports_sql as S
-from tests.oracle import assert_same
+from tests.oracle import assert_same_or_rejected
 
 CASES = [
     (R.daily_store_top_qty, S.DAILY_STORE_TOP_QTY),
@@ -26,5 +26,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_sql(spark, sf_small, query, sql):
-    assert_same(query(spark, sf_small), sf_small, sql)
+def test_report_matches_sql(spark, tables, query, sql):
+    assert_same_or_rejected(lambda: query(spark, tables), tables, sql)
