@@ -2,7 +2,10 @@
 
 from shelfrank.functions.columns import (
     as_date,
+    day8_to_date,
     day_digits,
+    is_price_file,
+    is_sales_file,
     line_day,
     price_amount,
     price_file_day,
@@ -14,7 +17,10 @@ from shelfrank.functions.columns import (
 
 __all__ = [
     "as_date",
+    "day8_to_date",
     "day_digits",
+    "is_price_file",
+    "is_sales_file",
     "line_day",
     "price_amount",
     "price_file_day",

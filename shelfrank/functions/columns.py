@@ -32,8 +32,17 @@ def day_digits(day: str | dt.date) -> str:
 
 
 def _digits_to_date(digits: Column) -> Column:
-    """Eight digits as a calendar date; null when absent or no valid date."""
-    return F.when(digits.rlike("^[0-9]{8}$"), F.try_to_date(digits, "yyyyMMdd"))
+    """Eight digits ``yyyyMMdd`` as a calendar date; null when absent or no valid date.
+
+    The digits are rearranged as ``yyyy-MM-dd`` and cast, which validates the
+    calendar (no 30 February) without a per-row formatter.
+    """
+    iso = F.concat(F.substring(digits, 1, 4), F.lit("-"), F.substring(digits, 5, 2), F.lit("-"), F.substring(digits, 7, 2))
+    return F.when(digits.rlike("^[0-9]{8}$"), iso.try_cast("date"))
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
 def line_day(sold_at: Column | str = "sold_at") -> Column:
@@ -42,26 +51,62 @@ def line_day(sold_at: Column | str = "sold_at") -> Column:
     The UTC offset is ignored on purpose; converting to an instant would move
     late-evening receipts of stores east of UTC onto another day.
     """
-    col = F.col(sold_at) if isinstance(sold_at, str) else sold_at
-    return _digits_to_date(F.substring(col, 1, 8))
+    return _digits_to_date(F.substring(_col(sold_at), 1, 8))
+
+
+def is_sales_file(src_file: Column | str = "src_file") -> Column:
+    """Whether a name has the sales-file form ``transactions_<8 digits>….data``."""
+    col = _col(src_file)
+    return col.startswith("transactions_") & col.endswith(".data") & F.substring(col, 14, 8).rlike("^[0-9]{8}$")
 
 
 def sales_file_day(src_file: Column | str = "src_file") -> Column:
-    """The day in a sales file name, or null when the name has no valid day."""
-    col = F.col(src_file) if isinstance(src_file, str) else src_file
-    return _digits_to_date(F.regexp_extract(col, SALES_FILE_PATTERN, 1))
+    """The day in a sales file name, or null when the name has no valid day.
+
+    Same result as matching ``SALES_FILE_PATTERN``, with fixed-position string
+    tests instead of a regular expression per line.
+    """
+    col = _col(src_file)
+    return F.when(col.startswith("transactions_") & col.endswith(".data"), _digits_to_date(F.substring(col, 14, 8)))
+
+
+_PRICE_PREFIX = "reference_prod-"
+_PRICE_SUFFIX_LEN = len("_yyyyMMdd.data")
+
+
+def is_price_file(src_file: Column | str = "src_file") -> Column:
+    """Whether a name matches ``PRICE_FILE_PATTERN``, tested by position.
+
+    The store part is everything between the prefix and the fixed-length
+    ``_<8 digits>.data`` suffix; like the pattern's ``.+``, it must be non-empty
+    and hold no line break.
+    """
+    col = _col(src_file)
+    n = F.length(col)
+    return (
+        col.startswith(_PRICE_PREFIX)
+        & col.endswith(".data")
+        & (n >= len(_PRICE_PREFIX) + 1 + _PRICE_SUFFIX_LEN)
+        & (F.substring(col, -_PRICE_SUFFIX_LEN, 1) == "_")
+        & F.substring(col, -_PRICE_SUFFIX_LEN + 1, 8).rlike("^[0-9]{8}$")
+        & ~_store_part(col).contains("\n")
+    )
+
+
+def _store_part(col: Column) -> Column:
+    return col.substr(F.lit(len(_PRICE_PREFIX) + 1), F.length(col) - F.lit(len(_PRICE_PREFIX) + _PRICE_SUFFIX_LEN))
 
 
 def price_file_store(src_file: Column | str = "src_file") -> Column:
     """The store id in a price file name (the whole group before the day)."""
-    col = F.col(src_file) if isinstance(src_file, str) else src_file
-    return F.when(col.rlike(PRICE_FILE_PATTERN), F.regexp_extract(col, PRICE_FILE_PATTERN, 1))
+    col = _col(src_file)
+    return F.when(is_price_file(col), _store_part(col))
 
 
 def price_file_digits(src_file: Column | str = "src_file") -> Column:
     """The eight day digits of a price file name, null when the name does not match."""
-    col = F.col(src_file) if isinstance(src_file, str) else src_file
-    return F.when(col.rlike(PRICE_FILE_PATTERN), F.regexp_extract(col, PRICE_FILE_PATTERN, 2))
+    col = _col(src_file)
+    return F.when(is_price_file(col), F.substring(col, -_PRICE_SUFFIX_LEN + 1, 8))
 
 
 def price_file_day(src_file: Column | str = "src_file") -> Column:
@@ -69,6 +114,11 @@ def price_file_day(src_file: Column | str = "src_file") -> Column:
     return _digits_to_date(price_file_digits(src_file))
 
 
+def day8_to_date(digits: Column | str) -> Column:
+    """A ``yyyyMMdd`` string as a date, null unless eight digits of a valid date."""
+    return _digits_to_date(_col(digits))
+
+
 def price_amount(price: Column | str = "price") -> Column:
     """Price text as an exact decimal, rounded half up to cents; unreadable text is null."""
     col = F.col(price) if isinstance(price, str) else price

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions import line_day, price_file_day, sales_file_day
-from shelfrank.functions.columns import PRICE_FILE_PATTERN
+from shelfrank.functions import day8_to_date, line_day, price_file_day, sales_file_day
 
 SALES_COLUMNS = ["tx_id", "sold_at", "store_id", "product_id", "qty", "src_file"]
 
@@ -175,7 +174,7 @@ EXTRA_DECIMALS_PATTERN = r"\.[0-9]{3,}"
 
 def price_text_audit(price_lines: DataFrame) -> DataFrame:
     """Per price file: whether its name parses, lines, empty prices, extra decimals, lines without product."""
-    name_ok = F.col("src_file").rlike(PRICE_FILE_PATTERN) & price_file_day("src_file").isNotNull()
+    name_ok = price_file_day("src_file").isNotNull()
     return price_lines.groupBy("src_file").agg(
         F.first(name_ok).alias("name_ok"),
         F.count(F.lit(1)).alias("lines"),
@@ -186,17 +185,21 @@ def price_text_audit(price_lines: DataFrame) -> DataFrame:
 
 
 # --- sales against price files --------------------------------------------------
-def unpriced_sales(batch: DataFrame, prices: DataFrame) -> DataFrame:
+def unpriced_sales(batch: DataFrame, prices: DataFrame, day_column: str = "day") -> DataFrame:
     """Per store and day: lines whose store and product have no listing that day.
 
-    ``batch`` holds the lines of valid days with their ``day``; a listing with
-    a null price still counts as listed. Ids match exactly.
+    ``batch`` holds the lines of valid days with their day key (``day_column``,
+    a date or a ``yyyyMMdd`` string, the same in ``prices``); a listing with a
+    null price still counts as listed. Ids match exactly.
     """
+    keys = ["store_id", "product_id", day_column]
     lines = batch.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
-    unlisted = lines.join(prices.select("store_id", "product_id", "day"), ["store_id", "product_id", "day"], "left_anti")
-    return unlisted.groupBy("store_id", "day").agg(
+    unlisted = lines.join(prices.select(*keys), keys, "left_anti")
+    out = unlisted.groupBy("store_id", day_column).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("qty").alias("qty"), F.countDistinct("product_id").alias("products")
     )
+    day = F.col("day") if day_column == "day" else day8_to_date(day_column)
+    return out.select("store_id", day.alias("day"), "lines", "qty", "products")
 
 
 def stores_missing_prices(batch: DataFrame, files: DataFrame) -> DataFrame:

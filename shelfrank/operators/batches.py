@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions import as_date, day_digits, line_day, sales_file_day
-from shelfrank.functions.columns import SALES_FILE_PATTERN
+from shelfrank.functions import as_date, day8_to_date, day_digits, line_day, sales_file_day
+from shelfrank.functions.columns import is_sales_file
 
 OK = "ok"
 EMPTY = "empty"
@@ -91,11 +91,14 @@ def batch_audit(
     """
     wanted = None if days is None else [as_date(d) for d in days]
     lines = sales if wanted is None else sales.where(batch_filter(wanted))
+    # Count on the raw strings first (file name, first 8 characters of the
+    # receipt time); names and days are parsed only on these few groups.
+    raw = lines.groupBy("src_file", F.substring("sold_at", 1, 8).alias("d8")).agg(F.count(F.lit(1)).alias("lines"))
     pairs = (
-        lines.select(sales_file_day("src_file").alias("day"), line_day("sold_at").alias("line_day"))
+        raw.select(sales_file_day("src_file").alias("day"), day8_to_date("d8").alias("line_day"), "lines")
         .where(F.col("day").isNotNull())
         .groupBy("day", "line_day")
-        .agg(F.count(F.lit(1)).alias("lines"))
+        .agg(F.sum("lines").alias("lines"))
     )
     per_day = pairs.groupBy("day").agg(
         F.sum("lines").alias("lines"),
@@ -106,7 +109,7 @@ def batch_audit(
     named = per_day.select("day")
     if inbox is not None:
         inbox_days = (
-            inbox.where(F.col("file_name").rlike(SALES_FILE_PATTERN))
+            inbox.where(is_sales_file("file_name"))
             .select(sales_file_day("file_name").alias("day"))
             .where(F.col("day").isNotNull())
         )

@@ -14,8 +14,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions import as_date, day_digits, price_amount, price_file_day, price_file_store, sales_file_day
-from shelfrank.functions.columns import PRICE_FILE_PATTERN
+from shelfrank.functions import (
+    as_date,
+    day8_to_date,
+    day_digits,
+    price_amount,
+    price_file_day,
+    price_file_digits,
+    price_file_store,
+)
+from shelfrank.functions.columns import is_price_file
 from shelfrank.operators.batches import batch_filter
 from shelfrank.schemas import TURNOVER_TYPE
 
@@ -67,17 +75,18 @@ def daily_totals(lines: DataFrame, day_column: str = "day") -> DataFrame:
     """
     return (
         lines.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull() & F.col(day_column).isNotNull())
-        .groupBy("store_id", "product_id", F.col(day_column).alias("day"))
+        .groupBy("store_id", "product_id", F.col(day_column).alias(day_column))
         .agg(F.count("tx_id").alias("n_tx"), F.sum("qty").alias("qty"))
     )
 
 
-def priced_facts(totals: DataFrame, prices: DataFrame) -> DataFrame:
+def priced_facts(totals: DataFrame, prices: DataFrame, day_column: str = "day") -> DataFrame:
     """Join totals to resolved prices; a sale without a listing drops out."""
-    return totals.join(prices, ["store_id", "product_id", "day"], "inner").select(
+    day = F.col("day") if day_column == "day" else day8_to_date(day_column)
+    return totals.join(prices, ["store_id", "product_id", day_column], "inner").select(
         "store_id",
         "product_id",
-        "day",
+        day.alias("day"),
         "n_tx",
         "qty",
         (F.col("price") * F.col("qty")).cast(TURNOVER_TYPE).alias("turnover"),
@@ -85,25 +94,37 @@ def priced_facts(totals: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def batch_lines(sales: DataFrame, days: Iterable[str | dt.date]) -> DataFrame:
-    """Lines of the given days' sales files with ``day`` set to their file's day."""
-    wanted = [as_date(d) for d in days]
-    return (
-        sales.where(batch_filter(wanted))
-        .withColumn("day", sales_file_day("src_file"))
-        .where(F.col("day").isin(wanted))
-    )
+    """Lines of the given days' sales files with ``day8``, their file's ``yyyyMMdd``."""
+    wanted = [day_digits(d) for d in days]
+    day8 = F.substring("src_file", 14, 8)
+    return sales.where(batch_filter(wanted) & day8.isin(wanted)).withColumn("day8", day8)
+
+
+def day_prices(price_lines: DataFrame, days: Iterable[str | dt.date]) -> DataFrame:
+    """Resolved prices of the given days keyed by store, product and ``day8``.
+
+    The name filter fixes the file's last 14 characters to ``_<day>.data``, so
+    the store and day are plain substrings of the name and no per-line
+    parsing is needed; the highest price of a product wins.
+    """
+    wanted = [day_digits(d) for d in days]
+    name = F.col("src_file")
+    lines = price_lines.where(price_file_filter(wanted) & is_price_file(name) & F.col("product_id").isNotNull())
+    return lines.groupBy(
+        price_file_store(name).alias("store_id"), "product_id", price_file_digits(name).alias("day8")
+    ).agg(F.max(price_amount("price")).alias("price"))
 
 
 def build_facts(sales: DataFrame, price_lines: DataFrame, days: Iterable[str | dt.date]) -> DataFrame:
     """Priced facts of days whose batches were already validated.
 
     For a validated day every line carries the file's day, so grouping by the
-    file day equals grouping by the receipt day.
+    file day equals grouping by the receipt day. Both sides are aggregated on
+    (store_id, product_id, day8), so the join needs no further shuffle.
     """
     wanted = [as_date(d) for d in days]
-    totals = daily_totals(batch_lines(sales, wanted))
-    prices = resolve_prices(price_listings(price_lines, wanted))
-    return priced_facts(totals, prices)
+    totals = daily_totals(batch_lines(sales, wanted), "day8")
+    return priced_facts(totals, day_prices(price_lines, wanted), "day8")
 
 
 def store_roster(price_lines: DataFrame, day: str | dt.date) -> DataFrame:
@@ -121,7 +142,7 @@ def store_roster(price_lines: DataFrame, day: str | dt.date) -> DataFrame:
 def price_file_stores(price_lines: DataFrame) -> DataFrame:
     """Every (store_id, day) that has a price file, from the file names."""
     return (
-        price_lines.where(F.col("src_file").rlike(PRICE_FILE_PATTERN))
+        price_lines.where(is_price_file("src_file"))
         .select(price_file_store("src_file").alias("store_id"), price_file_day("src_file").alias("day"))
         .where(F.col("day").isNotNull())
         .distinct()

@@ -164,7 +164,9 @@ def unpriced_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     inputs = load_inputs(spark, tables_dir)
     good = _valid_days(inputs)
-    return A.unpriced_sales(batch_lines(inputs.sales, good), resolve_prices(price_listings(inputs.prices, good)))
+    from shelfrank.operators.facts import day_prices
+
+    return A.unpriced_sales(batch_lines(inputs.sales, good), day_prices(inputs.prices, good), "day8")
 
 
 def _span_files(inputs: Inputs) -> DataFrame:

@@ -28,7 +28,8 @@ def load_inputs(spark: SparkSession, tables_dir: str) -> Inputs:
 
 def latest_sales_day(sales: DataFrame) -> dt.date:
     """The latest day named by a sales file: the default business day of a run."""
-    row = sales.select(F.max(sales_file_day("src_file")).alias("d")).collect()[0]
+    files = sales.select("src_file").distinct()
+    row = files.select(F.max(sales_file_day("src_file")).alias("d")).collect()[0]
     if row["d"] is None:
         raise ValueError("no sales file names a day")
     return row["d"]
@@ -42,7 +43,9 @@ def resolve_day(sales: DataFrame, day: str | dt.date | None) -> dt.date:
 def sales_days(sales: DataFrame) -> list[dt.date]:
     """Every day named by a sales file, ascending (one row per day returns)."""
     rows = (
-        sales.select(sales_file_day("src_file").alias("day"))
+        sales.select("src_file")
+        .distinct()
+        .select(sales_file_day("src_file").alias("day"))
         .where(F.col("day").isNotNull())
         .distinct()
         .orderBy("day")
