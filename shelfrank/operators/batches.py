@@ -136,7 +136,8 @@ def batch_audit(
     )
 
 
-def _raise_for(day: dt.date, row) -> None:
+def raise_unless_ok(day: dt.date, row) -> None:
+    """Raise the error of a day's verdict; ``row`` is its audit row or None."""
     if row is None or row["verdict"] == EMPTY:
         raise EmptyBatch(day, "no sales line in the day's files")
     verdict = row["verdict"]
@@ -157,7 +158,7 @@ def require_valid_day(sales: DataFrame, day: str | dt.date) -> None:
     """
     d = as_date(day)
     rows = batch_audit(sales, days=[d]).collect()
-    _raise_for(d, rows[0] if rows else None)
+    raise_unless_ok(d, rows[0] if rows else None)
 
 
 def verdicts(sales: DataFrame, days: Iterable[str | dt.date], inbox: DataFrame | None = None) -> dict[dt.date, str]:
@@ -170,3 +171,27 @@ def verdicts(sales: DataFrame, days: Iterable[str | dt.date], inbox: DataFrame |
 def valid_days(sales: DataFrame, days: Iterable[str | dt.date]) -> list[dt.date]:
     """The days among ``days`` whose batch passes, in ascending order."""
     return sorted(d for d, v in verdicts(sales, days).items() if v == OK)
+
+
+def window_audit(sales: DataFrame, day: str | dt.date | None, period: int = 1):
+    """Audit rows of the P days ending ``day`` in one job: ``(day, {day: row or None})``.
+
+    Without a day, every day is audited and the latest day named by a sales
+    file is taken, so choosing the day and checking it share one scan.
+    """
+    if day is None:
+        rows = {r["day"]: r for r in batch_audit(sales).collect()}
+        if not rows:
+            raise EmptyBatch(dt.date.today(), "no sales file names a day")
+        d = max(rows)
+    else:
+        d = as_date(day)
+        wanted = [d - dt.timedelta(days=k) for k in range(max(period, 1))]
+        rows = {r["day"]: r for r in batch_audit(sales, days=wanted).collect()}
+    window = [d - dt.timedelta(days=k) for k in range(max(period, 1) - 1, -1, -1)]
+    return d, {x: rows.get(x) for x in window}
+
+
+def ok_days(rows: dict) -> list[dt.date]:
+    """Days whose audit row has verdict ok, ascending."""
+    return sorted(d for d, r in rows.items() if r is not None and r["verdict"] == OK)

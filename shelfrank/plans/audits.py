@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import sales_file_day
 from shelfrank.operators import audits as A
-from shelfrank.operators.batches import OK, batch_audit, verdicts
+from shelfrank.operators.batches import OK, batch_audit
 from shelfrank.operators.facts import build_facts, price_file_stores, price_listings, resolve_prices
 from shelfrank.plans.inputs import Inputs, load_inputs, resolve_day, sales_days
 from shelfrank.plans.reports import DEFAULT_PERIOD, window_facts
@@ -22,7 +22,8 @@ from shelfrank.session import new_run_folder
 
 
 def _valid_days(inputs: Inputs) -> list[dt.date]:
-    return sorted(d for d, v in verdicts(inputs.sales, sales_days(inputs.sales)).items() if v == OK)
+    """Valid days of the whole sales log, from one audit job."""
+    return sorted(r["day"] for r in batch_audit(inputs.sales).collect() if r["verdict"] == OK)
 
 
 def valid_facts(inputs: Inputs) -> DataFrame:
@@ -79,7 +80,7 @@ def trailing_history(spark: SparkSession, tables_dir: str, day=None, period: int
     The stored-history version is ``FactTable.read`` over the window days.
     """
     inputs = load_inputs(spark, tables_dir)
-    facts, _ = window_facts(inputs, resolve_day(inputs.sales, day), period)
+    facts, _ = window_facts(inputs, day, period)
     return facts
 
 
@@ -96,7 +97,7 @@ def chain_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_period_totals(spark: SparkSession, tables_dir: str, day=None, period: int = DEFAULT_PERIOD) -> DataFrame:
     """Every product's uncut totals over the trailing period, across all stores."""
     inputs = load_inputs(spark, tables_dir)
-    facts, _ = window_facts(inputs, resolve_day(inputs.sales, day), period)
+    facts, _ = window_facts(inputs, day, period)
     return A.product_totals(facts)
 
 

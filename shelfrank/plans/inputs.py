@@ -26,10 +26,23 @@ def load_inputs(spark: SparkSession, tables_dir: str) -> Inputs:
     return Inputs(sales_lines(spark, tables_dir), price_lines(spark, tables_dir), inbox_files(spark, tables_dir))
 
 
+def _file_prefixes(sales: DataFrame) -> DataFrame:
+    """Distinct ``transactions_<8 chars>`` prefixes of sales files ending in ``.data``.
+
+    Grouping on a fixed-length prefix is a cheap map-side combine; only the
+    few distinct prefixes are parsed into days.
+    """
+    return (
+        sales.where(F.col("src_file").endswith(".data"))
+        .select(F.substring("src_file", 1, 21).alias("prefix"))
+        .distinct()
+        .select(sales_file_day(F.concat("prefix", F.lit(".data"))).alias("day"))
+    )
+
+
 def latest_sales_day(sales: DataFrame) -> dt.date:
     """The latest day named by a sales file: the default business day of a run."""
-    files = sales.select("src_file").distinct()
-    row = files.select(F.max(sales_file_day("src_file")).alias("d")).collect()[0]
+    row = _file_prefixes(sales).select(F.max("day").alias("d")).collect()[0]
     if row["d"] is None:
         raise ValueError("no sales file names a day")
     return row["d"]
@@ -42,13 +55,5 @@ def resolve_day(sales: DataFrame, day: str | dt.date | None) -> dt.date:
 
 def sales_days(sales: DataFrame) -> list[dt.date]:
     """Every day named by a sales file, ascending (one row per day returns)."""
-    rows = (
-        sales.select("src_file")
-        .distinct()
-        .select(sales_file_day("src_file").alias("day"))
-        .where(F.col("day").isNotNull())
-        .distinct()
-        .orderBy("day")
-        .collect()
-    )
-    return [r["day"] for r in rows]
+    rows = _file_prefixes(sales).where(F.col("day").isNotNull()).collect()
+    return sorted({r["day"] for r in rows})

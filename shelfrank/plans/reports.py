@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions import as_date
-from shelfrank.operators.batches import OK, require_valid_day, verdicts
+from shelfrank.operators.batches import OK, batch_audit, ok_days, raise_unless_ok, window_audit
 from shelfrank.operators.facts import build_facts, store_roster
 from shelfrank.operators.reports import (
     cascade_reports,
@@ -27,7 +27,7 @@ from shelfrank.operators.reports import (
     window_days,
 )
 from shelfrank.operators.ranking import top_n
-from shelfrank.plans.inputs import Inputs, load_inputs, resolve_day
+from shelfrank.plans.inputs import Inputs, load_inputs
 
 DEFAULT_N = 100
 DEFAULT_PERIOD = 7
@@ -37,28 +37,41 @@ class NoHistory(ValueError):
     """No day of a trailing window has valid facts."""
 
 
-def day_facts(inputs: Inputs, day: dt.date) -> DataFrame:
-    """Priced facts of one day, after its batch passed validation."""
-    require_valid_day(inputs.sales, day)
-    return build_facts(inputs.sales, inputs.prices, [day])
+def checked_day(inputs: Inputs, day) -> dt.date:
+    """Resolve the day (latest sales day when None) and require its batch to pass."""
+    d, rows = window_audit(inputs.sales, day, 1)
+    raise_unless_ok(d, rows[d])
+    return d
 
 
-def window_facts(inputs: Inputs, day: dt.date, period: int) -> tuple[DataFrame, list[dt.date]]:
+def checked_window(inputs: Inputs, day, period: int, require_day: bool = False) -> tuple[dt.date, list[dt.date]]:
+    """Resolve the end day and the valid days of its P-day window in one audit job.
+
+    Fails when no window day is valid (or, with ``require_day``, when the end
+    day itself fails).
+    """
+    d, rows = window_audit(inputs.sales, day, period)
+    if require_day:
+        raise_unless_ok(d, rows[d])
+    good = ok_days(rows)
+    if not good:
+        raise NoHistory(f"no valid day in the {period} days ending {d.isoformat()}")
+    return d, good
+
+
+def window_facts(inputs: Inputs, day, period: int) -> tuple[DataFrame, list[dt.date]]:
     """Priced facts of the valid days among the P days ending ``day``.
 
     Days whose batch fails are skipped; if none is valid the job fails.
     """
-    found = verdicts(inputs.sales, window_days(day, period))
-    good = sorted(d for d, v in found.items() if v == OK)
-    if not good:
-        raise NoHistory(f"no valid day in the {period} days ending {day.isoformat()}")
+    _, good = checked_window(inputs, day, period)
     return build_facts(inputs.sales, inputs.prices, good), good
 
 
 def _daily(spark, tables_dir, day, n, measure, scope, exact=False):
     inputs = load_inputs(spark, tables_dir)
-    d = resolve_day(inputs.sales, day)
-    facts = day_facts(inputs, d)
+    d = checked_day(inputs, day)
+    facts = build_facts(inputs.sales, inputs.prices, [d])
     if scope == "store":
         return daily_store_top(facts, measure, n)
     rows = facts if exact else daily_store_top(facts, measure, n)
@@ -67,8 +80,8 @@ def _daily(spark, tables_dir, day, n, measure, scope, exact=False):
 
 def _period(spark, tables_dir, day, n, period, measure, scope, exact=False):
     inputs = load_inputs(spark, tables_dir)
-    d = resolve_day(inputs.sales, day)
-    facts, _ = window_facts(inputs, d, period)
+    d, good = checked_window(inputs, day, period)
+    facts = build_facts(inputs.sales, inputs.prices, good)
     if scope == "store":
         rows = facts if exact else daily_store_top(facts, measure, n)
         return period_store_top(rows, measure, n, store_roster(inputs.prices, d))
@@ -154,9 +167,8 @@ def cascade_gap(spark, tables_dir, day=None, n: int = DEFAULT_N, period: int = D
     the window's facts and compared with a full outer join on the product.
     """
     inputs = load_inputs(spark, tables_dir)
-    d = resolve_day(inputs.sales, day)
-    require_valid_day(inputs.sales, d)
-    facts, _ = window_facts(inputs, d, period)
+    d, good = checked_window(inputs, day, period, require_day=True)
+    facts = build_facts(inputs.sales, inputs.prices, good)
     roster = store_roster(inputs.prices, d)
     cascade = cascade_reports(facts, d, n, roster)
     exact = exact_reports(facts, d, n, roster)
@@ -193,15 +205,14 @@ def single_store_reports(spark, tables_dir, store: str | None = None, day=None,
     from shelfrank.operators.facts import batch_lines
 
     inputs = load_inputs(spark, tables_dir)
-    d = resolve_day(inputs.sales, day)
-    require_valid_day(inputs.sales, d)
+    d, good = checked_window(inputs, day, period, require_day=True)
     if store is None:
         top = (
             batch_lines(inputs.sales, [d]).where(F.col("store_id").isNotNull())
             .groupBy("store_id").count().orderBy(F.desc("count"), "store_id").limit(1).collect()
         )
         store = top[0]["store_id"]
-    facts, _ = window_facts(inputs, d, period)
+    facts = build_facts(inputs.sales, inputs.prices, good)
     reports = cascade_reports(facts, d, n, store_roster(inputs.prices, d))
     rows = None
     for name in ("daily_store_qty", "daily_store_turnover", "period_store_qty", "period_store_turnover"):
@@ -213,10 +224,8 @@ def single_store_reports(spark, tables_dir, store: str | None = None, day=None,
 def top_list_changes(spark, tables_dir, day=None, n: int = DEFAULT_N, lookback: int = 31) -> DataFrame:
     """Products that entered or left each store's daily quantity top N since the previous valid day."""
     inputs = load_inputs(spark, tables_dir)
-    d = resolve_day(inputs.sales, day)
-    require_valid_day(inputs.sales, d)
-    earlier = verdicts(inputs.sales, window_days(d - dt.timedelta(days=1), lookback))
-    previous = max((x for x, v in earlier.items() if v == OK), default=None)
+    d, good = checked_window(inputs, day, lookback + 1, require_day=True)
+    previous = max((x for x in good if x < d), default=None)
     days = [d] if previous is None else [previous, d]
     lists = daily_store_top(build_facts(inputs.sales, inputs.prices, days), "qty", n)
     now = lists.where(F.col("day") == F.lit(d)).select("store_id", "product_id", F.lit(True).alias("now"))
@@ -237,20 +246,16 @@ def product_store_coverage(spark, tables_dir, day=None, n: int = DEFAULT_N) -> D
 
 def _rolling(spark, tables_dir, measure, scope, n, period, first=None, last=None):
     inputs = load_inputs(spark, tables_dir)
-    from shelfrank.plans.inputs import sales_days
     from shelfrank.operators.facts import price_file_stores
 
-    days = sales_days(inputs.sales)
-    if first is not None:
-        days = [x for x in days if x >= as_date(first)]
-    if last is not None:
-        days = [x for x in days if x <= as_date(last)]
-    found = verdicts(inputs.sales, days)
-    good = sorted(x for x, v in found.items() if v == OK)
+    every = {r["day"]: r["verdict"] for r in batch_audit(inputs.sales).collect()}
+    valid = sorted(x for x, v in every.items() if v == OK)
+    good = [x for x in valid if (first is None or x >= as_date(first)) and (last is None or x <= as_date(last))]
     if not good:
         raise NoHistory("no valid day in the span")
     # Valid days that lie in some end day's window: the P-1 days before the span count too.
-    history = sorted(x for x, v in verdicts(inputs.sales, {dd for e in good for dd in window_days(e, period)}).items() if v == OK)
+    reach = {dd for e in good for dd in window_days(e, period)}
+    history = [x for x in valid if x in reach]
     facts = build_facts(inputs.sales, inputs.prices, history)
     store_lists = daily_store_top(facts, measure, n)
     if scope == "store":

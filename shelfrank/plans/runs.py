@@ -3,9 +3,10 @@
 ``DailyRun`` is bound to a warehouse (see ``shelfrank.sinks.tables`` for the
 layout). A day is processed as: validate the batch (nothing is written when
 it fails), store the day's priced facts, publish the four daily reports from
-the stored facts, publish the four period reports from the stored facts of
-the trailing window. Every write replaces only the folders of that day, so a
-rerun after a stop or a correction gives the same files as a single run.
+the stored facts of D, then the four period reports from the stored facts of
+the trailing window. Each step is one write job that replaces only that
+day's folders, so a rerun after a stop or a correction gives the same files
+as a single run, and a failure part-way leaves the other days untouched.
 
 The module-level functions take the folder of input tables and build a fresh
 warehouse under the session's shared folder unless one is given.
@@ -18,44 +19,49 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from shelfrank.functions import as_date
-from shelfrank.operators.batches import OK, batch_audit, require_valid_day, verdicts
+from shelfrank.operators.batches import OK, batch_audit, ok_days, raise_unless_ok, window_audit
 from shelfrank.operators.facts import build_facts, store_roster
-from shelfrank.operators.reports import (
-    REPORT_NAMES,
-    daily_global_top,
-    daily_store_top,
-    period_global_top,
-    period_store_top,
-    to_report_rows,
-    window_days,
-)
-from shelfrank.plans.inputs import Inputs, load_inputs, resolve_day, sales_days
+from shelfrank.operators.reports import REPORT_NAMES, cascade_reports, daily_global_top, daily_store_top, window_days
+from shelfrank.plans.inputs import Inputs, load_inputs
 from shelfrank.plans.reports import DEFAULT_N, DEFAULT_PERIOD, NoHistory
-from shelfrank.schemas import TURNOVER_TYPE
 from shelfrank.session import new_run_folder
 from shelfrank.sinks.tables import FactTable, MissingFacts, RejectedDays, ReportFolders
 
-_S = StructField
-# Stored column sets of the report kinds; store_id is read back as text.
-REPORT_SCHEMAS = {
-    "daily_store": StructType([_S("product_id", StringType()), _S("n_tx", LongType()), _S("qty", LongType()),
-                               _S("turnover", TURNOVER_TYPE), _S("rank", IntegerType()), _S("store_id", StringType())]),
-    "daily_global_qty": StructType([_S("product_id", StringType()), _S("qty", LongType()), _S("rank", IntegerType())]),
-    "daily_global_turnover": StructType([_S("product_id", StringType()), _S("turnover", TURNOVER_TYPE), _S("rank", IntegerType())]),
-    "period_store_qty": StructType([_S("product_id", StringType()), _S("qty", LongType()), _S("rank", IntegerType()), _S("store_id", StringType())]),
-    "period_store_turnover": StructType([_S("product_id", StringType()), _S("turnover", TURNOVER_TYPE), _S("rank", IntegerType()), _S("store_id", StringType())]),
-    "period_global_qty": StructType([_S("product_id", StringType()), _S("qty", LongType()), _S("rank", IntegerType())]),
-    "period_global_turnover": StructType([_S("product_id", StringType()), _S("turnover", TURNOVER_TYPE), _S("rank", IntegerType())]),
-}
 DAILY_REPORTS = REPORT_NAMES[:4]
 PERIOD_REPORTS = REPORT_NAMES[4:]
+OUTPUT_COLUMNS = ["report", "store_id", "rank", "product_id", "qty", "turnover"]
 
 
-def _schema_of(report: str) -> StructType:
-    return REPORT_SCHEMAS["daily_store" if report.startswith("daily_store") else report]
+def stored_form(name: str, df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """One report in the stored long form: rank, product_id, n_tx, qty, turnover, report, store_id.
+
+    Daily store rows keep every measure of the fact; the other reports fill
+    only the measure they rank.
+    """
+    cols = set(df.columns)
+
+    def pick(c, t):
+        return (F.col(c) if c in cols else F.lit(None).cast(t)).alias(c)
+
+    return df.select(
+        F.col("rank").cast("int").alias("rank"),
+        "product_id",
+        pick("n_tx", "bigint"),
+        pick("qty", "bigint"),
+        pick("turnover", "decimal(38,2)"),
+        F.lit(name).alias("report"),
+        pick("store_id", "string"),
+        *keep,
+    )
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 class DailyRun:
@@ -70,80 +76,73 @@ class DailyRun:
         self.rejected = RejectedDays(spark, warehouse)
 
     # --- facts -------------------------------------------------------------
-    def build_facts(self, day) -> DataFrame:
-        """Validate day D's batch, then store its facts, replacing only D."""
-        d = as_date(day)
-        require_valid_day(self.inputs.sales, d)
-        self.facts.write_day(build_facts(self.inputs.sales, self.inputs.prices, [d]), d)
-        return self.facts.read([d])
-
-    def backfill_facts(self, days: Iterable | None = None) -> dict[dt.date, str]:
-        """Store the facts of every valid day in one job; record the failing days.
-
-        Returns the verdict of every day considered.
-        """
-        wanted = sales_days(self.inputs.sales) if days is None else [as_date(d) for d in days]
-        found = {r["day"]: r["verdict"] for r in batch_audit(self.inputs.sales, self.inputs.inbox, wanted).collect()}
-        found = {d: found.get(d, "empty") for d in wanted} if days is not None else found
-        good = sorted(d for d, v in found.items() if v == OK)
-        self.facts.write_days(build_facts(self.inputs.sales, self.inputs.prices, good), good)
-        bad = {d: v for d, v in found.items() if v != OK}
-        if bad:
-            self.rejected.record(bad)
+    def store_facts(self, days: Iterable) -> None:
+        """Build and store the facts of already validated days in one job."""
+        days = sorted({as_date(d) for d in days})
+        if days:
+            self.facts.write_days(build_facts(self.inputs.sales, self.inputs.prices, days), days)
+
+    def build_facts(self, day=None) -> dt.date:
+        """Validate day D's batch, then store its facts, replacing only D; returns D."""
+        d, rows = window_audit(self.inputs.sales, day, 1)
+        raise_unless_ok(d, rows[d])
+        self.store_facts([d])
+        return d
+
+    def backfill_facts(self) -> dict[dt.date, str]:
+        """Store the facts of every valid day of the log in one job; record the failing days."""
+        found = {r["day"]: r["verdict"] for r in batch_audit(self.inputs.sales, self.inputs.inbox).collect()}
+        self.store_facts(d for d, v in found.items() if v == OK)
+        self.rejected.record({d: v for d, v in found.items() if v != OK})
         return found
 
-    def fill_history(self, day, period: int) -> None:
-        """Build the window's valid days that have no stored facts yet (catch-up)."""
-        missing = [d for d in window_days(day, period) if d not in set(self.facts.stored_days(window_days(day, period)))]
-        if missing:
-            good = [d for d, v in verdicts(self.inputs.sales, missing).items() if v == OK]
-            if good:
-                self.facts.write_days(build_facts(self.inputs.sales, self.inputs.prices, good), good)
-
     # --- reports -----------------------------------------------------------
     def publish_daily(self, day, n: int = DEFAULT_N) -> None:
-        """Write D's four daily reports from its stored facts."""
+        """Write D's four daily reports, computed from its stored facts, in one job."""
         d = as_date(day)
         if not self.facts.stored_days([d]):
             raise MissingFacts(f"no stored facts for {d.isoformat()}")
         facts = self.facts.read([d])
+        parts = []
         for m in ("qty", "turnover"):
-            self.reports.write(f"daily_store_{m}", daily_store_top(facts, m, n), d, n)
-            # The chain-wide list sums the store list just written, as published.
-            stored = self.reports.read(f"daily_store_{m}", d, n, schema=_schema_of("daily_store"))
-            self.reports.write(f"daily_global_{m}", daily_global_top(stored.withColumn("day", F.lit(d)), m, n), d, n)
+            store_list = daily_store_top(facts, m, n)
+            parts.append(stored_form(f"daily_store_{m}", store_list))
+            parts.append(stored_form(f"daily_global_{m}", daily_global_top(store_list, m, n)))
+        self.reports.write("daily", _union(parts), d, n)
 
     def publish_period(self, day, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD) -> None:
-        """Write the four period reports ending D from the stored facts of the window."""
+        """Write the four period reports ending D from the stored facts of the window, in one job."""
         d = as_date(day)
         days = self.facts.stored_days(window_days(d, period))
         if not days:
             raise NoHistory(f"no stored facts in the {period} days ending {d.isoformat()}")
-        facts = self.facts.read(days)
-        roster = store_roster(self.inputs.prices, d)
-        for m in ("qty", "turnover"):
-            store_lists = daily_store_top(facts, m, n)
-            self.reports.write(f"period_store_{m}", period_store_top(store_lists, m, n, roster), d, n, period)
-            self.reports.write(f"period_global_{m}", period_global_top(daily_global_top(store_lists, m, n), m, n), d, n, period)
+        reports = cascade_reports(self.facts.read(days), d, n, store_roster(self.inputs.prices, d))
+        parts = [stored_form(name, getattr(reports, name)) for name in PERIOD_REPORTS]
+        self.reports.write("period", _union(parts), d, n, period)
 
-    def run(self, day, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, fill_history: bool = True) -> None:
-        """The daily job: facts, four daily and four period reports of D."""
-        d = as_date(day)
-        require_valid_day(self.inputs.sales, d)
+    def run(self, day=None, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, fill_history: bool = True) -> dt.date:
+        """The daily job: facts, four daily and four period reports of D; returns D.
+
+        With ``fill_history``, valid window days that have no stored facts yet
+        are built in the same write as D (catching up missed runs).
+        """
+        d, rows = window_audit(self.inputs.sales, day, period)
+        raise_unless_ok(d, rows[d])
+        build = [d]
         if fill_history:
-            self.fill_history(d - dt.timedelta(days=1), period - 1) if period > 1 else None
-        self.build_facts(d)
+            stored = set(self.facts.stored_days(rows))
+            build += [x for x in ok_days(rows) if x != d and x not in stored]
+        self.store_facts(build)
         self.publish_daily(d, n)
         self.publish_period(d, n, period)
+        return d
 
     # --- reading back ------------------------------------------------------
-    def report_rows(self, day, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, names: Iterable[str] = REPORT_NAMES) -> DataFrame:
-        """Published reports of D in the long form: report, store_id, rank, product_id, qty, turnover."""
-        out = None
-        for name in names:
-            part = to_report_rows(name, self.reports.read(name, day, n, period, _schema_of(name)))
-            out = part if out is None else out.unionByName(part)
-        return out
+    def report_rows(self, days: Iterable, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, kinds=("daily", "period")) -> DataFrame:
+        """Published reports of the given days: day, report, store_id, rank, product_id, qty, turnover."""
+        days = sorted({as_date(d) for d in days})
+        parts = [self.reports.read(kind, days, n, period) for kind in kinds]
+        return _union(parts).select("day", *OUTPUT_COLUMNS)
 
 
 def _run(spark, tables_dir, warehouse, label) -> DailyRun:
@@ -153,37 +152,38 @@ def _run(spark, tables_dir, warehouse, label) -> DailyRun:
 def build_daily_facts(spark: SparkSession, tables_dir: str, day=None, warehouse: str | None = None) -> DataFrame:
     """Validate day D's sales batch and store its priced facts; return the stored rows."""
     job = _run(spark, tables_dir, warehouse, "facts")
-    return job.build_facts(resolve_day(job.inputs.sales, day))
+    return job.facts.read([job.build_facts(day)])
 
 
 def publish_daily_reports(spark: SparkSession, tables_dir: str, day=None, n: int = DEFAULT_N, warehouse: str | None = None) -> DataFrame:
-    """Store D's facts, then write and return its four daily reports."""
+    """Store D's facts when missing, then write and return its four daily reports."""
     job = _run(spark, tables_dir, warehouse, "daily")
-    d = resolve_day(job.inputs.sales, day)
+    d, rows = window_audit(job.inputs.sales, day, 1)
     if not job.facts.stored_days([d]):
-        job.build_facts(d)
+        raise_unless_ok(d, rows[d])
+        job.store_facts([d])
     job.publish_daily(d, n)
-    return job.report_rows(d, n, names=DAILY_REPORTS)
+    return job.report_rows([d], n, kinds=("daily",)).drop("day")
 
 
 def publish_period_reports(spark: SparkSession, tables_dir: str, day=None, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, warehouse: str | None = None) -> DataFrame:
     """Write and return the four period reports ending D, from stored facts of the window.
 
-    Valid window days without stored facts are built first.
+    Valid window days without stored facts are built first, in one job.
     """
     job = _run(spark, tables_dir, warehouse, "period")
-    d = resolve_day(job.inputs.sales, day)
-    job.fill_history(d, period)
+    d, rows = window_audit(job.inputs.sales, day, period)
+    stored = set(job.facts.stored_days(rows))
+    job.store_facts(x for x in ok_days(rows) if x not in stored)
     job.publish_period(d, n, period)
-    return job.report_rows(d, n, period, names=PERIOD_REPORTS)
+    return job.report_rows([d], n, period, kinds=("period",)).drop("day")
 
 
 def run_day(spark: SparkSession, tables_dir: str, day=None, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, warehouse: str | None = None) -> DataFrame:
     """The daily entry point: D's facts and all eight reports, replacing an earlier run of D."""
     job = _run(spark, tables_dir, warehouse, "run")
-    d = resolve_day(job.inputs.sales, day)
-    job.run(d, n, period)
-    return job.report_rows(d, n, period)
+    d = job.run(day, n, period)
+    return job.report_rows([d], n, period).drop("day")
 
 
 def backfill_daily_facts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -194,12 +194,12 @@ def backfill_daily_facts(spark: SparkSession, tables_dir: str, warehouse: str |
 
 
 def rerun_day(spark: SparkSession, tables_dir: str, days: Iterable | None = None, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, warehouse: str | None = None) -> DataFrame:
-    """Backfill every valid day, then rerun the given days (default: the latest day and
+    """Backfill every valid day, then rerun the given days (default: the latest valid day and
     the first day of its window); return the whole stored fact table afterwards."""
     job = _run(spark, tables_dir, warehouse, "rerun")
-    job.backfill_facts()
+    found = job.backfill_facts()
     if days is None:
-        last = resolve_day(job.inputs.sales, None)
+        last = max(d for d, v in found.items() if v == OK)
         days = [last, last - dt.timedelta(days=period - 1)]
     for d in days:
         job.run(as_date(d), n, period, fill_history=False)
@@ -209,8 +209,9 @@ def rerun_day(spark: SparkSession, tables_dir: str, days: Iterable | None = None
 def backfill_daily_reports(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N, warehouse: str | None = None) -> DataFrame:
     """Publish the four daily reports of every valid day at once, as a history rebuild.
 
-    Facts of all valid days are stored in one job; each daily report is then
-    ranked for all days in one pass and written partitioned by day.
+    Facts of all valid days are stored in one job; the four daily reports of
+    all days are then ranked in one pass and written, partitioned by day, in
+    one more job.
     """
     job = _run(spark, tables_dir, warehouse, "backfill-reports")
     found = job.backfill_facts()
@@ -218,20 +219,14 @@ def backfill_daily_reports(spark: SparkSession, tables_dir: str, n: int = DEFAUL
     if not good:
         raise MissingFacts("no valid day in the sales log")
     facts = job.facts.read(good)
-    root = f"{job.warehouse}/reports_by_day"
-    out = None
+    parts = []
     for m in ("qty", "turnover"):
         store_lists = daily_store_top(facts, m, n)
         global_lists = daily_global_top(store_lists, m, n)
         for name, rows in ((f"daily_store_{m}", store_lists), (f"daily_global_{m}", global_lists)):
-            path = f"{root}/{name}/n={n}"
-            writer = rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("day").parquet(path)
-            stored = spark.read.schema(rows.schema).parquet(path).where(F.col("day").isin(good))
-            part = to_report_rows(name, stored).withColumn("day", F.col("day"))
-            part = part.select(F.col("day"), *[c for c in part.columns if c != "day"]) if "day" in part.columns else part
-            out = part if out is None else out.unionByName(part)
-    return out
+            parts.append(stored_form(name, rows, keep=["day"]))
+    job.reports.write_days("daily", _union(parts), n)
+    return job.report_rows(good, n, kinds=("daily",))
 
 
 def replay_days(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, warehouse: str | None = None) -> DataFrame:
@@ -241,18 +236,13 @@ def replay_days(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N, period
     runs; failing days are recorded and skipped without stopping the replay.
     """
     job = _run(spark, tables_dir, warehouse, "replay")
-    days = sales_days(job.inputs.sales)
-    found = {r["day"]: r["verdict"] for r in batch_audit(job.inputs.sales, job.inputs.inbox, days).collect()}
-    bad = {d: v for d, v in found.items() if v != OK}
-    if bad:
-        job.rejected.record(bad)
-    out = None
-    for d in sorted(found):
-        if found[d] != OK:
-            continue
-        job.run(d, n, period, fill_history=False)
-        part = job.report_rows(d, n, period).withColumn("day", F.lit(d))
-        out = part if out is None else out.unionByName(part)
-    if out is None:
+    found = {r["day"]: r["verdict"] for r in batch_audit(job.inputs.sales, job.inputs.inbox).collect()}
+    job.rejected.record({d: v for d, v in found.items() if v != OK})
+    good = sorted(d for d, v in found.items() if v == OK)
+    if not good:
         raise MissingFacts("no valid day in the sales log")
-    return out.select("day", "report", "store_id", "rank", "product_id", "qty", "turnover")
+    for d in good:
+        job.store_facts([d])
+        job.publish_daily(d, n)
+        job.publish_period(d, n, period)
+    return job.report_rows(good, n, period)

@@ -18,10 +18,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from shelfrank.functions import as_date
-from shelfrank.schemas import FACTS
+from shelfrank.schemas import FACTS, TURNOVER_TYPE
 from shelfrank.sinks import filesystem as fsys
 
 
@@ -51,7 +51,7 @@ class FactTable:
             return
         (
             facts.where(F.col("day").isin(days))
-            .repartition("day")
+            .hint("rebalance", "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
@@ -93,12 +93,12 @@ class RejectedDays:
         self.path = f"{warehouse.rstrip('/')}/rejected_days"
 
     def record(self, rejected: dict) -> None:
+        """Store the verdict of each failed day, replacing earlier records of those days."""
         rows = [(as_date(d), v) for d, v in sorted(rejected.items())]
+        if not rows:
+            return
         df = self.spark.createDataFrame(rows, self.SCHEMA)
-        for d, _ in rows:
-            df.where(F.col("day") == F.lit(d)).drop("day").coalesce(1).write.mode("overwrite").parquet(
-                f"{self.path}/day={d.isoformat()}"
-            )
+        df.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path)
 
     def read(self) -> DataFrame:
         if not fsys.exists(self.spark, self.path):
@@ -107,34 +107,63 @@ class RejectedDays:
 
 
 class ReportFolders:
-    """Parquet folders of the published reports, one per report, N, P and day."""
+    """Parquet folders of the published reports, in the long form shared by all eight.
+
+    One folder per run kind, N, P and day, holding a ``report=<name>`` folder per
+    report and a ``store_id=<id>`` folder per store of a store report, each with
+    one file. All reports of a run are written by one job, and the day's folder
+    is replaced as a whole, so a rerun leaves nothing of an earlier run behind.
+    """
+
+    SCHEMA = StructType(
+        [
+            StructField("rank", IntegerType()),
+            StructField("product_id", StringType()),
+            StructField("n_tx", LongType()),
+            StructField("qty", LongType()),
+            StructField("turnover", TURNOVER_TYPE),
+            StructField("report", StringType()),
+            StructField("store_id", StringType()),
+        ]
+    )
 
     def __init__(self, spark: SparkSession, warehouse: str):
         self.spark = spark
         self.path = f"{warehouse.rstrip('/')}/reports"
 
-    def folder(self, report: str, day, n: int, period: int | None = None) -> str:
-        base = f"{self.path}/{report}/n={n}"
-        if report.startswith("period_"):
-            base += f"/p={period}"
-        return f"{base}/day={as_date(day).isoformat()}"
-
-    def write(self, report: str, rows: DataFrame, day, n: int, period: int | None = None) -> None:
-        """Replace one report of one day; store reports get one file per store."""
-        out = rows.drop("day") if "day" in rows.columns else rows
-        target = self.folder(report, day, n, period)
-        if "store_id" in out.columns:
-            out.repartition("store_id").sortWithinPartitions("store_id", "rank").write.mode("overwrite").partitionBy(
-                "store_id"
-            ).parquet(target)
-            if not fsys.exists(self.spark, f"{target}/_SUCCESS"):
-                fsys.make_dirs(self.spark, target)
-        else:
-            out.coalesce(1).sortWithinPartitions("rank").write.mode("overwrite").parquet(target)
-
-    def read(self, report: str, day, n: int, period: int | None = None, schema: StructType | None = None) -> DataFrame:
-        target = self.folder(report, day, n, period)
-        reader = self.spark.read.option("basePath", target)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(target)
+    def root(self, kind: str, n: int, period: int | None = None) -> str:
+        base = f"{self.path}/{kind}/n={n}"
+        return f"{base}/p={period}" if kind == "period" else base
+
+    def folder(self, kind: str, day, n: int, period: int | None = None) -> str:
+        return f"{self.root(kind, n, period)}/day={as_date(day).isoformat()}"
+
+    def write(self, kind: str, rows: DataFrame, day, n: int, period: int | None = None) -> None:
+        """Replace the reports of one run kind and day with ``rows`` (long form)."""
+        (
+            rows.select(*self.SCHEMA.fieldNames())
+            .repartition("report", "store_id")
+            .sortWithinPartitions("report", "store_id", "rank")
+            .write.mode("overwrite")
+            .partitionBy("report", "store_id")
+            .parquet(self.folder(kind, day, n, period))
+        )
+
+    def write_days(self, kind: str, rows: DataFrame, n: int, period: int | None = None) -> None:
+        """Write the reports of many days in one job (``rows`` carries ``day``)."""
+        (
+            rows.select(*self.SCHEMA.fieldNames(), "day")
+            .repartition("day", "report", "store_id")
+            .sortWithinPartitions("report", "store_id", "rank")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "report", "store_id")
+            .parquet(self.root(kind, n, period))
+        )
+
+    def read(self, kind: str, days: Iterable, n: int, period: int | None = None) -> DataFrame:
+        """Stored report rows of the given days, with ``day``."""
+        root = self.root(kind, n, period)
+        paths = [self.folder(kind, d, n, period) for d in days]
+        schema = StructType([*self.SCHEMA.fields[:5], StructField("day", DateType()), *self.SCHEMA.fields[5:]])
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
