@@ -202,3 +202,31 @@ def file_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Input files delivered more than once under one name."""
     return A.redelivered_files(load_inputs(spark, tables_dir).inbox)
+
+
+def approx_distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct products sold per store and receipt day (within a few percent)."""
+    from shelfrank.operators.sketches import approx_distinct_products as estimate
+
+    return estimate(load_inputs(spark, tables_dir).sales)
+
+
+def approx_distinct_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated chain-wide receipts per receipt day."""
+    from shelfrank.operators.sketches import approx_distinct_receipts as estimate
+
+    return estimate(load_inputs(spark, tables_dir).sales)
+
+
+def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of listed prices per day."""
+    from shelfrank.operators.sketches import approx_price_quantiles as estimate
+
+    return estimate(_resolved(load_inputs(spark, tables_dir)))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str, share: float = 0.005) -> DataFrame:
+    """Products making up at least half a percent of all sales lines, with their line counts."""
+    from shelfrank.operators.sketches import frequent_products
+
+    return frequent_products(load_inputs(spark, tables_dir).sales, share)
