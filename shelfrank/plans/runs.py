@@ -19,6 +19,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfrank.functions import as_date
 from shelfrank.operators.batches import OK, batch_audit, ok_days, raise_unless_ok, window_audit
@@ -27,6 +28,8 @@ from shelfrank.operators.reports import REPORT_NAMES, cascade_reports, daily_glo
 from shelfrank.plans.inputs import Inputs, load_inputs
 from shelfrank.plans.reports import DEFAULT_N, DEFAULT_PERIOD, NoHistory
 from shelfrank.session import new_run_folder
+from shelfrank.sinks.filesystem import list_names as fsys_names
+from shelfrank.sinks.filesystem import move as fsys_move
 from shelfrank.sinks.tables import FactTable, MissingFacts, RejectedDays, ReportFolders
 
 DAILY_REPORTS = REPORT_NAMES[:4]
@@ -246,3 +249,68 @@ def replay_days(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N, period
         job.publish_daily(d, n)
         job.publish_period(d, n, period)
     return job.report_rows(good, n, period)
+
+
+def export_report_files(spark: SparkSession, tables_dir: str, day=None, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD,
+                        out_dir: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Run day D and publish its eight reports as pipe-delimited files named for the
+    chain's downstream tools, one per store and report; return each file's row count."""
+    from shelfrank.sinks.report_files import file_row_counts, write_report_files
+
+    job = _run(spark, tables_dir, warehouse, "export")
+    d = job.run(day, n, period)
+    stored = _union([job.reports.read(kind, [d], n, period) for kind in ("daily", "period")])
+    target = out_dir or f"{job.warehouse}/files"
+    paths = write_report_files(spark, stored, store_roster(job.inputs.prices, d), target, d, n, period)
+    return file_row_counts(spark, target, paths)
+
+
+def archive_inputs(spark: SparkSession, inbox_dirs: Iterable[str], archive_dir: str, day) -> DataFrame:
+    """Move every sales and price file of day D out of the inbox folders; list what moved.
+
+    Call it only after every report of D is written. Files are moved (renamed),
+    never deleted, into ``<archive_dir>/day=<D>/``.
+    """
+    from shelfrank.functions import day_digits
+    from shelfrank.schemas import INBOX_FILE
+
+    digits = day_digits(day)
+    moved = []
+    for folder in inbox_dirs:
+        for name in sorted(fsys_names(spark, folder)):
+            if name.startswith(f"transactions_{digits}") and name.endswith(".data"):
+                kind = "transaction"
+            elif name.startswith("reference_prod-") and name.endswith(f"_{digits}.data") and len(name) > 29:
+                kind = "referential"
+            else:
+                continue
+            if fsys_move(spark, f"{folder.rstrip('/')}/{name}", f"{archive_dir.rstrip('/')}/day={as_date(day).isoformat()}/{name}"):
+                moved.append((name, kind))
+    return spark.createDataFrame(moved, StructType(INBOX_FILE.fields[:2]))
+
+
+def run_and_archive(spark: SparkSession, tables_dir: str, inbox_dirs: Iterable[str], archive_dir: str, day=None,
+                    n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, warehouse: str | None = None) -> DataFrame:
+    """The daily job followed by the archive of D's input files, only after it succeeded."""
+    job = _run(spark, tables_dir, warehouse, "run")
+    d = job.run(day, n, period)
+    return archive_inputs(spark, inbox_dirs, archive_dir, d)
+
+
+def forecast_daily_qty(spark: SparkSession, tables_dir: str, day=None, weeks: int = 4, horizon: int = 7,
+                       warehouse: str | None = None) -> DataFrame:
+    """Forecast the coming week's daily quantity per store and product from stored facts.
+
+    The valid days of the trailing ``weeks`` weeks are stored first when
+    missing; the forecast then reads only those days' fact partitions.
+    """
+    from shelfrank.operators.forecast import weekday_forecast
+
+    job = _run(spark, tables_dir, warehouse, "forecast")
+    d, rows = window_audit(job.inputs.sales, day, 7 * weeks)
+    good = ok_days(rows)
+    if not good:
+        raise NoHistory(f"no valid day in the {7 * weeks} days ending {d.isoformat()}")
+    stored = set(job.facts.stored_days(good))
+    job.store_facts(x for x in good if x not in stored)
+    return weekday_forecast(spark, job.facts.read(good), good, d, horizon)
