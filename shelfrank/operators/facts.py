@@ -104,15 +104,22 @@ def day_prices(price_lines: DataFrame, days: Iterable[str | dt.date]) -> DataFra
     """Resolved prices of the given days keyed by store, product and ``day8``.
 
     The name filter fixes the file's last 14 characters to ``_<day>.data``, so
-    the store and day are plain substrings of the name and no per-line
-    parsing is needed; the highest price of a product wins.
+    the store and day are plain substrings of the name and only a length and
+    line-break test is left per line; the highest price of a product wins.
     """
     wanted = [day_digits(d) for d in days]
     name = F.col("src_file")
-    lines = price_lines.where(price_file_filter(wanted) & is_price_file(name) & F.col("product_id").isNotNull())
-    return lines.groupBy(
-        price_file_store(name).alias("store_id"), "product_id", price_file_digits(name).alias("day8")
-    ).agg(F.max(price_amount("price")).alias("price"))
+    prefix = len("reference_prod-")
+    store = name.substr(F.lit(prefix + 1), F.length(name) - F.lit(prefix + 14))
+    lines = price_lines.where(
+        price_file_filter(wanted)
+        & (F.length(name) > F.lit(prefix + 14))
+        & ~store.contains("\n")
+        & F.col("product_id").isNotNull()
+    )
+    return lines.groupBy(store.alias("store_id"), "product_id", F.substring(name, -13, 8).alias("day8")).agg(
+        F.max(price_amount("price")).alias("price")
+    )
 
 
 def build_facts(sales: DataFrame, price_lines: DataFrame, days: Iterable[str | dt.date]) -> DataFrame:
