@@ -94,17 +94,18 @@ def batch_audit(
     # Count on the raw strings first (file name, first 8 characters of the
     # receipt time); names and days are parsed only on these few groups.
     raw = lines.groupBy("src_file", F.substring("sold_at", 1, 8).alias("d8")).agg(F.count(F.lit(1)).alias("lines"))
-    pairs = (
+    # Per day, the distinct receipt days form a set of calendar dates, which
+    # stays tiny whatever the number of lines.
+    per_day = (
         raw.select(sales_file_day("src_file").alias("day"), day8_to_date("d8").alias("line_day"), "lines")
         .where(F.col("day").isNotNull())
-        .groupBy("day", "line_day")
-        .agg(F.sum("lines").alias("lines"))
-    )
-    per_day = pairs.groupBy("day").agg(
-        F.sum("lines").alias("lines"),
-        F.sum(F.when(F.col("line_day").isNull(), F.col("lines")).otherwise(F.lit(0))).alias("bad_lines"),
-        F.count("line_day").alias("n_days"),
-        F.max("line_day").alias("single_day"),
+        .groupBy("day")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum(F.when(F.col("line_day").isNull(), F.col("lines")).otherwise(F.lit(0))).alias("bad_lines"),
+            F.size(F.collect_set("line_day")).cast("bigint").alias("n_days"),
+            F.max("line_day").alias("single_day"),
+        )
     )
     named = per_day.select("day")
     if inbox is not None:

@@ -74,14 +74,15 @@ def store_roster(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
     return roster(inputs.prices, resolve_day(inputs.sales, day))
 
 
-def trailing_history(spark: SparkSession, tables_dir: str, day=None, period: int = DEFAULT_PERIOD) -> DataFrame:
-    """Facts of the valid days of the trailing window ending the day (computed from the tables).
+def trailing_history(spark: SparkSession, tables_dir: str, day=None, period: int = DEFAULT_PERIOD, warehouse: str | None = None) -> DataFrame:
+    """Stored facts of the valid days of the trailing window ending the day.
 
-    The stored-history version is ``FactTable.read`` over the window days.
+    Valid window days missing from the fact table are stored first; the
+    result then reads only the window's day partitions.
     """
-    inputs = load_inputs(spark, tables_dir)
-    facts, _ = window_facts(inputs, day, period)
-    return facts
+    from shelfrank.plans.runs import stored_window
+
+    return stored_window(spark, tables_dir, day, period, warehouse)
 
 
 def store_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

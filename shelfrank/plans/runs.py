@@ -314,3 +314,15 @@ def forecast_daily_qty(spark: SparkSession, tables_dir: str, day=None, weeks: in
     stored = set(job.facts.stored_days(good))
     job.store_facts(x for x in good if x not in stored)
     return weekday_forecast(spark, job.facts.read(good), good, d, horizon)
+
+
+def stored_window(spark: SparkSession, tables_dir: str, day=None, period: int = DEFAULT_PERIOD, warehouse: str | None = None) -> DataFrame:
+    """Facts of the trailing window read from the fact table, building missing valid days first."""
+    job = _run(spark, tables_dir, warehouse, "history")
+    d, rows = window_audit(job.inputs.sales, day, period)
+    good = ok_days(rows)
+    if not good:
+        raise NoHistory(f"no valid day in the {period} days ending {d.isoformat()}")
+    stored = set(job.facts.stored_days(good))
+    job.store_facts(x for x in good if x not in stored)
+    return job.facts.read(window_days(d, period))
