@@ -19,7 +19,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from shelfrank.functions import as_date
 from shelfrank.operators.batches import OK, batch_audit, ok_days, raise_unless_ok, window_audit
@@ -27,6 +27,7 @@ from shelfrank.operators.facts import build_facts, store_roster
 from shelfrank.operators.reports import REPORT_NAMES, cascade_reports, daily_global_top, daily_store_top, window_days
 from shelfrank.plans.inputs import Inputs, load_inputs
 from shelfrank.plans.reports import DEFAULT_N, DEFAULT_PERIOD, NoHistory
+from shelfrank.schemas import REPORT_ROWS
 from shelfrank.session import new_run_folder
 from shelfrank.sinks.filesystem import list_names as fsys_names
 from shelfrank.sinks.filesystem import move as fsys_move
@@ -148,6 +149,12 @@ class DailyRun:
         return _union(parts).select("day", *OUTPUT_COLUMNS)
 
 
+def _empty_rows(spark: SparkSession) -> DataFrame:
+    """No report rows: every day of the log failed its check."""
+    schema = StructType([StructField("day", DateType()), *[f for f in REPORT_ROWS.fields]])
+    return spark.createDataFrame([], schema)
+
+
 def _run(spark, tables_dir, warehouse, label) -> DailyRun:
     return DailyRun(spark, warehouse or new_run_folder(spark, label), load_inputs(spark, tables_dir))
 
@@ -202,7 +209,10 @@ def rerun_day(spark: SparkSession, tables_dir: str, days: Iterable | None = None
     job = _run(spark, tables_dir, warehouse, "rerun")
     found = job.backfill_facts()
     if days is None:
-        last = max(d for d, v in found.items() if v == OK)
+        good = [d for d, v in found.items() if v == OK]
+        if not good:
+            raise MissingFacts("no valid day in the sales log to rerun")
+        last = max(good)
         days = [last, last - dt.timedelta(days=period - 1)]
     for d in days:
         job.run(as_date(d), n, period, fill_history=False)
@@ -220,7 +230,7 @@ def backfill_daily_reports(spark: SparkSession, tables_dir: str, n: int = DEFAUL
     found = job.backfill_facts()
     good = sorted(d for d, v in found.items() if v == OK)
     if not good:
-        raise MissingFacts("no valid day in the sales log")
+        return _empty_rows(spark)
     facts = job.facts.read(good)
     parts = []
     for m in ("qty", "turnover"):
@@ -243,7 +253,7 @@ def replay_days(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N, period
     job.rejected.record({d: v for d, v in found.items() if v != OK})
     good = sorted(d for d, v in found.items() if v == OK)
     if not good:
-        raise MissingFacts("no valid day in the sales log")
+        return _empty_rows(spark)
     for d in good:
         job.store_facts([d])
         job.publish_daily(d, n)

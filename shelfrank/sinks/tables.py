@@ -70,10 +70,13 @@ class FactTable:
         return sorted(as_date(n[4:]) for n in names if n.startswith("day="))
 
     def read(self, days: Iterable | None = None) -> DataFrame:
-        """Stored facts of the given days (all days when None), reading only their folders."""
+        """Stored facts of the given days (all days when None), reading only their folders.
+
+        No stored day gives an empty table; jobs that need history check first.
+        """
         wanted = self.all_days() if days is None else self.stored_days(days)
         if not wanted:
-            raise MissingFacts("no stored facts for the requested days")
+            return self.spark.createDataFrame([], FACTS)
         paths = [self.day_path(d) for d in wanted]
         return (
             self.spark.read.schema(FACTS)
