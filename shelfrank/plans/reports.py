@@ -276,3 +276,13 @@ def rolling_period_store_top_qty(spark, tables_dir, n: int = DEFAULT_N, period:
 def rolling_period_global_top_turnover(spark, tables_dir, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, first=None, last=None) -> DataFrame:
     """The chain-wide trailing-period turnover top N for every valid end day of the span."""
     return _rolling(spark, tables_dir, "turnover", "global", n, period, first, last)
+
+
+def rolling_period_global_top_qty(spark, tables_dir, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, first=None, last=None) -> DataFrame:
+    """The chain-wide trailing-period quantity top N for every valid end day of the span."""
+    return _rolling(spark, tables_dir, "qty", "global", n, period, first, last)
+
+
+def rolling_period_store_top_turnover(spark, tables_dir, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, first=None, last=None) -> DataFrame:
+    """The per-store trailing-period turnover top N for every valid end day of the span."""
+    return _rolling(spark, tables_dir, "turnover", "store", n, period, first, last)
