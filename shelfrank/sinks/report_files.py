@@ -114,3 +114,26 @@ def file_row_counts(spark: SparkSession, out_dir: str, paths: list[str]) -> Data
         F.expr(f"substring(regexp_replace(full, '^file:', ''), {prefix_len})").alias("path"),
         F.col("n_rows").cast("bigint").alias("n_rows"),
     )
+
+
+def write_single_file(spark: SparkSession, df: DataFrame, path: str, order_by: list[str]) -> None:
+    """Write a bounded result as one header-bearing pipe-delimited file at ``path``.
+
+    For small results only (a report, an audit): the rows are gathered into one
+    task to make one ordered file, then the part file is renamed into place.
+    """
+    staging = f"{path}._writing"
+    (
+        df.coalesce(1)
+        .sortWithinPartitions(*order_by)
+        .write.mode("overwrite")
+        .option("sep", DELIMITER)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(staging)
+    )
+    part = [p for p in fsys.list_names(spark, staging) if p.startswith("part-")][0]
+    fsys.remove_own(spark, path)
+    fsys.move(spark, f"{staging}/{part}", path)
+    fsys.remove_own(spark, staging)

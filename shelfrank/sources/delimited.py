@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from shelfrank.schemas import PRICE_FILE, SALES_FILE
 
@@ -29,6 +30,25 @@ def _read(spark: SparkSession, paths: str | list[str], schema, header: bool) ->
     )
 
 
+def read_delimited(
+    spark: SparkSession, paths: str | list[str], schema=None, header: bool = True
+) -> DataFrame | None:
+    """Read pipe-delimited files; None when no file matches.
+
+    With a schema, names and types come from it and nothing is inferred; without
+    one, names come from the header and every column is text.
+    """
+    reader = spark.read.option("sep", DELIMITER).option("header", header).option("encoding", "UTF-8")
+    if schema is not None:
+        reader = reader.schema(schema).option("mode", "FAILFAST")
+    try:
+        return reader.csv(paths)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
 def read_sales_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Sales lines from raw files: the table's columns with src_file from each file name."""
     return _read(spark, paths, SALES_FILE, header=False).select(

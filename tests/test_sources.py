@@ -49,3 +49,19 @@ def test_bad_quantity_fails_the_read(spark, inbox):
     _write(inbox, "transactions_20240325.data", "1|20240325T101010+0100|s_1|7|oops\n")
     with pytest.raises(Exception):
         read_sales_files(spark, os.path.join(inbox, "transactions_20240325.data")).collect()
+
+
+def test_generic_reader_and_single_file_writer(spark, inbox):
+    from shelfrank.sinks.report_files import write_single_file
+    from shelfrank.sources import read_delimited
+
+    assert read_delimited(spark, os.path.join(inbox, "nothing_*.data")) is None
+    prices = read_price_files(spark, os.path.join(inbox, "reference_prod-*.data"))
+    target = os.path.join(inbox, "out", "prices.data")
+    write_single_file(spark, prices.select("src_file", "product_id", "price"), target, ["src_file", "product_id"])
+    with open(target, encoding="utf-8") as f:
+        lines = f.read().splitlines()
+    assert lines[0] == "src_file|product_id|price"
+    assert len(lines) == 5
+    back = read_delimited(spark, target)
+    assert back.count() == 4 and back.columns == ["src_file", "product_id", "price"]
