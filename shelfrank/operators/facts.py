@@ -20,7 +20,6 @@ from shelfrank.functions import (
     day_digits,
     price_amount,
     price_file_day,
-    price_file_digits,
     price_file_store,
 )
 from shelfrank.functions.columns import is_price_file

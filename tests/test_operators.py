@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfrank.functions import line_day, price_amount, price_file_day, price_file_store, sales_file_day
 from shelfrank.operators import batches as B

@@ -1,7 +1,5 @@
 """Rolling period reports equal the period report of each end day, early days included."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
