@@ -134,22 +134,27 @@ def build_facts(sales: DataFrame, price_lines: DataFrame, days: Iterable[str | d
 
 
 def store_roster(price_lines: DataFrame, day: str | dt.date) -> DataFrame:
-    """Stores that sent a price file for the day; only they get store report files."""
+    """Stores that sent a price file for the day; only they get store report files.
+
+    Names are made distinct before parsing, so the parse runs once per file.
+    """
     d = as_date(day)
+    names = price_lines.where(price_file_filter([d])).select("src_file").distinct()
     return (
-        price_lines.where(price_file_filter([d]))
-        .select(price_file_store("src_file").alias("store_id"), price_file_day("src_file").alias("day"))
+        names.select(price_file_store("src_file").alias("store_id"), price_file_day("src_file").alias("day"))
         .where(F.col("store_id").isNotNull() & (F.col("day") == F.lit(d)))
         .select("store_id")
-        .distinct()
     )
 
 
 def price_file_stores(price_lines: DataFrame) -> DataFrame:
-    """Every (store_id, day) that has a price file, from the file names."""
+    """Every (store_id, day) that has a price file, from the distinct file names.
+
+    A valid name maps to exactly one store and day, so no second distinct is needed.
+    """
+    names = price_lines.select("src_file").distinct()
     return (
-        price_lines.where(is_price_file("src_file"))
+        names.where(is_price_file("src_file"))
         .select(price_file_store("src_file").alias("store_id"), price_file_day("src_file").alias("day"))
         .where(F.col("day").isNotNull())
-        .distinct()
     )
