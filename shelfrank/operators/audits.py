@@ -190,27 +190,41 @@ def unpriced_sales(batch: DataFrame, prices: DataFrame, day_column: str = "day")
 
     ``batch`` holds the lines of valid days with their day key (``day_column``,
     a date or a ``yyyyMMdd`` string, the same in ``prices``); a listing with a
-    null price still counts as listed. Ids match exactly.
+    null price still counts as listed. Ids match exactly. Lines are first
+    summed per store, product and day, so the anti join sees one row per key
+    however many lines a key has.
     """
     keys = ["store_id", "product_id", day_column]
     lines = batch.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
-    unlisted = lines.join(prices.select(*keys), keys, "left_anti")
+    per_key = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), F.sum("qty").alias("qty"))
+    unlisted = per_key.join(prices.select(*keys), keys, "left_anti")
     out = unlisted.groupBy("store_id", day_column).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("qty").alias("qty"), F.countDistinct("product_id").alias("products")
+        F.sum("lines").alias("lines"), F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("products")
     )
     day = F.col("day") if day_column == "day" else day8_to_date(day_column)
     return out.select("store_id", day.alias("day"), "lines", "qty", "products")
 
 
-def stores_missing_prices(batch: DataFrame, files: DataFrame) -> DataFrame:
-    """Stores (as written) that sold on a day but sent no price file for exactly that id."""
-    sold = batch.where(F.col("store_id").isNotNull()).groupBy("store_id", "day").agg(F.count(F.lit(1)).alias("lines"))
+def store_file_lines(sales: DataFrame) -> DataFrame:
+    """Lines per store (as written) and sales-file day, counted before the names are parsed."""
+    per_file = sales.where(F.col("store_id").isNotNull()).groupBy("store_id", "src_file").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    return per_file.select("store_id", sales_file_day("src_file").alias("day"), "lines").where(F.col("day").isNotNull())
+
+
+def stores_missing_prices(store_lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Stores (as written) that sold on a day but sent no price file for exactly that id.
+
+    ``store_lines`` is ``store_file_lines`` of the sales log.
+    """
+    sold = store_lines.groupBy("store_id", "day").agg(F.sum("lines").alias("lines"))
     return sold.join(files, ["store_id", "day"], "left_anti")
 
 
-def idle_priced_stores(batch: DataFrame, files: DataFrame) -> DataFrame:
+def idle_priced_stores(store_lines: DataFrame, files: DataFrame) -> DataFrame:
     """Stores that sent a price file for a day but have no line in that day's sales files."""
-    sold = batch.where(F.col("store_id").isNotNull()).select("store_id", "day")
+    sold = store_lines.select("store_id", "day")
     return files.join(sold, ["store_id", "day"], "left_anti").select("store_id", "day")
 
 

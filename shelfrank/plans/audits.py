@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions import sales_file_day
 from shelfrank.operators import audits as A
 from shelfrank.operators.batches import OK, batch_audit
 from shelfrank.operators.facts import build_facts, price_file_stores, price_listings, resolve_prices
@@ -31,11 +30,6 @@ def valid_facts(inputs: Inputs) -> DataFrame:
     return build_facts(inputs.sales, inputs.prices, _valid_days(inputs))
 
 
-def _all_batches(sales: DataFrame) -> DataFrame:
-    """Every line with ``day`` set to the day of its sales file name."""
-    return sales.withColumn("day", sales_file_day("src_file")).where(F.col("day").isNotNull())
-
-
 def _resolved(inputs: Inputs) -> DataFrame:
     return resolve_prices(price_listings(inputs.prices))
 
@@ -180,13 +174,13 @@ def _span_files(inputs: Inputs) -> DataFrame:
 def stores_missing_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores that sold on a day but sent no price file for it, with their lines."""
     inputs = load_inputs(spark, tables_dir)
-    return A.stores_missing_prices(_all_batches(inputs.sales), price_file_stores(inputs.prices))
+    return A.stores_missing_prices(A.store_file_lines(inputs.sales), price_file_stores(inputs.prices))
 
 
 def idle_priced_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores with a price file for a day of the sales span but no line in that day's sales files."""
     inputs = load_inputs(spark, tables_dir)
-    return A.idle_priced_stores(_all_batches(inputs.sales), _span_files(inputs))
+    return A.idle_priced_stores(A.store_file_lines(inputs.sales), _span_files(inputs))
 
 
 def id_variant_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
