@@ -49,24 +49,34 @@ def product_totals(facts: DataFrame) -> DataFrame:
 
 
 # --- raw sales lines ----------------------------------------------------------
+def _d8(sold_at: str = "sold_at"):
+    """The first 8 characters of the receipt time, the raw key of the business day.
+
+    Grouping on it and converting to a date afterwards gives the same groups as
+    grouping on the date (valid digit strings and dates correspond one to one),
+    with the conversion done once per group instead of once per line.
+    """
+    return F.substring(sold_at, 1, 8).alias("d8")
+
+
 def receipts_per_store_day(sales: DataFrame) -> DataFrame:
     """Per store (as written) and receipt day: lines, and receipts as distinct tx ids."""
-    lines = sales.withColumn("day", line_day("sold_at")).where(F.col("store_id").isNotNull() & F.col("day").isNotNull())
-    return lines.groupBy("store_id", "day").agg(
+    out = sales.where(F.col("store_id").isNotNull()).groupBy("store_id", _d8()).agg(
         F.count(F.lit(1)).alias("lines"), F.countDistinct("tx_id").alias("receipts")
     )
+    return out.select("store_id", day8_to_date("d8").alias("day"), "lines", "receipts").where(F.col("day").isNotNull())
 
 
 def non_positive_lines(sales: DataFrame) -> DataFrame:
     """Per store and receipt day: zero-quantity lines, returns, returned units, lines without qty."""
-    lines = sales.withColumn("day", line_day("sold_at")).where(F.col("day").isNotNull())
-    out = lines.groupBy("store_id", "day").agg(
+    out = sales.groupBy("store_id", _d8()).agg(
         F.count(F.when(F.col("qty") == 0, 1)).alias("zero_lines"),
         F.count(F.when(F.col("qty") < 0, 1)).alias("return_lines"),
         F.coalesce(F.sum(F.when(F.col("qty") < 0, -F.col("qty"))), F.lit(0)).cast("bigint").alias("returned_units"),
         F.count(F.when(F.col("qty").isNull(), 1)).alias("null_qty_lines"),
     )
-    return out.where((F.col("zero_lines") + F.col("return_lines") + F.col("null_qty_lines")) > 0)
+    out = out.select("store_id", day8_to_date("d8").alias("day"), *[c for c in out.columns if c not in ("store_id", "d8")])
+    return out.where(F.col("day").isNotNull() & ((F.col("zero_lines") + F.col("return_lines") + F.col("null_qty_lines")) > 0))
 
 
 # Receipt time with its offset: yyyyMMddTHHmmss followed by +hhmm or -hhmm.
@@ -108,12 +118,11 @@ def quarantine_lines(sales: DataFrame) -> DataFrame:
 
 def late_lines(sales: DataFrame) -> DataFrame:
     """Per file and receipt day: lines filed under a day other than their receipt day."""
-    lines = sales.select("src_file", sales_file_day("src_file").alias("file_day"), line_day("sold_at").alias("line_day"))
-    return (
-        lines.where(F.col("line_day").isNotNull() & (F.col("line_day") != F.col("file_day")))
-        .groupBy("src_file", "file_day", "line_day")
-        .agg(F.count(F.lit(1)).alias("lines"))
+    counts = sales.groupBy("src_file", _d8()).agg(F.count(F.lit(1)).alias("lines"))
+    parsed = counts.select(
+        "src_file", sales_file_day("src_file").alias("file_day"), day8_to_date("d8").alias("line_day"), "lines"
     )
+    return parsed.where(F.col("line_day").isNotNull() & (F.col("line_day") != F.col("file_day")))
 
 
 def duplicate_lines(sales: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions import line_day
+from shelfrank.functions import day8_to_date
 
 # Sketch sizes (log2 of the register count). Relative standard error is about
 # 1.04 / sqrt(2^k): 0.8% for 14 and 0.4% for 16, so the estimates stay within
@@ -25,12 +25,11 @@ QUANTILE_ACCURACY = 10000
 
 def approx_distinct_products(sales: DataFrame, lg_k: int = PRODUCTS_LG_K) -> DataFrame:
     """Estimated distinct products sold per store and receipt day."""
-    lines = sales.withColumn("day", line_day("sold_at")).where(
-        F.col("store_id").isNotNull() & F.col("product_id").isNotNull() & F.col("day").isNotNull()
-    )
-    return lines.groupBy("store_id", "day").agg(
+    lines = sales.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
+    out = lines.groupBy("store_id", F.substring("sold_at", 1, 8).alias("d8")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("product_id", lg_k)).cast("double").alias("est_products")
     )
+    return out.select("store_id", day8_to_date("d8").alias("day"), "est_products").where(F.col("day").isNotNull())
 
 
 def approx_distinct_receipts(sales: DataFrame, lg_k: int = RECEIPTS_LG_K) -> DataFrame:
@@ -38,12 +37,11 @@ def approx_distinct_receipts(sales: DataFrame, lg_k: int = RECEIPTS_LG_K) -> Dat
 
     A receipt is keyed by a 64-bit hash of the (store, tx id) pair.
     """
-    lines = sales.withColumn("day", line_day("sold_at")).where(
-        F.col("store_id").isNotNull() & F.col("tx_id").isNotNull() & F.col("day").isNotNull()
-    )
-    return lines.groupBy("day").agg(
+    lines = sales.where(F.col("store_id").isNotNull() & F.col("tx_id").isNotNull())
+    out = lines.groupBy(F.substring("sold_at", 1, 8).alias("d8")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("store_id", "tx_id"), lg_k)).cast("double").alias("est_receipts")
     )
+    return out.select(day8_to_date("d8").alias("day"), "est_receipts").where(F.col("day").isNotNull())
 
 
 def approx_price_quantiles(prices: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
