@@ -118,3 +118,19 @@ def start_arrival_counts(arrivals: DataFrame, deltas_dir: str, checkpoint_dir: s
 def read_arrival_counts(spark: SparkSession, deltas_dir: str) -> DataFrame:
     parts = read_partials(spark, deltas_dir, ARRIVAL_PARTIALS)
     return parts.groupBy("kind", "window_start").agg(F.sum("arrivals").alias("arrivals"))
+
+
+def compact_store_day_totals(spark: SparkSession, deltas_dir: str) -> int | None:
+    """Fold the store-day partials written so far into one table."""
+    from shelfrank.streaming.totals import compact
+
+    return compact(spark, deltas_dir, STORE_DAY_PARTIALS, ["store_id", "day"],
+                   [F.sum("lines").alias("lines"), F.sum("qty").alias("qty")])
+
+
+def compact_sales_totals(spark: SparkSession, deltas_dir: str) -> int | None:
+    """Fold the priced-totals sales partials written so far into one table."""
+    from shelfrank.streaming.totals import compact
+
+    return compact(spark, deltas_dir, SALES_PARTIALS, ["store_id", "product_id", "day"],
+                   [F.sum("n_tx").alias("n_tx"), F.sum("qty").alias("qty")])

@@ -5,8 +5,13 @@ under ``batch=<id>`` of a delta folder, replacing any earlier attempt of the
 same batch: a replayed batch after a failure rewrites the same rows, so
 nothing is counted twice, and the checkpoint makes a restart resume after the
 last committed batch. Reading sums the partials per key. Lines count however
-late they arrive, since no watermark ever closes a key; partials can be
-compacted by rewriting the summed table.
+late they arrive, since no watermark ever closes a key.
+
+So that reads do not grow with the number of micro-batches, ``compact``
+folds all partials up to a batch into one summed table
+(``compacted/through=<id>``); readers then take the newest compacted table
+plus the batches after it. Nothing is deleted: superseded batch folders stay
+until their owner removes them.
 """
 
 from __future__ import annotations
@@ -15,6 +20,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from shelfrank.sinks import filesystem as fsys
 
 
 def partial_writer(deltas_dir: str, keys: Sequence[str | Column], aggs: Sequence[Column]) -> Callable[[DataFrame, int], None]:
@@ -38,6 +46,53 @@ def run_partials(stream: DataFrame, deltas_dir: str, checkpoint_dir: str, keys,
     return writer.start()
 
 
-def read_partials(spark: SparkSession, deltas_dir: str, schema) -> DataFrame:
-    """All stored partials (a ``batch`` column tells their micro-batch)."""
-    return spark.read.schema(schema).option("basePath", deltas_dir).parquet(f"{deltas_dir}/batch=*")
+def _batches(spark: SparkSession, deltas_dir: str) -> list[int]:
+    """Committed batches: folders whose write finished (a batch being written is skipped)."""
+    ids = sorted(int(n[6:]) for n in fsys.list_names(spark, deltas_dir) if n.startswith("batch=") and n[6:].isdigit())
+    return [b for b in ids if fsys.exists(spark, f"{deltas_dir}/batch={b}/_SUCCESS")]
+
+
+def _latest_compaction(spark: SparkSession, deltas_dir: str) -> int | None:
+    done = [int(n[8:]) for n in fsys.list_names(spark, f"{deltas_dir}/compacted")
+            if n.startswith("through=") and fsys.exists(spark, f"{deltas_dir}/compacted/{n}/_SUCCESS")]
+    return max(done) if done else None
+
+
+def read_partials(spark: SparkSession, deltas_dir: str, schema: StructType) -> DataFrame:
+    """The stored partials still to be summed: the newest compacted table, if any,
+    and every batch written after it."""
+    through = _latest_compaction(spark, deltas_dir)
+    batches = [b for b in _batches(spark, deltas_dir) if through is None or b > through]
+    parts = [spark.read.schema(schema).parquet(f"{deltas_dir}/batch={b}") for b in batches]
+    if through is not None:
+        parts.append(spark.read.schema(schema).parquet(f"{deltas_dir}/compacted/through={through}"))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def compact(spark: SparkSession, deltas_dir: str, schema: StructType, keys: Sequence[str], merges: Sequence[Column]) -> int | None:
+    """Fold the partials written so far into one summed table; returns the last batch folded.
+
+    ``merges`` re-aggregate the partial columns (sums of sums, maxima of maxima)
+    under their own names. Safe to run while the stream runs: only batches that
+    exist when it starts are folded, and readers switch to the new table only
+    once it is complete.
+    """
+    batches = _batches(spark, deltas_dir)
+    if not batches:
+        return None
+    through = batches[-1]
+    current = _latest_compaction(spark, deltas_dir)
+    keep = [b for b in batches if (current is None or b > current) and b <= through]
+    parts = [spark.read.schema(schema).parquet(f"{deltas_dir}/batch={b}") for b in keep]
+    if current is not None:
+        parts.append(spark.read.schema(schema).parquet(f"{deltas_dir}/compacted/through={current}"))
+    folded = parts[0]
+    for p in parts[1:]:
+        folded = folded.unionByName(p)
+    folded.groupBy(*keys).agg(*merges).write.mode("overwrite").parquet(f"{deltas_dir}/compacted/through={through}")
+    return through
