@@ -166,9 +166,15 @@ def cascade_gap(spark, tables_dir, day=None, n: int = DEFAULT_N, period: int = D
     null store for chain-wide lists). Both sides are computed in one plan from
     the window's facts and compared with a full outer join on the product.
     """
+    from shelfrank.plans.runs import DailyRun
+    from shelfrank.session import new_run_folder
+
     inputs = load_inputs(spark, tables_dir)
     d, good = checked_window(inputs, day, period, require_day=True)
-    facts = build_facts(inputs.sales, inputs.prices, good)
+    # Fourteen lists read the same facts: store them once and rank from the table.
+    job = DailyRun(spark, new_run_folder(spark, "gap"), inputs)
+    job.store_facts(good)
+    facts = job.facts.read(good)
     roster = store_roster(inputs.prices, d)
     cascade = cascade_reports(facts, d, n, roster)
     exact = exact_reports(facts, d, n, roster)
