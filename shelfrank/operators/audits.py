@@ -238,7 +238,9 @@ def idle_priced_stores(store_lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _fold(col):
-    return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
+    """Trim Unicode white space and fold case; upper then lower maps characters such
+    as the sharp s to the same letters Unicode case folding gives."""
+    return F.lower(F.upper(F.regexp_replace(col, r"(?U)^\s+|\s+$", "")))
 
 
 def id_variant_audit(sales: DataFrame, files: DataFrame) -> DataFrame:

@@ -54,16 +54,25 @@ class WrongDayBatch(BatchRejected):
 _ERRORS = {EMPTY: EmptyBatch, UNREADABLE: UnreadableBatch, SEVERAL_DAYS: SeveralDaysBatch, WRONG_DAY: WrongDayBatch}
 
 
+# Above this many days a filter tests the day digits against a hashed set
+# instead of one prefix test per day.
+MANY_DAYS = 32
+
+
 def batch_filter(days: Iterable[str | dt.date], column: str = "src_file") -> Column:
     """Lines of the sales files of the given days.
 
-    Written as prefix and suffix tests on the file name so the Parquet scan
-    can skip row groups (or a day-partitioned landing table prunes folders).
+    For a few days it is prefix and suffix tests on the file name, which the
+    Parquet scan can use to skip row groups; for many days (a backfill) one
+    set-membership test on the name's day digits keeps the predicate small.
     """
     name = F.col(column)
-    tests = [name.startswith(f"transactions_{day_digits(d)}") for d in days]
-    if not tests:
+    digits = sorted({day_digits(d) for d in days})
+    if not digits:
         return F.lit(False)
+    if len(digits) > MANY_DAYS:
+        return name.startswith("transactions_") & name.endswith(".data") & F.substring(name, 14, 8).isin(digits)
+    tests = [name.startswith(f"transactions_{d}") for d in digits]
     return reduce(lambda a, b: a | b, tests) & name.endswith(".data")
 
 

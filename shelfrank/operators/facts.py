@@ -23,18 +23,22 @@ from shelfrank.functions import (
     price_file_store,
 )
 from shelfrank.functions.columns import is_price_file
-from shelfrank.operators.batches import batch_filter
+from shelfrank.operators.batches import MANY_DAYS, batch_filter
 from shelfrank.schemas import TURNOVER_TYPE
 
 FACT_COLUMNS = ["store_id", "product_id", "day", "n_tx", "qty", "turnover"]
 
 
 def price_file_filter(days: Iterable[str | dt.date], column: str = "src_file") -> Column:
-    """Lines of the price files of the given days, as name tests the scan can push down."""
+    """Lines of the price files of the given days, as name tests the scan can push down
+    (a set-membership test on the day digits when there are many days)."""
     name = F.col(column)
-    tests = [name.endswith(f"_{day_digits(d)}.data") for d in days]
-    if not tests:
+    digits = sorted({day_digits(d) for d in days})
+    if not digits:
         return F.lit(False)
+    if len(digits) > MANY_DAYS:
+        return name.startswith("reference_prod-") & name.endswith(".data") & F.substring(name, -13, 8).isin(digits)
+    tests = [name.endswith(f"_{d}.data") for d in digits]
     return name.startswith("reference_prod-") & reduce(lambda a, b: a | b, tests)
 
 
