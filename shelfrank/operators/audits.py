@@ -238,9 +238,15 @@ def idle_priced_stores(store_lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _fold(col):
-    """Trim Unicode white space and fold case; upper then lower maps characters such
-    as the sharp s to the same letters Unicode case folding gives."""
-    return F.lower(F.upper(F.regexp_replace(col, r"(?U)^\s+|\s+$", "")))
+    """Trim Unicode white space and fold case.
+
+    Upper then lower case gives one form for letters with several cases; the
+    final sigma folds to the plain sigma and the sharp s, which folds to two
+    letters, is expanded explicitly.
+    """
+    trimmed = F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+    lowered = F.translate(F.lower(F.upper(trimmed)), "\u03c2", "\u03c3")
+    return F.regexp_replace(lowered, "[\u00df\u1e9e]", "ss")
 
 
 def id_variant_audit(sales: DataFrame, files: DataFrame) -> DataFrame:
