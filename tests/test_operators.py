@@ -157,3 +157,11 @@ def test_plan_limits_groups_before_the_shuffle_and_pushes_filters(spark, sf_tiny
     assert "WindowGroupLimit" in plan or "WindowGroupLimit" in final
     assert "StringStartsWith(src_file,transactions_" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_store_id_folding_matches_unicode_case_folding(spark):
+    from shelfrank.operators.audits import _fold
+
+    values = [" Straße ", "STRASSE", "abc\t", "MKT_000001 ", "ΣΟΦΟΣ", "σοφος"]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "s string").select(_fold("s")).collect()]
+    assert got == [v.strip().casefold() for v in values]
