@@ -8,17 +8,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on. Adaptive execution sizes shuffle partitions and
-# splits skewed join partitions at run time; partitions are coalesced to the
-# advisory size rather than kept many and small, so a cluster can set a high
-# spark.sql.shuffle.partitions for its largest day and still get fair-sized
-# tasks on small ones. The session time zone is pinned so no time conversion
-# depends on the machine.
+# Settings every job relies on. Adaptive execution coalesces small shuffle
+# partitions and splits skewed join partitions at run time, so a cluster can
+# set a high spark.sql.shuffle.partitions for its largest day and still get
+# sensible tasks on small ones. The session time zone is pinned so no time
+# conversion depends on the machine.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
