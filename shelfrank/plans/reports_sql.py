@@ -132,3 +132,73 @@ READ_SALES_BATCH = FACTS_SQL + (
     " SELECT tx_id, sold_at, store_id, product_id, qty, src_file, line_day FROM sales"
     " WHERE starts_with(src_file, 'transactions_20240324') AND suffix(src_file, '.data')"
 )
+
+
+def _all_lists(ends: str) -> str:
+    """CTEs of every list for both measures; ``ends`` is a CTE body listing the end days."""
+    parts = [f", ends AS ({ends})", ", file_stores AS (SELECT DISTINCT store_id, day FROM listings WHERE day IS NOT NULL)"]
+    for m, t in (("qty", "q"), ("turnover", "t")):
+        parts.append(f", ds_{t} AS ({_ranked('facts', 'store_id, day', m)})")
+        parts.append(
+            f", dg_{t} AS ({_ranked(f'(SELECT product_id, day, SUM({m}) AS {m} FROM ds_{t} GROUP BY product_id, day)', 'day', m)})"
+        )
+        store_sums = (
+            f"(SELECT e.day AS end_day, s.store_id, s.product_id, SUM(s.{m}) AS {m} FROM ds_{t} s "
+            f"JOIN ends e ON s.day BETWEEN e.day - 6 AND e.day "
+            f"JOIN file_stores f ON f.store_id = s.store_id AND f.day = e.day "
+            f"GROUP BY e.day, s.store_id, s.product_id)"
+        )
+        parts.append(f", ps_{t} AS ({_ranked(store_sums, 'end_day, store_id', m)})")
+        global_sums = (
+            f"(SELECT e.day AS end_day, g.product_id, SUM(g.{m}) AS {m} FROM dg_{t} g "
+            f"JOIN ends e ON g.day BETWEEN e.day - 6 AND e.day GROUP BY e.day, g.product_id)"
+        )
+        parts.append(f", pg_{t} AS ({_ranked(global_sums, 'end_day', m)})")
+    return "".join(parts)
+
+
+def _long(day_of: dict, kinds=("daily", "period"), store: str | None = None) -> str:
+    """The long report form (report, store_id, rank, product_id, qty, turnover) for the end days."""
+    sel = []
+    where_store = f" AND store_id = '{store}'" if store else ""
+    if "daily" in kinds:
+        for t, m in (("q", "qty"), ("t", "turnover")):
+            sel.append(f"SELECT {day_of['ds']}'daily_store_{m}' AS report, store_id, rank, product_id, qty, turnover "
+                       f"FROM ds_{t} WHERE day IN (SELECT day FROM ends){where_store}")
+            if not store:
+                q = "qty" if m == "qty" else "CAST(NULL AS BIGINT)"
+                tv = "turnover" if m == "turnover" else "CAST(NULL AS DECIMAL(38,2))"
+                sel.append(f"SELECT {day_of['ds']}'daily_global_{m}' AS report, CAST(NULL AS VARCHAR) AS store_id, rank, "
+                           f"product_id, {q} AS qty, {tv} AS turnover "
+                           f"FROM dg_{t} WHERE day IN (SELECT day FROM ends)")
+    if "period" in kinds:
+        for t, m in (("q", "qty"), ("t", "turnover")):
+            q = "qty" if m == "qty" else "CAST(NULL AS BIGINT)"
+            tv = "turnover" if m == "turnover" else "CAST(NULL AS DECIMAL(38,2))"
+            sel.append(f"SELECT {day_of['p']}'period_store_{m}' AS report, store_id, rank, product_id, {q} AS qty, "
+                       f"{tv} AS turnover FROM ps_{t}"
+                       + (f" WHERE store_id = '{store}'" if store else ""))
+            if not store:
+                sel.append(f"SELECT {day_of['p']}'period_global_{m}' AS report, CAST(NULL AS VARCHAR) AS store_id, rank, "
+                           f"product_id, {q} AS qty, {tv} AS turnover FROM pg_{t}")
+    return " UNION ALL ".join(sel)
+
+
+_ONE_DAY = {"ds": "", "p": ""}
+_TAGGED = {"ds": "day, ", "p": "end_day AS day, "}
+_D_ONLY = f"SELECT {_D} AS day"
+
+RUN_DAY = FACTS_SQL + _all_lists(_D_ONLY) + " " + _long(_ONE_DAY)
+PUBLISH_DAILY_REPORTS = FACTS_SQL + _all_lists(_D_ONLY) + " " + _long(_ONE_DAY, ("daily",))
+PUBLISH_PERIOD_REPORTS = FACTS_SQL + _all_lists(_D_ONLY) + " " + _long(_ONE_DAY, ("period",))
+SINGLE_STORE_REPORTS = FACTS_SQL + _all_lists(_D_ONLY) + " " + _long(_ONE_DAY, store="hyp_central_01")
+BACKFILL_DAILY_REPORTS = FACTS_SQL + _all_lists("SELECT day FROM ok_days") + " " + _long(_TAGGED, ("daily",))
+REPLAY_DAYS = FACTS_SQL + _all_lists("SELECT day FROM ok_days") + " " + _long(_TAGGED)
+ROLLING_PERIOD_STORE_TOP_QTY = FACTS_SQL + _all_lists("SELECT day FROM ok_days") + (
+    " SELECT end_day, store_id, product_id, qty, rank FROM ps_q")
+ROLLING_PERIOD_STORE_TOP_TURNOVER = FACTS_SQL + _all_lists("SELECT day FROM ok_days") + (
+    " SELECT end_day, store_id, product_id, turnover, rank FROM ps_t")
+ROLLING_PERIOD_GLOBAL_TOP_QTY = FACTS_SQL + _all_lists("SELECT day FROM ok_days") + (
+    " SELECT end_day, product_id, qty, rank FROM pg_q")
+ROLLING_PERIOD_GLOBAL_TOP_TURNOVER = FACTS_SQL + _all_lists("SELECT day FROM ok_days") + (
+    " SELECT end_day, product_id, turnover, rank FROM pg_t")
