@@ -202,3 +202,68 @@ ROLLING_PERIOD_GLOBAL_TOP_QTY = FACTS_SQL + _all_lists("SELECT day FROM ok_days"
     " SELECT end_day, product_id, qty, rank FROM pg_q")
 ROLLING_PERIOD_GLOBAL_TOP_TURNOVER = FACTS_SQL + _all_lists("SELECT day FROM ok_days") + (
     " SELECT end_day, product_id, turnover, rank FROM pg_t")
+
+_LISTS_D = FACTS_SQL + _all_lists(_D_ONLY)
+
+TOP_LIST_CHANGES = _LISTS_D + f"""
+, prev AS (SELECT MAX(day) AS day FROM ok_days WHERE day < {_D})
+, now_list AS (SELECT store_id, product_id FROM ds_q WHERE day = {_D})
+, before_list AS (SELECT store_id, product_id FROM ds_q WHERE day = (SELECT day FROM prev))
+SELECT COALESCE(n.store_id, b.store_id) AS store_id, COALESCE(n.product_id, b.product_id) AS product_id,
+       CASE WHEN b.product_id IS NULL THEN 'entered' ELSE 'left' END AS change
+FROM now_list n FULL OUTER JOIN before_list b ON n.store_id = b.store_id AND n.product_id = b.product_id
+WHERE n.product_id IS NULL OR b.product_id IS NULL"""
+
+
+def _gap(report: str, cut: str, exact: str, per_store: bool) -> str:
+    store = "store_id" if per_store else "CAST(NULL AS VARCHAR)"
+    on = "c.store_id IS NOT DISTINCT FROM e.store_id AND c.product_id = e.product_id"
+    return (
+        f"SELECT '{report}' AS report, COALESCE(c.store_id, e.store_id) AS store_id, "
+        f"COUNT(*) FILTER (WHERE c.product_id IS NOT NULL AND e.product_id IS NOT NULL) AS overlap, "
+        f"COUNT(*) FILTER (WHERE c.product_id IS NULL) AS missing "
+        f"FROM (SELECT {store} AS store_id, product_id FROM {cut}) c "
+        f"FULL OUTER JOIN (SELECT {store} AS store_id, product_id FROM {exact}) e ON {on} "
+        f"GROUP BY COALESCE(c.store_id, e.store_id)"
+    )
+
+
+def _exact_parts() -> str:
+    out = []
+    for m, t in (("qty", "q"), ("turnover", "t")):
+        out.append(f", xg_{t} AS ({_ranked(f'(SELECT product_id, SUM({m}) AS {m} FROM facts WHERE day = {_D} GROUP BY product_id)', '', m)})")
+        out.append(", roster AS (SELECT DISTINCT store_id FROM listings WHERE day = " + _D + ")" if t == "q" else "")
+        out.append(f", xs_{t} AS ({_ranked(f'(SELECT store_id, product_id, SUM({m}) AS {m} FROM facts WHERE {_WINDOW} AND store_id IN (SELECT store_id FROM roster) GROUP BY store_id, product_id)', 'store_id', m)})")
+        out.append(f", xp_{t} AS ({_ranked(f'(SELECT product_id, SUM({m}) AS {m} FROM facts WHERE {_WINDOW} GROUP BY product_id)', '', m)})")
+    return "".join(out)
+
+
+CASCADE_GAP = _LISTS_D + _exact_parts() + " " + " UNION ALL ".join(
+    part
+    for m, t in (("qty", "q"), ("turnover", "t"))
+    for part in (
+        _gap(f"daily_global_{m}", f"dg_{t} WHERE day = {_D}", f"xg_{t}", False),
+        _gap(f"period_store_{m}", f"ps_{t}", f"xs_{t}", True),
+        _gap(f"period_global_{m}", f"pg_{t}", f"xp_{t}", False),
+    )
+)
+
+
+def _export_store(path: str, lists: str, day_col: str) -> str:
+    return (
+        f"SELECT '{path.split('{store}')[0]}' || r.store_id || '{path.split('{store}')[1]}' AS path, "
+        f"COUNT(x.rank) AS n_rows FROM (SELECT DISTINCT store_id FROM listings WHERE day = {_D}) r "
+        f"LEFT JOIN {lists} x ON x.store_id = r.store_id AND x.{day_col} = {_D} GROUP BY r.store_id"
+    )
+
+
+EXPORT_REPORT_FILES = _LISTS_D + " " + " UNION ALL ".join([
+    _export_store("store/top_n_sales/daily/top_100_ventes_{store}_20240324.data", "ds_q", "day"),
+    _export_store("store/top_n_turnover/daily/top_100_ca_{store}_20240324.data", "ds_t", "day"),
+    f"SELECT 'global/top_n_sales/daily/top_100_ventes_GLOBAL_20240324.data', COUNT(*) FROM dg_q WHERE day = {_D}",
+    f"SELECT 'global/top_n_turnover/daily/top_100_ca_GLOBAL_20240324.data', COUNT(*) FROM dg_t WHERE day = {_D}",
+    _export_store("store/top_n_sales/period/top_100_ventes_{store}_20240324-J7.data", "ps_q", "end_day"),
+    _export_store("store/top_n_turnover/period/top_100_ca_{store}_20240324-J7.data", "ps_t", "end_day"),
+    "SELECT 'global/top_n_sales/period/top_100_ventes_GLOBAL_20240324-J7.data', COUNT(*) FROM pg_q",
+    "SELECT 'global/top_n_turnover/period/top_100_ca_GLOBAL_20240324-J7.data', COUNT(*) FROM pg_t",
+])

@@ -24,3 +24,17 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_run_matches_sql(spark, tables, query, sql):
     assert_same_or_rejected(lambda: query(spark, tables), tables, sql)
+
+
+MORE = [(R.top_list_changes, S.TOP_LIST_CHANGES), (R.cascade_gap, S.CASCADE_GAP)]
+
+
+@pytest.mark.parametrize("query,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_changes_and_gap_match_sql(spark, tables, query, sql):
+    assert_same_or_rejected(lambda: query(spark, tables), tables, sql)
+
+
+def test_export_matches_sql(spark, sf_small):
+    from tests.oracle import assert_same
+
+    assert_same(runs.export_report_files(spark, sf_small), sf_small, S.EXPORT_REPORT_FILES)
