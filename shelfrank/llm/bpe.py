@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.llm.common import column
+from shelfrank.llm.words import text_slices
 
 # How this family of vocabularies splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -26,7 +27,6 @@ NO_RANK = np.int32(2**31 - 1)
 # Longer pieces (unbroken runs without spaces) merge on a heap, in n log n steps.
 LONGEST_ROW = 128
 CACHED_PIECES = 300_000
-BATCH_CHARS = 2_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -188,18 +188,6 @@ def _codecs(spark: SparkSession, path: str):
     return codec
 
 
-def _slices(lengths: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
-    """Ranges of rows whose lengths add up to at most ``most``, or single rows."""
-    start = total = 0
-    for i, n in enumerate(lengths.tolist()):
-        if total + n > most and i > start:
-            yield start, i
-            start, total = i, 0
-        total += n
-    if start < len(lengths):
-        yield start, len(lengths)
-
-
 def encode_texts(
     docs: DataFrame, ranks_path: str, *, doc_id: str = "doc_id", text: str = "text", pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
@@ -218,9 +206,8 @@ def encode_texts(
         split, cache = regex.compile(pattern).findall, {}
         tokens: list[np.ndarray] = []
         for batch in batches:
-            ends = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(1)), 0))
-            for low, high in _slices(ends, BATCH_CHARS):
-                texts = batch.column(1).slice(low, high - low).to_pylist()
+            for part in text_slices(batch):
+                texts = part.column(1).to_pylist()
                 pieces = [split(t) if t else [] for t in texts]
                 if len(cache) > CACHED_PIECES:
                     cache, tokens = {}, []
@@ -238,7 +225,7 @@ def encode_texts(
                     ids.append(flat[np.repeat(starts[at] - (np.cumsum(n) - n), n) + np.arange(total)].tobytes())
                     counts.append(total)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(low, high - low), pa.array(counts, pa.int64()), pa.array(ids, pa.binary())],
+                    [part.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "n_tokens", "ids"],
                 )
 
@@ -252,9 +239,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(2)
-            for low, high in _slices(np.asarray(pa.compute.fill_null(pa.compute.binary_length(ids), 0)), BATCH_CHARS):
-                part = batch.slice(low, high - low)
+            for part in text_slices(batch, 2):
                 texts = [
                     None if x is None else codec().decode(np.frombuffer(x, "<u4")).tobytes()
                     for x in part.column(2).to_pylist()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import boilerplate, bpe, credentials, url_rules
+from shelfrank.llm import boilerplate, bpe, credentials, language_id, repeats, url_rules
 from shelfrank.llm.common import read_columns
 
 SITE_RULES = (
@@ -56,3 +56,17 @@ def credential_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: s["verdict"] == "live")).cast("long").alias("n_live"),
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them; the rest are held out."""
+    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text", "lang")
+    held_out = language_id.in_fold(F.col("doc_id"), 4, 2)
+    network = language_id.train_languages(docs.where(~held_out))
+    return language_id.identify_languages(docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 35 words and more that the corpus repeats."""
+    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
+    return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
