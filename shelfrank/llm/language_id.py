@@ -148,41 +148,35 @@ def train_languages(
     return ByteNetwork(languages).train(windows[first], labels)
 
 
-def identify_languages(
-    docs: DataFrame, network: ByteNetwork | None, *, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """Predict each text's language: doc_id, lang_pred, score.
+def predicted_language(text: Column, network: ByteNetwork | None) -> Column:
+    """The language of a text column: a struct of lang_pred and score.
 
     The score is the winner's mean probability over all windows of the text. A null
     text, a text without letters and any text without a network is ``und`` with
-    score 0. Equal probabilities go to the language first in order. Repeated rows
-    are judged alike.
+    score 0. Equal probabilities go to the language first in order.
     """
-    body = column(docs, text).cast("string")
-    rows = docs.select(
-        column(docs, doc_id).alias("doc_id"), F.when(body.rlike(r"\p{L}"), body).alias("text")
-    )
-    kind = rows.schema["doc_id"].dataType.simpleString()
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = network  # a few thousand weights, sent with the task
-        for batch in batches:
-            for part in text_slices(batch):
-                named = np.full(part.num_rows, UNKNOWN, object)
-                scores = np.zeros(part.num_rows)
-                some = np.flatnonzero(np.asarray(part.column(1).is_valid()))
-                if model and len(some):
-                    data, at = _bytes(part.column(1))
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for whole in columns:
+            named = np.full(len(whole), UNKNOWN, object)
+            scores = np.zeros(len(whole))
+            done = 0
+            for part in text_slices(pa.RecordBatch.from_arrays([whole], ["text"]), 0) if network else ():
+                texts = part.column(0)
+                some = np.flatnonzero(np.asarray(texts.is_valid()))
+                if len(some):
+                    data, at = _bytes(texts)
                     windows, first = _windows(data, at[some], at[some + 1])
-                    sums = np.add.reduceat(model.probabilities(windows), first, axis=0, dtype=np.float64)
+                    sums = np.add.reduceat(network.probabilities(windows), first, axis=0, dtype=np.float64)
                     means = sums / np.diff(np.append(first, len(windows)))[:, None]
-                    named[some] = np.array(model.languages, object)[means.argmax(axis=1)]
-                    scores[some] = np.clip(means.max(axis=1), 0, 1)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(named, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"]
-                )
+                    named[some + done] = np.array(network.languages, object)[means.argmax(axis=1)]
+                    scores[some + done] = np.clip(means.max(axis=1), 0, 1)
+                done += len(texts)
+            yield pa.StructArray.from_arrays([pa.array(named, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
-    return rows.mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
+    text = text.cast("string")
+    return predict(F.when(text.rlike(r"\p{L}"), text))
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import boilerplate, bpe, credentials, language_id, repeats, url_rules
+from shelfrank.llm import (
+    boilerplate,
+    bpe,
+    contamination,
+    credentials,
+    jaccard,
+    language_id,
+    language_model,
+    repeats,
+    url_rules,
+    vectors,
+)
 from shelfrank.llm.common import read_columns
 
 SITE_RULES = (
@@ -63,10 +74,39 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_columns(spark, tables_dir, "documents", "doc_id", "text", "lang")
     held_out = language_id.in_fold(F.col("doc_id"), 4, 2)
     network = language_id.train_languages(docs.where(~held_out))
-    return language_id.identify_languages(docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return docs.select(
+        "doc_id", held_out.alias("held_out"), language_id.predicted_language(F.col("text"), network).alias("language")
+    ).select("doc_id", "held_out", "language.*")
 
 
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages of 35 words and more that the corpus repeats."""
     docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
     return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document: texts linked by four fifths of their five-word sequences."""
+    return jaccard.near_duplicates(read_columns(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, exact or edited, with the alignment's score."""
+    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
+    return contamination.find_benchmark_text(docs, read_columns(spark, tables_dir, "benchmark", "item_id", "text"))
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every embedding among those of its label, at a cosine of 0.98."""
+    rows = read_columns(spark, tables_dir, "embeddings", "vec_id", "embedding", "label")
+    return vectors.near_vectors(rows).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them; the rest are held out."""
+    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
+    held_out = language_id.in_fold(F.col("doc_id"), 7, 2)
+    scores = language_model.score_texts(docs, docs.where(~held_out))
+    return scores.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

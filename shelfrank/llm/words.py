@@ -54,7 +54,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _sums(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+def sums(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Polynomial hashes of the stretches [start, stop) of values."""
     up, down = _powers(len(values))
     total = np.zeros(len(values) + 1, np.uint64)
@@ -76,7 +76,7 @@ def words_of(texts: pa.Array, *, lower: bool) -> Words:
     cut[at] = True
     starts = np.flatnonzero(word[1:] & (~word[:-1] | cut))
     stops = np.flatnonzero(word[:-1] & (~word[1:] | cut))
-    hashes = _sums((_LOWER if lower else _BYTES)[raw], starts, stops)
+    hashes = sums((_LOWER if lower else _BYTES)[raw], starts, stops)
     return Words(hashes, np.searchsorted(starts, at), starts, stops, raw)
 
 
@@ -84,7 +84,7 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every window of ``size`` consecutive words of one text, and the index of its first word."""
     counts = np.maximum(np.diff(words.first) - size + 1, 0)
     starts = np.repeat(words.first[:-1] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-    return _sums(words.hashes, starts, starts + size), starts
+    return sums(words.hashes, starts, starts + size), starts
 
 
 def text_slices(batch: pa.RecordBatch, text: int = 1, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
