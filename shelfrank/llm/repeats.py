@@ -9,22 +9,23 @@ the exact repeats: each window of ``size`` words around a hit is looked up itsel
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.llm.common import column, stored
-from shelfrank.llm.words import Words, text_slices, windows, words_of
+from shelfrank.llm.common import column
+from shelfrank.llm.words import Words, mix, text_slices, windows, words_of
 
 BLOCK = 5
 # What a row of the exchange is: a reference known to be hit, a reference, a
-# probe, or a text's positions that its own slice has settled.
+# probe, or a stretch of hits that its own slice has settled.
 KNOWN, REFERENCE, PROBE, SETTLED = range(4)
-ROWS = "key bigint, kind tinyint, {id}, at int, settled binary"
+# ``at`` holds a stretch's length in its high half, then the position and the kind.
+ROWS = "{id}, key bigint, at bigint"
 
 
 def _selected(words: Words, size: int) -> np.ndarray:
@@ -43,74 +44,58 @@ def _selected(words: Words, size: int) -> np.ndarray:
 
 
 def _exchange_rows(
-    ids: pa.Array, words: Words, keys: np.ndarray, at: np.ndarray, reference: np.ndarray
+    ids: pa.Array, words: Words, keys: np.ndarray, at: np.ndarray, reference: np.ndarray, gap: int
 ) -> pa.RecordBatch:
-    """Rows that ask other slices about word windows, and those already settled within this slice.
+    """Rows that ask other slices about word windows, and the hits already settled within this slice.
 
     Of a window that several texts of the slice share only one row goes out, so
-    that a passage in any share of all texts gives one row per slice.
+    that a passage in any share of all texts gives one row per slice. Settled hits of
+    a text that are at most ``gap`` words apart make up one stretch.
     """
     owner = np.searchsorted(words.first, at, side="right") - 1
     order = np.lexsort((~reference, keys))
     keys, at, owner, reference = keys[order], at[order], owner[order], reference[order]
-    opens = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    group = np.cumsum(np.append(True, keys[1:] != keys[:-1])) - 1 if len(keys) else opens
-    references = np.add.reduceat(reference, opens, dtype=np.int64)[group] if len(keys) else group
+    opens = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    references = np.zeros(0, np.int64)
+    if len(keys):
+        references = np.add.reduceat(reference, np.flatnonzero(opens), dtype=np.int64)[np.cumsum(opens) - 1]
     hit = references - reference >= 1
-    leads = np.zeros(len(keys), bool)
-    leads[opens] = True
-    out = ~hit | (leads & reference)
+    out = ~hit | (opens & reference)
     kind = np.where(reference, np.where(hit, KNOWN, REFERENCE), PROBE)[out]
-    place = at - words.first[owner]
-    done = np.lexsort((place[hit], owner[hit]))
-    owners, places = owner[hit][done], place[hit][done].astype("<i4")
-    texts, begins = np.unique(owners, return_index=True)
-    packed = [x.tobytes() for x in np.split(places, begins[1:])] if len(texts) else []
-    spread = (texts * 0x9E3779B1 + len(keys)) % 2**31 - 2**62  # settled rows go anywhere
+    done = np.sort(at[hit])
+    text = np.searchsorted(words.first, done, side="right") - 1
+    heads = np.append(True, (np.diff(done) > gap) | (text[1:] != text[:-1]))[: len(done)]
+    tails = np.append(heads[1:], True)[: len(done)]
+    place = lambda x, own: x - words.first[own]
+    asked = (place(at[out], owner[out]) << 2) | kind
+    settled = (done[tails] - done[heads] << 34) | (place(done[heads], text[heads]) << 2) | SETTLED
+    in_order = np.argsort(at[out])  # rows of one text side by side shrink when compressed
+    spread = mix(done[heads].astype(np.uint64) + keys[:1].sum())  # settled rows may go anywhere
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(np.concatenate([keys[out].astype(np.int64), spread.astype(np.int64)])),
-            pa.array(np.concatenate([kind, np.full(len(texts), SETTLED)]).astype(np.int8)),
-            ids.take(pa.array(np.concatenate([owner[out], texts]).astype(np.int64))),
-            pa.array(np.concatenate([place[out], np.zeros(len(texts), np.int64)]).astype(np.int32)),
-            pa.array([*[None] * int(out.sum()), *packed], pa.binary()),
+            ids.take(pa.array(np.concatenate([owner[out][in_order], text[heads]]))),
+            pa.array(np.concatenate([keys[out][in_order], spread]).view(np.int64)),
+            pa.array(np.concatenate([asked[in_order], settled])),
         ],
-        ["key", "kind", "doc_id", "at", "settled"],
+        ["doc_id", "key", "at"],
     )
 
 
 def _met(rows: DataFrame) -> DataFrame:
-    """Per document, the positions whose key has a reference elsewhere: doc_id, hits (array), settled (array of binary)."""
-    references = F.sum(F.when(F.col("kind") <= REFERENCE, 1).otherwise(0)).over(_by_key())
-    hit = (
-        (F.col("kind") == SETTLED)
-        | ((F.col("kind") == PROBE) & (F.col("references") >= 1))
-        | ((F.col("kind") == REFERENCE) & (F.col("references") >= 2))
-    )
-    return (
-        rows.withColumn("references", references)
-        .where(hit)
-        .groupBy("doc_id")
-        .agg(
-            F.collect_list(F.when(F.col("kind") != SETTLED, F.col("at"))).alias("hits"),
-            F.collect_list("settled").alias("settled"),
-        )
-    )
-
+    """Per document, the windows that have a reference elsewhere, as stretches: doc_id, hits."""
+    kind = F.col("at").bitwiseAND(3)
+    references = F.sum(F.when(kind <= REFERENCE, 1).otherwise(0)).over(Window.partitionBy("key"))
+    hit = (kind == SETTLED) | ((kind == PROBE) & (F.col("n") >= 1)) | ((kind == REFERENCE) & (F.col("n") >= 2))
+    return rows.withColumn("n", references).where(hit).groupBy("doc_id").agg(F.collect_list("at").alias("hits"))
 
-def _by_key():
-    from pyspark.sql import Window
 
-    return Window.partitionBy("key")
-
-
-def _positions(batch: pa.RecordBatch, row: int) -> np.ndarray:
-    """All hit positions of one text, from the last two columns of a batch."""
-    hits, settled = batch.column(batch.num_columns - 2)[row], batch.column(batch.num_columns - 1)[row]
-    parts = [np.frombuffer(x, "<i4") for x in settled.as_py() or ()] if settled.is_valid else []
-    if hits.is_valid:
-        parts.append(hits.values.to_numpy(zero_copy_only=False))
-    return np.concatenate(parts).astype(np.int64) if parts else np.zeros(0, np.int64)
+def _stretches(part: pa.RecordBatch, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word index of every stretch of hits of a slice's texts."""
+    hits = part.column(2)
+    lengths = np.asarray(pc.fill_null(pc.list_value_length(hits), 0))
+    at = np.asarray(hits.flatten()).astype(np.int64)
+    low = ((at & 0x3FFFFFFFF) >> 2) + np.repeat(first[:-1], lengths)
+    return low, low + (at >> 34)
 
 
 def _map_texts(docs: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -140,42 +125,45 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
         words = words_of(part.column(1), lower=False)
         at = _selected(words, size)
         hashes, starts = windows(words, BLOCK)
-        keys = hashes[np.searchsorted(starts, at)]
+        keys = hashes[np.searchsorted(starts, at)] >> np.uint64(16)  # a chance hit costs a lookup, no more
         place = at - words.first[np.searchsorted(words.first, at, side="right") - 1]
-        return _exchange_rows(part.column(0), words, keys, at, place % BLOCK == 0)
+        return _exchange_rows(part.column(0), words, keys, at, place % BLOCK == 0, size - BLOCK + 1)
 
     def candidates(part: pa.RecordBatch) -> pa.RecordBatch:
+        part = part.filter(part.column(2).is_valid())
         words = words_of(part.column(1), lower=False)
-        near = np.zeros(len(words.hashes) + 1, np.int64)
-        for i in range(part.num_rows):
-            hits = _positions(part, i) + words.first[i]
-            np.add.at(near, np.maximum(hits + BLOCK - size, words.first[i]), 1)
-            np.add.at(near, hits + 1, -1)
+        low, high = _stretches(part, words.first)
+        begin = words.first[np.searchsorted(words.first, low, side="right") - 1]
+        close = _covered(np.maximum(low + BLOCK - size, begin), high + 1, len(words.hashes))
         hashes, starts = windows(words, size)
-        close = np.cumsum(near)[starts] > 0
-        return _exchange_rows(part.column(0), words, hashes[close], starts[close], np.ones(close.sum(), bool))
+        near = close[starts]
+        return _exchange_rows(part.column(0), words, hashes[near], starts[near], np.ones(near.sum(), bool), size)
 
     def kept(part: pa.RecordBatch) -> pa.RecordBatch:
-        counts, removed, left = [], [], []
         words = words_of(part.column(1), lower=False)
-        for i in range(part.num_rows):
-            low, high = words.first[i : i + 2]
-            cover = np.zeros(high - low + 1, np.int64)
-            at = _positions(part, i)
-            np.add.at(cover, at, 1)
-            np.add.at(cover, np.minimum(at + size, high - low), -1)
-            stay = np.flatnonzero(np.cumsum(cover)[:-1] == 0) + low
-            counts.append(high - low)
-            removed.append(high - low - len(stay))
-            raw = words.data
-            left.append(b" ".join([raw[a:b].tobytes() for a, b in zip(words.starts[stay], words.stops[stay], strict=True)]))
+        low, high = _stretches(part, words.first)
+        stay = ~_covered(low, high + size, len(words.hashes))
+        left = []
+        for a, b in zip(words.first[:-1], words.first[1:], strict=True):
+            some = np.flatnonzero(stay[a:b]) + a
+            spans = zip(words.starts[some].tolist(), words.stops[some].tolist(), strict=True)
+            left.append(b" ".join([data[x:y] for x, y in spans]) if len(some) and (data := words.data.data) else b"")
+        count = np.diff(words.first)
+        removed = count - np.diff(np.append(0, np.cumsum(stay))[words.first])
         return pa.RecordBatch.from_arrays(
-            [part.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(left, pa.binary()).cast(pa.string())],
+            [part.column(0), pa.array(count), pa.array(removed), pa.array(left, pa.binary()).cast(pa.string())],
             ["doc_id", "n_words", "n_removed", "kept"],
         )
 
+    # Both joins read one exchange of the texts, as they are parts of one plan and alike.
     hits = _met(_map_texts(texts, blocks, ROWS.format(id=kind)))
-    repeats = _met(_map_texts(texts.join(hits, "doc_id"), candidates, ROWS.format(id=kind)))
+    repeats = _met(_map_texts(texts.join(hits, "doc_id", "left"), candidates, ROWS.format(id=kind)))
     return _map_texts(
-        texts.join(stored(repeats, "repeats"), "doc_id", "left"), kept, f"{kind}, n_words bigint, n_removed bigint, kept string"
+        texts.join(repeats, "doc_id", "left"), kept, f"{kind}, n_words bigint, n_removed bigint, kept string"
     )
+
+
+def _covered(low: np.ndarray, high: np.ndarray, n: int) -> np.ndarray:
+    """Which of n words lie in any of the stretches [low, high)."""
+    edges = np.bincount(low, minlength=n + 1) - np.bincount(high, minlength=n + 1)
+    return np.cumsum(edges[:n]) > 0
