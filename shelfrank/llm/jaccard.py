@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.common import column, stored
+from shelfrank.llm.common import broadcast_if_small, column, stored
 from shelfrank.llm.components import connected, roots
 from shelfrank.llm.words import sums, text_slices, windows, words_of
 
@@ -31,6 +31,9 @@ from shelfrank.llm.words import sums, text_slices, windows, words_of
 # any order gives the same links, a good one keeps regions small.
 COUNTERS = 1 << 21
 BLOCK = 1000
+# One n-gram in so many is looked at beyond the least number; linked texts then
+# share that many, and texts that share but a passage drop out early.
+MORE = 20
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,11 +69,11 @@ def _counters(texts: DataFrame, size: int) -> np.ndarray:
             for part in text_slices(batch):
                 total += np.bincount((shingle_sets(part.column(1), size)[0] % COUNTERS).astype(np.int64), minlength=COUNTERS)
         if total.any():
-            rows = [x.tobytes() for x in total.astype("<i4").reshape(cells, -1)]
+            rows = [x.tobytes() for x in np.minimum(total, 65_535).astype("<u2").reshape(cells, -1)]
             yield pa.RecordBatch.from_arrays([pa.array(range(cells), pa.int32()), pa.array(rows)], ["cell", "counts"])
 
     def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, "<i4").astype(np.int64) for x in group.column("counts").to_pylist())
+        total = sum(np.frombuffer(x, "<u2").astype(np.int64) for x in group.column("counts").to_pylist())
         return pa.table({"cell": group.column("cell")[:1], "counts": [np.minimum(total, 2**31 - 1).astype("<i4").tobytes()]})
 
     schema = "cell int, counts binary"
@@ -130,7 +133,9 @@ def near_duplicates(
     texts = docs.select(column(docs, doc_id).cast("long").alias("doc_id"), column(docs, text).cast("string").alias("text"))
     spark = docs.sparkSession
     counters = spark.sparkContext.broadcast(_counters(texts, size))  # always 8 MB
-    keep = lambda n: n - -(-n * least.numerator // least.denominator) + 1
+    # Linked texts share as many of their rarest n-grams as are looked at beyond this least number.
+    more = lambda n: 1 + n // MORE
+    keep = lambda n: n - -(-n * least.numerator // least.denominator) + more(n)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,15 +169,29 @@ def near_duplicates(
                 yield pa.RecordBatch.from_arrays([pa.array(_keys(hashes, first)), pa.array(rows, pa.binary())], ["key", "grams"])
 
     ids = stored(texts.mapInArrow(keyed, "doc_id bigint, key bigint, n_shingles bigint"), "shingle-keys")
+    classes = ids.where("key is not null").groupBy("key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
+    )
     grams = texts.mapInArrow(rarest, "gram bigint, key bigint")
     pivots = grams.groupBy("gram").agg(F.min("key").alias("pivot"), F.max("key").alias("last")).where("pivot < last")
-    regions = stored(
-        grams.join(stored(pivots.select("gram", "pivot"), "pivots"), "gram").select("pivot", "key").distinct(), "regions"
+    shared = stored(
+        grams.join(stored(pivots.select("gram", "pivot"), "pivots"), "gram").groupBy("key", "pivot").agg(F.count("*").alias("n")),
+        "shared-grams",
+    )
+    # The other text of a link may be smaller, down to the least similarity, and so look at fewer.
+    enough = F.floor(F.col("n_shingles") * least.numerator / least.denominator / MORE)
+    chosen = stored(
+        shared.groupBy("key").agg(F.sum("n").alias("n")).join(classes, "key").where(F.col("n") > enough).select("key", "doc_id"),
+        "region-texts",
     )
-    classes = ids.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    chosen = classes.join(regions.select("key").distinct(), "key").select("doc_id")
-    members = stored(texts.join(chosen, "doc_id").mapInArrow(sets, "key bigint, grams binary"), "shingle-sets")
-    component = connected(_region_links(regions, members, least))
+    around = shared.join(broadcast_if_small(chosen.select("key")), "key")
+    heads = around.groupBy("pivot").agg(F.min("key").alias("head"), F.max("key").alias("last")).where("head < last")
+    regions = stored(around.join(heads, "pivot").select(F.col("head").alias("pivot"), "key").distinct(), "regions")
+    members = stored(
+        texts.join(broadcast_if_small(chosen.select("doc_id")), "doc_id").mapInArrow(sets, "key bigint, grams binary"),
+        "shingle-sets",
+    )
+    component = connected(stored(_region_links(regions, members, least), "region-links"))
     named = (
         classes.join(component.withColumnRenamed("node", "key"), "key", "left")
         .select("key", "doc_id", F.coalesce("component", "key").alias("component"))
@@ -189,7 +208,7 @@ def _region_links(regions: DataFrame, members: DataFrame, least: Fraction) -> Da
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Distance to the pivot in rings as wide as the threshold, and the set relative to the pivot's."""
-        for batch in batches:
+        for batch in (whole.slice(k, 500) for whole in batches for k in range(0, whole.num_rows, 500)):
             rings, bits, rest, sizes = [], [], [], []
             for own, pivot in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 x, p = np.frombuffer(own, np.uint64), np.frombuffer(pivot, np.uint64)
@@ -219,13 +238,16 @@ def _region_links(regions: DataFrame, members: DataFrame, least: Fraction) -> Da
             links = _links(ids, np.asarray(group.column("size")), shared, outer, least)
         return pa.table({"a": links[0], "b": links[1]})
 
-    around = members.select(F.col("key").alias("pivot"), F.col("grams").alias("pivot_grams"))
+    # A pivot is linked with ring 0 and with no other ring, so it needs no place itself.
+    regions = stored(regions.where("pivot <> key"), "region-members")
+    heads = members.join(broadcast_if_small(stored(regions.select("pivot").distinct(), "heads")), F.col("key") == F.col("pivot"))
+    heads = heads.select("pivot", F.col("grams").alias("pivot_grams"))
     placed = stored(
-        regions.join(members, "key").join(around, "pivot").select("pivot", "key", "grams", "pivot_grams")
+        members.join(broadcast_if_small(regions), "key").join(heads, "pivot").select("pivot", "key", "grams", "pivot_grams")
         .mapInArrow(place, "pivot bigint, key bigint, ring int, size bigint, bits binary, rest binary"),
         "rings",
     )
-    near = placed.where("ring = 0 and pivot <> key").select(F.col("key").alias("a"), F.col("pivot").alias("b"))
+    near = placed.where("ring = 0").select(F.col("key").alias("a"), F.col("pivot").alias("b"))
     # Blocks of each ring; ring 0 is met only by ring 1, as its texts are linked already.
     blocks = placed.groupBy("pivot", "ring").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     outward = blocks.select("pivot", (F.col("ring") - 1).alias("ring"), F.col("blocks").alias("next"))
