@@ -9,11 +9,18 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import DataFrame
+
 from shelfrank.plans import audits, runs
 from shelfrank.plans.reports import DEFAULT_N, DEFAULT_PERIOD
 from shelfrank.session import get_session
 
 
+def _show(rows: DataFrame) -> None:
+    """Print every row."""
+    rows.show(max(1, rows.count()), truncate=False)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shelfrank", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=["run-day", "backfill", "export", "audit"])
@@ -32,12 +39,12 @@ def main(argv: list[str] | None = None) -> None:
         rows.groupBy("report").count().orderBy("report").show(truncate=False)
     elif args.job == "backfill":
         facts = runs.backfill_daily_facts(spark, args.tables, warehouse=args.warehouse)
-        facts.groupBy("day").count().orderBy("day").show(400, truncate=False)
+        _show(facts.groupBy("day").count().orderBy("day"))
     elif args.job == "export":
         files = runs.export_report_files(spark, args.tables, args.day, args.top, args.period, out_dir=args.out, warehouse=args.warehouse)
-        files.orderBy("path").show(100000, truncate=False)
+        _show(files.orderBy("path"))
     else:
-        audits.validate_sales_batches(spark, args.tables).orderBy("day").show(400, truncate=False)
+        _show(audits.validate_sales_batches(spark, args.tables).orderBy("day"))
 
 
 if __name__ == "__main__":

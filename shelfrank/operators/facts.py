@@ -37,7 +37,7 @@ def price_file_filter(days: Iterable[str | dt.date], column: str = "src_file") -
     if not digits:
         return F.lit(False)
     if len(digits) > MANY_DAYS:
-        return name.startswith("reference_prod-") & name.endswith(".data") & F.substring(name, -13, 8).isin(digits)
+        return name.startswith("reference_prod-") & name.endswith(".data") & F.substring(name, -14, 9).isin([f"_{d}" for d in digits])
     tests = [name.endswith(f"_{d}.data") for d in digits]
     return name.startswith("reference_prod-") & reduce(lambda a, b: a | b, tests)
 

@@ -27,7 +27,7 @@ from shelfrank.operators.reports import (
     window_days,
 )
 from shelfrank.operators.ranking import top_n
-from shelfrank.plans.inputs import Inputs, load_inputs
+from shelfrank.plans.inputs import Inputs, load_inputs, resolve_day, sales_days
 
 DEFAULT_N = 100
 DEFAULT_PERIOD = 7
@@ -227,10 +227,12 @@ def single_store_reports(spark, tables_dir, store: str | None = None, day=None,
     return rows
 
 
-def top_list_changes(spark, tables_dir, day=None, n: int = DEFAULT_N, lookback: int = 31) -> DataFrame:
+def top_list_changes(spark, tables_dir, day=None, n: int = DEFAULT_N) -> DataFrame:
     """Products that entered or left each store's daily quantity top N since the previous valid day."""
     inputs = load_inputs(spark, tables_dir)
-    d, good = checked_window(inputs, day, lookback + 1, require_day=True)
+    latest = resolve_day(inputs.sales, day)
+    span = (latest - min([latest, *sales_days(inputs.sales)])).days + 1
+    d, good = checked_window(inputs, latest, span, require_day=True)
     previous = max((x for x in good if x < d), default=None)
     days = [d] if previous is None else [previous, d]
     lists = daily_store_top(build_facts(inputs.sales, inputs.prices, days), "qty", n)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -49,17 +49,20 @@ class FactTable:
         days = [as_date(d) for d in days]
         if not days:
             return
+        built = Observation()
+        counts = [F.count(F.when(F.col("day") == F.lit(d), 1)).alias(d.isoformat()) for d in days]
         (
             facts.where(F.col("day").isin(days))
+            .observe(built, *counts)
             .hint("rebalance", "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .parquet(self.path)
         )
-        # A valid day without any priced sale still records that it was built.
+        # A valid day without any priced sale still records that it was built, and loses older facts.
         for d in days:
-            if not fsys.exists(self.spark, self.day_path(d)):
+            if not built.get[d.isoformat()]:
                 self.spark.createDataFrame([], FACTS).drop("day").write.mode("overwrite").parquet(self.day_path(d))
 
     def stored_days(self, days: Iterable) -> list[dt.date]:
@@ -148,6 +151,7 @@ class ReportFolders:
             .repartition("report", "store_id")
             .sortWithinPartitions("report", "store_id", "rank")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
             .partitionBy("report", "store_id")
             .parquet(self.folder(kind, day, n, period))
         )

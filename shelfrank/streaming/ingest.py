@@ -32,6 +32,8 @@ def _file_stream(spark: SparkSession, inbox_dir: str, schema, glob: str, archive
         .option("header", False)
         .option("mode", "FAILFAST")
         .option("pathGlobFilter", glob)
+        # Files count by name alone: old timestamps are read, and names are remembered for good.
+        .option("maxFileAge", "36500d")
     )
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
