@@ -176,7 +176,8 @@ def predicted_language(text: Column, network: ByteNetwork | None) -> Column:
             yield pa.StructArray.from_arrays([pa.array(named, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
     text = text.cast("string")
-    return predict(F.when(text.rlike(r"\p{L}"), text))
+    # Declared non-deterministic so that a filter on the result does not run the network a second time.
+    return predict.asNondeterministic()(F.when(text.rlike(r"\p{L}"), text))
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
