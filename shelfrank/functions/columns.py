@@ -54,6 +54,22 @@ def line_day(sold_at: Column | str = "sold_at") -> Column:
     return _digits_to_date(F.substring(_col(sold_at), 1, 8))
 
 
+# Receipt time with a readable local wall-clock prefix yyyyMMddTHHmmss.
+LOCAL_TIME_PATTERN = r"^[0-9]{8}T[0-9]{6}"
+
+
+def local_receipt_time(sold_at: Column | str = "sold_at") -> Column:
+    """The receipt's wall-clock time as written (offset ignored), null when unreadable.
+
+    It never passes through an instant, so the session's time zone and its
+    clock changes have no say in it.
+    """
+    col = _col(sold_at)
+    day, time = [F.substring(col, a, n) for a, n in ((1, 4), (5, 2), (7, 2))], [F.substring(col, a, 2) for a in (10, 12, 14)]
+    text = F.concat_ws(" ", F.concat_ws("-", *day), F.concat_ws(":", *time))
+    return F.when(col.rlike(LOCAL_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+
+
 def is_sales_file(src_file: Column | str = "src_file") -> Column:
     """Whether a name has the sales-file form ``transactions_<8 digits>….data``."""
     col = _col(src_file)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions import day8_to_date, line_day, price_file_day, sales_file_day
+from shelfrank.functions.columns import local_receipt_time
 
 SALES_COLUMNS = ["tx_id", "sold_at", "store_id", "product_id", "qty", "src_file"]
 
@@ -90,7 +91,7 @@ def offset_day_shift_audit(sales: DataFrame) -> DataFrame:
     lines a time-zone conversion would move, which is why none is done.
     """
     timed = sales.where(F.col("sold_at").rlike(RECEIPT_TIME_PATTERN))
-    local = F.try_to_timestamp(F.substring("sold_at", 1, 15), F.lit("yyyyMMdd'T'HHmmss")).cast("timestamp_ntz")
+    local = local_receipt_time("sold_at")
     sign = F.when(F.substring("sold_at", 16, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     minutes = sign * (F.substring("sold_at", 17, 2).cast("int") * 60 + F.substring("sold_at", 19, 2).cast("int"))
     shifted = timed.select(

@@ -105,9 +105,16 @@ def batch_audit(
     raw = lines.groupBy("src_file", F.substring("sold_at", 1, 8).alias("d8")).agg(F.count(F.lit(1)).alias("lines"))
     # Per day, the distinct receipt days form a set of calendar dates, which
     # stays tiny whatever the number of lines.
-    per_day = (
-        raw.select(sales_file_day("src_file").alias("day"), day8_to_date("d8").alias("line_day"), "lines")
-        .where(F.col("day").isNotNull())
+    counted = raw.select(sales_file_day("src_file").alias("day"), day8_to_date("d8").alias("line_day"), "lines")
+    if inbox is not None:
+        arrived = inbox.where(is_sales_file("file_name")).select(
+            sales_file_day("file_name").alias("day"),
+            F.lit(None).cast("date").alias("line_day"),
+            F.lit(0).cast("bigint").alias("lines"),
+        )
+        counted = counted.unionByName(arrived if wanted is None else arrived.where(F.col("day").isin(wanted)))
+    audit = (
+        counted.where(F.col("day").isNotNull())
         .groupBy("day")
         .agg(
             F.sum("lines").alias("lines"),
@@ -116,34 +123,14 @@ def batch_audit(
             F.max("line_day").alias("single_day"),
         )
     )
-    named = per_day.select("day")
-    if inbox is not None:
-        inbox_days = (
-            inbox.where(is_sales_file("file_name"))
-            .select(sales_file_day("file_name").alias("day"))
-            .where(F.col("day").isNotNull())
-        )
-        if wanted is not None:
-            inbox_days = inbox_days.where(F.col("day").isin(wanted))
-        named = named.unionByName(inbox_days)
-    audit = named.distinct().join(per_day, "day", "left")
-    lines_c = F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")
-    bad_c = F.coalesce(F.col("bad_lines"), F.lit(0)).cast("bigint")
-    n_days_c = F.coalesce(F.col("n_days"), F.lit(0)).cast("bigint")
     verdict = (
-        F.when(lines_c == 0, F.lit(EMPTY))
-        .when(bad_c > 0, F.lit(UNREADABLE))
-        .when(n_days_c > 1, F.lit(SEVERAL_DAYS))
+        F.when(F.col("lines") == 0, F.lit(EMPTY))
+        .when(F.col("bad_lines") > 0, F.lit(UNREADABLE))
+        .when(F.col("n_days") > 1, F.lit(SEVERAL_DAYS))
         .when(F.col("single_day") != F.col("day"), F.lit(WRONG_DAY))
         .otherwise(F.lit(OK))
     )
-    return audit.select(
-        "day",
-        lines_c.alias("lines"),
-        bad_c.alias("bad_lines"),
-        n_days_c.alias("n_days"),
-        verdict.alias("verdict"),
-    )
+    return audit.select("day", "lines", "bad_lines", "n_days", verdict.alias("verdict"))
 
 
 def raise_unless_ok(day: dt.date, row) -> None:

@@ -9,6 +9,8 @@ Greenwald-Khanna summaries (``percentile_approx``), likewise merged.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ PRODUCTS_LG_K = 14
 RECEIPTS_LG_K = 16
 # Rank accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
+# Products a frequent-items sketch tracks; a count is off by at most some 0.003% of all lines.
+TRACKED_PRODUCTS = 100_000
 
 
 def approx_distinct_products(sales: DataFrame, lg_k: int = PRODUCTS_LG_K) -> DataFrame:
@@ -55,14 +59,15 @@ def approx_price_quantiles(prices: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     )
 
 
-def frequent_products(sales: DataFrame, share: float = 0.005) -> DataFrame:
-    """Products making up at least ``share`` of all sales lines, with their line counts.
+def frequent_products(sales: DataFrame, share: float = 0.005, tracked: int = TRACKED_PRODUCTS) -> DataFrame:
+    """Products making up at least ``share`` of all sales lines, with estimated line counts.
 
-    Counts are combined map-side per product, so the shuffle carries one
-    partial count per product and task; the total is one scalar. The counts
-    are exact, well inside any error bound asked of an estimate.
+    One pass: each task keeps a frequent-items sketch of at most ``tracked``
+    products and the sketches are merged. At most 1 / ``share`` products can qualify.
     """
-    lines = sales.where(F.col("product_id").isNotNull())
-    total = lines.count()
-    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("est_lines"))
-    return counts.where(F.col("est_lines") >= F.lit(share * total))
+    found = (
+        sales.where(F.col("product_id").isNotNull())
+        .agg(F.expr(f"approx_top_k(product_id, {math.ceil(1 / share)}, {tracked})").alias("top"), F.count("*").alias("total"))
+        .select("total", F.inline("top").alias("product_id", "est_lines"))
+    )
+    return found.where(F.col("est_lines") >= share * F.col("total")).select("product_id", F.col("est_lines").cast("double").alias("est_lines"))

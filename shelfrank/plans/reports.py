@@ -201,23 +201,16 @@ def cascade_gap(spark, tables_dir, day=None, n: int = DEFAULT_N, period: int = D
     return out
 
 
-def single_store_reports(spark, tables_dir, store: str | None = None, day=None, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD) -> DataFrame:
+def single_store_reports(spark, tables_dir, store: str = "hyp_central_01", day=None, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD) -> DataFrame:
     """One store's four reports of the day (daily and period, by units and turnover).
 
     Ranks and totals are those of the chain-wide run; the store is selected
-    last. Without a store, the store with the most sales lines that day is used.
+    last.
     """
     from shelfrank.operators.reports import to_report_rows
-    from shelfrank.operators.facts import batch_lines
 
     inputs = load_inputs(spark, tables_dir)
     d, good = checked_window(inputs, day, period, require_day=True)
-    if store is None:
-        top = (
-            batch_lines(inputs.sales, [d]).where(F.col("store_id").isNotNull())
-            .groupBy("store_id").count().orderBy(F.desc("count"), "store_id").limit(1).collect()
-        )
-        store = top[0]["store_id"]
     facts = build_facts(inputs.sales, inputs.prices, good)
     reports = cascade_reports(facts, d, n, store_roster(inputs.prices, d))
     rows = None

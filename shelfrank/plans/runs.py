@@ -27,7 +27,7 @@ from shelfrank.operators.facts import build_facts, store_roster
 from shelfrank.operators.reports import REPORT_NAMES, cascade_reports, daily_global_top, daily_store_top, window_days
 from shelfrank.plans.inputs import Inputs, load_inputs
 from shelfrank.plans.reports import DEFAULT_N, DEFAULT_PERIOD, NoHistory
-from shelfrank.schemas import REPORT_ROWS
+from shelfrank.schemas import FACTS, REPORT_ROWS
 from shelfrank.session import new_run_folder
 from shelfrank.sinks.filesystem import list_names as fsys_names
 from shelfrank.sinks.filesystem import move as fsys_move
@@ -85,6 +85,20 @@ class DailyRun:
         days = sorted({as_date(d) for d in days})
         if days:
             self.facts.write_days(build_facts(self.inputs.sales, self.inputs.prices, days), days)
+            self.rejected.record({d: OK for d in self.rejected.days().intersection(days)})
+
+    def stored_days(self, days: Iterable) -> list[dt.date]:
+        """The days among ``days`` whose facts are stored and whose batch did not fail since."""
+        stored = self.facts.stored_days(days)
+        failed = self.rejected.days() if stored else set()
+        return [d for d in stored if d not in failed]
+
+    def reject(self, found: dict[dt.date, str]) -> None:
+        """Record the failing days and empty the facts that an earlier, valid batch left for them."""
+        failed = {d: v for d, v in found.items() if v != OK}
+        self.rejected.record(failed)
+        for d in self.facts.stored_days(failed):
+            self.facts.write_day(self.spark.createDataFrame([], FACTS), d)
 
     def build_facts(self, day=None) -> dt.date:
         """Validate day D's batch, then store its facts, replacing only D; returns D."""
@@ -97,14 +111,14 @@ class DailyRun:
         """Store the facts of every valid day of the log in one job; record the failing days."""
         found = {r["day"]: r["verdict"] for r in batch_audit(self.inputs.sales, self.inputs.inbox).collect()}
         self.store_facts(d for d, v in found.items() if v == OK)
-        self.rejected.record({d: v for d, v in found.items() if v != OK})
+        self.reject(found)
         return found
 
     # --- reports -----------------------------------------------------------
     def publish_daily(self, day, n: int = DEFAULT_N) -> None:
         """Write D's four daily reports, computed from its stored facts, in one job."""
         d = as_date(day)
-        if not self.facts.stored_days([d]):
+        if not self.stored_days([d]):
             raise MissingFacts(f"no stored facts for {d.isoformat()}")
         facts = self.facts.read([d])
         parts = []
@@ -117,7 +131,7 @@ class DailyRun:
     def publish_period(self, day, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD) -> None:
         """Write the four period reports ending D from the stored facts of the window, in one job."""
         d = as_date(day)
-        days = self.facts.stored_days(window_days(d, period))
+        days = self.stored_days(window_days(d, period))
         if not days:
             raise NoHistory(f"no stored facts in the {period} days ending {d.isoformat()}")
         reports = cascade_reports(self.facts.read(days), d, n, store_roster(self.inputs.prices, d))
@@ -134,7 +148,7 @@ class DailyRun:
         raise_unless_ok(d, rows[d])
         build = [d]
         if fill_history:
-            stored = set(self.facts.stored_days(rows))
+            stored = set(self.stored_days(rows))
             build += [x for x in ok_days(rows) if x != d and x not in stored]
         self.store_facts(build)
         self.publish_daily(d, n)
@@ -169,7 +183,7 @@ def publish_daily_reports(spark: SparkSession, tables_dir: str, day=None, n: int
     """Store D's facts when missing, then write and return its four daily reports."""
     job = _run(spark, tables_dir, warehouse, "daily")
     d, rows = window_audit(job.inputs.sales, day, 1)
-    if not job.facts.stored_days([d]):
+    if not job.stored_days([d]):
         raise_unless_ok(d, rows[d])
         job.store_facts([d])
     job.publish_daily(d, n)
@@ -183,7 +197,7 @@ def publish_period_reports(spark: SparkSession, tables_dir: str, day=None, n: in
     """
     job = _run(spark, tables_dir, warehouse, "period")
     d, rows = window_audit(job.inputs.sales, day, period)
-    stored = set(job.facts.stored_days(rows))
+    stored = set(job.stored_days(rows))
     job.store_facts(x for x in ok_days(rows) if x not in stored)
     job.publish_period(d, n, period)
     return job.report_rows([d], n, period, kinds=("period",)).drop("day")
@@ -205,7 +219,7 @@ def backfill_daily_facts(spark: SparkSession, tables_dir: str, warehouse: str |
 
 def rerun_day(spark: SparkSession, tables_dir: str, days: Iterable | None = None, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, warehouse: str | None = None) -> DataFrame:
     """Backfill every valid day, then rerun the given days (default: the latest valid day and
-    the first day of its window); return the whole stored fact table afterwards."""
+    the first valid day of its window); return the whole stored fact table afterwards."""
     job = _run(spark, tables_dir, warehouse, "rerun")
     found = job.backfill_facts()
     if days is None:
@@ -213,7 +227,7 @@ def rerun_day(spark: SparkSession, tables_dir: str, days: Iterable | None = None
         if not good:
             raise MissingFacts("no valid day in the sales log to rerun")
         last = max(good)
-        days = [last, last - dt.timedelta(days=period - 1)]
+        days = sorted({last, min(d for d in good if d > last - dt.timedelta(days=period))}, reverse=True)
     for d in days:
         job.run(as_date(d), n, period, fill_history=False)
     return job.facts.read()
@@ -238,7 +252,7 @@ def backfill_daily_reports(spark: SparkSession, tables_dir: str, n: int = DEFAUL
         global_lists = daily_global_top(store_lists, m, n)
         for name, rows in ((f"daily_store_{m}", store_lists), (f"daily_global_{m}", global_lists)):
             parts.append(stored_form(name, rows, keep=["day"]))
-    job.reports.write_days("daily", _union(parts), n)
+    job.reports.write_days("daily", _union(parts), good, n)
     return job.report_rows(good, n, kinds=("daily",))
 
 
@@ -250,7 +264,7 @@ def replay_days(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N, period
     """
     job = _run(spark, tables_dir, warehouse, "replay")
     found = {r["day"]: r["verdict"] for r in batch_audit(job.inputs.sales, job.inputs.inbox).collect()}
-    job.rejected.record({d: v for d, v in found.items() if v != OK})
+    job.reject(found)
     good = sorted(d for d, v in found.items() if v == OK)
     if not good:
         return _empty_rows(spark)
@@ -265,14 +279,13 @@ def export_report_files(spark: SparkSession, tables_dir: str, day=None, n: int =
                         out_dir: str | None = None, warehouse: str | None = None) -> DataFrame:
     """Run day D and publish its eight reports as pipe-delimited files named for the
     chain's downstream tools, one per store and report; return each file's row count."""
-    from shelfrank.sinks.report_files import file_row_counts, write_report_files
+    from shelfrank.sinks.report_files import write_report_files
 
     job = _run(spark, tables_dir, warehouse, "export")
     d = job.run(day, n, period)
     stored = _union([job.reports.read(kind, [d], n, period) for kind in ("daily", "period")])
     target = out_dir or f"{job.warehouse}/files"
-    paths = write_report_files(spark, stored, store_roster(job.inputs.prices, d), target, d, n, period)
-    return file_row_counts(spark, target, paths)
+    return write_report_files(spark, stored, store_roster(job.inputs.prices, d), target, d, n, period)
 
 
 def archive_inputs(spark: SparkSession, inbox_dirs: Iterable[str], archive_dir: str, day) -> DataFrame:
@@ -294,8 +307,9 @@ def archive_inputs(spark: SparkSession, inbox_dirs: Iterable[str], archive_dir:
                 kind = "referential"
             else:
                 continue
-            if fsys_move(spark, f"{folder.rstrip('/')}/{name}", f"{archive_dir.rstrip('/')}/day={as_date(day).isoformat()}/{name}"):
-                moved.append((name, kind))
+            if not fsys_move(spark, f"{folder.rstrip('/')}/{name}", f"{archive_dir.rstrip('/')}/day={as_date(day).isoformat()}/{name}"):
+                raise OSError(f"could not move {name} out of {folder}")
+            moved.append((name, kind))
     return spark.createDataFrame(moved, StructType(INBOX_FILE.fields[:2]))
 
 
@@ -321,7 +335,7 @@ def forecast_daily_qty(spark: SparkSession, tables_dir: str, day=None, weeks: in
     good = ok_days(rows)
     if not good:
         raise NoHistory(f"no valid day in the {7 * weeks} days ending {d.isoformat()}")
-    stored = set(job.facts.stored_days(good))
+    stored = set(job.stored_days(good))
     job.store_facts(x for x in good if x not in stored)
     return weekday_forecast(spark, job.facts.read(good), good, d, horizon)
 
@@ -333,6 +347,6 @@ def stored_window(spark: SparkSession, tables_dir: str, day=None, period: int =
     good = ok_days(rows)
     if not good:
         raise NoHistory(f"no valid day in the {period} days ending {d.isoformat()}")
-    stored = set(job.facts.stored_days(good))
+    stored = set(job.stored_days(good))
     job.store_facts(x for x in good if x not in stored)
     return job.facts.read(window_days(d, period))

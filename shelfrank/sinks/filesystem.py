@@ -41,6 +41,17 @@ def move(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename the file ``src`` to ``dst``, taking the place of a file there; raises when it fails."""
+    fs, s = _fs(spark, src)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    d = hadoop.Path(dst)
+    fs.mkdirs(d.getParent())
+    how = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    how[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration()).rename(fs.makeQualified(s), fs.makeQualified(d), how)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a file or folder this run created itself (never an input path)."""
     fs, p = _fs(spark, path)

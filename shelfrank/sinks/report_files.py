@@ -10,7 +10,9 @@ a metadata operation per file.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,57 +64,65 @@ def _line(report: str, day) -> F.Column:
     return F.concat_ws(DELIMITER, *cells)
 
 
-def write_report_files(spark: SparkSession, rows: DataFrame, roster: DataFrame, out_dir: str, day, n: int, period: int) -> list[str]:
+def _earlier_stores(spark: SparkSession, out_dir: str, day, n: int, period: int) -> list[str]:
+    """Stores that an earlier run of the day has left files of."""
+    stores = set()
+    for report in (r for r in FILE_NAMES if "_store_" in r):
+        folder, _, name = FILE_NAMES[report].rpartition("/")
+        head, tail = (x.format(n=n, d=day_digits(day), p=period) for x in name.split("{store}"))
+        found = [x for x in fsys.list_names(spark, f"{out_dir}/{folder}") if x.startswith(head) and x.endswith(tail)]
+        stores |= {x[len(head) : -len(tail)] for x in found}
+    return sorted(stores)
+
+
+def write_report_files(spark: SparkSession, rows: DataFrame, roster: DataFrame, out_dir: str, day, n: int, period: int) -> DataFrame:
     """Write the day's reports (long form: report, store_id, rank, product_id, n_tx, qty, turnover).
 
-    ``roster`` lists the stores that get store files, with or without rows.
-    Returns the relative paths written.
+    ``roster`` lists the stores that get store files, with or without rows. Files of
+    an earlier run are replaced; those of a store that has dropped out since are
+    left with their header only. Returns each file's relative path and number of
+    data rows (header excluded).
     """
     out_dir = out_dir.rstrip("/")
-    staging = f"{out_dir}/_staging"
+    earlier = spark.createDataFrame([(x,) for x in _earlier_stores(spark, out_dir, day, n, period)], "store_id string")
+    stores = roster.select("store_id").union(earlier).distinct()
     lines = None
     for report in FILE_NAMES:
         part = rows.where(F.col("report") == report).select(
             F.lit(report).alias("report"), "store_id", F.col("rank").cast("int").alias("rank"), _line(report, day).alias("value")
         )
-        owners = roster.select("store_id") if "_store_" in report else spark.range(1).select(F.lit(None).cast("string").alias("store_id"))
+        owners = stores if "_store_" in report else spark.range(1).select(F.lit(None).cast("string").alias("store_id"))
         header = owners.select(
             F.lit(report).alias("report"), "store_id", F.lit(0).alias("rank"), F.lit(DELIMITER.join(_columns(report))).alias("value")
         )
         both = part.unionByName(header)
         lines = both if lines is None else lines.unionByName(both)
     keyed = lines.withColumn("file_key", F.concat_ws("|", "report", F.coalesce("store_id", F.lit(""))))
+    staging = f"{out_dir}/_staging-{uuid4().hex}"
     (
         keyed.repartition("file_key")
         .sortWithinPartitions("file_key", "rank")
         .select("file_key", "value")
-        .write.mode("overwrite")
-        .partitionBy("file_key")
+        .write.partitionBy("file_key")
         .text(staging)
     )
-    written = []
-    for folder in fsys.list_names(spark, staging):
-        if not folder.startswith("file_key="):
-            continue
-        report, _, store = unquote(folder[len("file_key="):]).partition("|")
-        parts = [p for p in fsys.list_names(spark, f"{staging}/{folder}") if p.startswith("part-")]
-        target = file_name(report, store or None, day, n, period)
-        fsys.remove_own(spark, f"{out_dir}/{target}")
-        fsys.move(spark, f"{staging}/{folder}/{parts[0]}", f"{out_dir}/{target}")
-        written.append(target)
-    fsys.remove_own(spark, staging)
-    return sorted(written)
 
+    def publish(folder: str) -> tuple[str, str]:
+        key = unquote(folder[len("file_key="):])
+        report, _, store = key.partition("|")
+        part = next(p for p in fsys.list_names(spark, f"{staging}/{folder}") if p.startswith("part-"))
+        target = file_name(report, store or None, day, n, period)
+        fsys.replace(spark, f"{staging}/{folder}/{part}", f"{out_dir}/{target}")
+        return key, target
 
-def file_row_counts(spark: SparkSession, out_dir: str, paths: list[str]) -> DataFrame:
-    """Data rows (header excluded) of each written file, read back from the files."""
-    out_dir = out_dir.rstrip("/")
-    text = spark.read.text([f"{out_dir}/{p}" for p in paths]).select(F.col("_metadata.file_path").alias("full"))
-    counts = text.groupBy("full").agg((F.count(F.lit(1)) - 1).alias("n_rows"))
-    prefix_len = len(out_dir) + 2
-    return counts.select(
-        F.expr(f"substring(regexp_replace(full, '^file:', ''), {prefix_len})").alias("path"),
-        F.col("n_rows").cast("bigint").alias("n_rows"),
+    with ThreadPoolExecutor(16) as pool:
+        paths = list(pool.map(publish, [x for x in fsys.list_names(spark, staging) if x.startswith("file_key=")]))
+    fsys.remove_own(spark, staging)
+    counts = rows.groupBy(F.concat_ws("|", "report", F.coalesce("store_id", F.lit(""))).alias("file_key")).agg(F.count("*").alias("n"))
+    return (
+        spark.createDataFrame(paths, "file_key string, path string")
+        .join(counts, "file_key", "left")
+        .select("path", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"))
     )
 
 
@@ -122,18 +132,16 @@ def write_single_file(spark: SparkSession, df: DataFrame, path: str, order_by: l
     For small results only (a report, an audit): the rows are gathered into one
     task to make one ordered file, then the part file is renamed into place.
     """
-    staging = f"{path}._writing"
+    staging = f"{path}._writing-{uuid4().hex}"
     (
         df.coalesce(1)
         .sortWithinPartitions(*order_by)
-        .write.mode("overwrite")
-        .option("sep", DELIMITER)
+        .write.option("sep", DELIMITER)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(staging)
     )
     part = [p for p in fsys.list_names(spark, staging) if p.startswith("part-")][0]
-    fsys.remove_own(spark, path)
-    fsys.move(spark, f"{staging}/{part}", path)
+    fsys.replace(spark, f"{staging}/{part}", path)
     fsys.remove_own(spark, staging)

@@ -90,7 +90,10 @@ class FactTable:
 
 
 class RejectedDays:
-    """Record of days whose sales batch failed validation, with the verdict."""
+    """Record of days whose sales batch failed validation, with the latest verdict.
+
+    A day that has been repaired is recorded as ``ok`` and no longer read.
+    """
 
     SCHEMA = StructType([StructField("day", DateType()), StructField("verdict", FACTS["product_id"].dataType)])
 
@@ -98,9 +101,9 @@ class RejectedDays:
         self.spark = spark
         self.path = f"{warehouse.rstrip('/')}/rejected_days"
 
-    def record(self, rejected: dict) -> None:
-        """Store the verdict of each failed day, replacing earlier records of those days."""
-        rows = [(as_date(d), v) for d, v in sorted(rejected.items())]
+    def record(self, verdicts: dict) -> None:
+        """Store the verdict of each day, replacing earlier records of those days."""
+        rows = [(as_date(d), v) for d, v in sorted(verdicts.items())]
         if not rows:
             return
         df = self.spark.createDataFrame(rows, self.SCHEMA)
@@ -109,7 +112,10 @@ class RejectedDays:
     def read(self) -> DataFrame:
         if not fsys.exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.SCHEMA)
-        return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path).where("verdict <> 'ok'")
+
+    def days(self) -> set[dt.date]:
+        return {r["day"] for r in self.read().select("day").collect()} if fsys.exists(self.spark, self.path) else set()
 
 
 class ReportFolders:
@@ -156,8 +162,12 @@ class ReportFolders:
             .parquet(self.folder(kind, day, n, period))
         )
 
-    def write_days(self, kind: str, rows: DataFrame, n: int, period: int | None = None) -> None:
-        """Write the reports of many days in one job (``rows`` carries ``day``)."""
+    def write_days(self, kind: str, rows: DataFrame, days: Iterable, n: int, period: int | None = None) -> None:
+        """Replace the reports of many days in one job (``rows`` carries ``day``)."""
+        # The job below replaces only the folders of stores that it writes; a store may have dropped out.
+        for d in days:
+            if fsys.exists(self.spark, self.folder(kind, d, n, period)):
+                self.write(kind, self.spark.createDataFrame([], self.SCHEMA), d, n, period)
         (
             rows.select(*self.SCHEMA.fieldNames(), "day")
             .repartition("day", "report", "store_id")

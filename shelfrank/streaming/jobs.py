@@ -14,22 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from shelfrank.functions import line_day, price_amount
+from shelfrank.functions.columns import local_receipt_time
 from shelfrank.schemas import PRICE_TYPE, TURNOVER_TYPE
 from shelfrank.streaming.totals import read_partials, run_partials
 
 _S = StructField
 
-# Receipt time with a readable local wall-clock prefix yyyyMMddTHHmmss.
-LOCAL_TIME_PATTERN = r"^[0-9]{8}T[0-9]{6}"
-
-
-def local_receipt_time(sold_at="sold_at"):
-    """The receipt's local wall-clock time (offset ignored), null when unreadable."""
-    col = F.col(sold_at) if isinstance(sold_at, str) else sold_at
-    text = F.substring(col, 1, 15)
-    return F.when(col.rlike(LOCAL_TIME_PATTERN), F.try_to_timestamp(text, F.lit("yyyyMMdd'T'HHmmss")).cast("timestamp_ntz"))
-
-
 # --- store and day ---------------------------------------------------------
 STORE_DAY_PARTIALS = StructType([_S("store_id", StringType()), _S("day", DateType()), _S("lines", LongType()), _S("qty", LongType())])
 

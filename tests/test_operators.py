@@ -6,13 +6,14 @@ from decimal import Decimal
 import pytest
 
 from shelfrank.functions import line_day, price_amount, price_file_day, price_file_store, sales_file_day
+from shelfrank.functions.columns import local_receipt_time
 from shelfrank.operators import batches as B
 from shelfrank.operators.facts import build_facts, daily_totals, priced_facts, resolve_prices
 from shelfrank.operators.ranking import sum_by, top_n
 from shelfrank.operators.reports import cascade_reports, exact_reports
 from shelfrank.schemas import FACTS, PRICE_LINE, SALES_LINE
 
-D = dt.date(2017, 5, 15)
+D = dt.date(2024, 2, 29)
 
 
 def rows(df, *cols):
@@ -20,11 +21,15 @@ def rows(df, *cols):
 
 
 def test_business_day_is_the_written_day(spark):
-    df = spark.createDataFrame(
-        [("20170514T223544+0100",), ("20170515T223544+0100",), ("20170514T003000+0100",), (None,),
-         ("2024-03-19 14:45:00",), ("20170230T101010+0100",)], "sold_at string")
-    got = [r[0] for r in df.select(line_day("sold_at")).collect()]
-    assert got == [dt.date(2017, 5, 14), dt.date(2017, 5, 15), dt.date(2017, 5, 14), None, None, None]
+    written = {
+        "20240229T235959-1100": dt.date(2024, 2, 29),  # already March in UTC
+        "20240101T000000+1400": dt.date(2024, 1, 1),  # still December in UTC
+        "20230229T120000+0000": None,  # no leap year
+        "29/02/2024 12:00": None,
+        "": None,
+    }
+    df = spark.createDataFrame([(k,) for k in written], "sold_at string")
+    assert {r[0]: r[1] for r in df.select("sold_at", line_day("sold_at")).collect()} == written
 
 
 def test_file_names_give_store_and_day(spark):
@@ -40,10 +45,13 @@ def test_file_names_give_store_and_day(spark):
 
 
 def test_daily_totals_count_lines(spark):
+    before = D - dt.timedelta(days=1)
     lines = spark.createDataFrame(
-        [("s1", "p1", D, "t1", 5), ("s1", "p1", D, "t2", 6), ("s1", "p2", D, "t2", 1), ("s1", "p2", D, None, 2)],
+        [("north", "tea", D, "r-7", 4), ("north", "tea", before, "r-1", 9), ("south", "tea", D, "r-7", 2),
+         ("north", "jam", D, None, 3), ("north", "tea", D, "r-8", 0)],
         "store_id string, product_id string, day date, tx_id string, qty long")
-    assert rows(daily_totals(lines), "product_id", "n_tx", "qty") == [("p1", 2, 11), ("p2", 1, 3)]
+    assert rows(daily_totals(lines), "store_id", "product_id", "day", "n_tx", "qty") == [
+        ("north", "jam", D, 0, 3), ("north", "tea", before, 1, 9), ("north", "tea", D, 2, 4), ("south", "tea", D, 1, 2)]
 
 
 def test_repeats_and_returns_all_count(spark):
@@ -55,12 +63,14 @@ def test_repeats_and_returns_all_count(spark):
 
 def test_unpriced_sale_drops_and_turnover_is_exact(spark):
     totals = spark.createDataFrame(
-        [("s1", "p1", D, 1, 5), ("s1", "p2", D, 1, 1), ("s1", "p3", D, 1, 1)],
+        [("north", "tea", D, 2, 3), ("south", "tea", D, 1, 7), ("south", "jam", D, 4, -2)],
         "store_id string, product_id string, day date, n_tx long, qty long")
+    # The southern store lists no tea; the northern one's price must not stand in.
     prices = spark.createDataFrame(
-        [("s1", "p1", D, Decimal("10.00")), ("s1", "p2", D, Decimal("100.05"))],
+        [("north", "tea", D, Decimal("0.07")), ("south", "jam", D, Decimal("3.35")), ("south", "salt", D, Decimal("1.00"))],
         "store_id string, product_id string, day date, price decimal(12,2)")
-    assert rows(priced_facts(totals, prices), "product_id", "turnover") == [("p1", Decimal("50.00")), ("p2", Decimal("100.05"))]
+    assert rows(priced_facts(totals, prices), "store_id", "product_id", "turnover") == [
+        ("north", "tea", Decimal("0.21")), ("south", "jam", Decimal("-6.70"))]
 
 
 def test_highest_price_wins_and_rounds_half_up(spark):
@@ -72,13 +82,13 @@ def test_highest_price_wins_and_rounds_half_up(spark):
 
 
 def test_top_per_store_keeps_n_rows(spark):
+    # Units and turnover rank each store's products in opposite orders.
     facts = spark.createDataFrame(
-        [("s1", "p1", D, 1, 5, Decimal("100.5")), ("s1", "p2", D, 1, 1, Decimal("101.5")),
-         ("s1", "p4", D, 1, 0, Decimal("80.5")), ("s2", "p3", D, 1, 1, Decimal("5.0"))], FACTS)
-    by_turnover = rows(top_n(facts, ["store_id", "day"], "turnover", 2), "store_id", "rank", "turnover")
-    assert by_turnover == [("s1", 1, Decimal("101.50")), ("s1", 2, Decimal("100.50")), ("s2", 1, Decimal("5.00"))]
-    by_qty = rows(top_n(facts, ["store_id", "day"], "qty", 2), "store_id", "rank", "qty")
-    assert by_qty == [("s1", 1, 5), ("s1", 2, 1), ("s2", 1, 1)]
+        [(store, f"item{k}", D, 1, k, Decimal(40 - 10 * k)) for store, many in (("north", 4), ("south", 2)) for k in range(many)], FACTS)
+    by_qty = rows(top_n(facts, ["store_id", "day"], "qty", 3), "store_id", "rank", "product_id")
+    assert by_qty == [("north", 1, "item3"), ("north", 2, "item2"), ("north", 3, "item1"), ("south", 1, "item1"), ("south", 2, "item0")]
+    by_turnover = rows(top_n(facts, ["store_id", "day"], "turnover", 1), "store_id", "rank", "product_id")
+    assert by_turnover == [("north", 1, "item0"), ("south", 1, "item0")]
 
 
 def test_ties_break_by_product_id_as_text(spark):
@@ -93,9 +103,10 @@ def test_null_measure_ranks_last(spark):
 
 
 def test_grouped_sum(spark):
-    facts = spark.createDataFrame(
-        [("s1", "p1", D, 1, 5, Decimal("100.5")), ("s1", "p2", D, 1, 1, Decimal("182.0")), ("s2", "p3", D, 1, 1, Decimal("5.0"))], FACTS)
-    assert rows(sum_by(facts, ["store_id"], "turnover"), "store_id", "turnover") == [("s1", Decimal("282.50")), ("s2", Decimal("5.00"))]
+    cents = [("north", "0.10"), ("north", "0.20"), ("north", "-0.30"), ("south", "99999999.99"), ("south", "0.02")]
+    facts = spark.createDataFrame([(store, f"item{k}", D, 1, k, Decimal(x)) for k, (store, x) in enumerate(cents)], FACTS)
+    assert rows(sum_by(facts, ["store_id"], "turnover"), "store_id", "turnover") == [
+        ("north", Decimal("0.00")), ("south", Decimal("100000000.01"))]
 
 
 def test_cascade_differs_from_exact(spark):
@@ -118,19 +129,33 @@ def _sales(spark, data):
 
 
 def test_batch_verdicts(spark):
-    ok = [("1", "20170615T100000+0100", "s1", "p1", 1, "transactions_20170615.data")] * 3
-    B.require_valid_day(_sales(spark, ok), "20170615")
-    several = ok[:2] + [("1", "20170515T100000+0100", "s1", "p1", 1, "transactions_20170615_b.data")]
-    with pytest.raises(B.SeveralDaysBatch):
-        B.require_valid_day(_sales(spark, several), "20170615")
-    wrong = [("1", "20170515T100000+0100", "s1", "p1", 1, "transactions_20170615.data")]
-    with pytest.raises(B.WrongDayBatch):
-        B.require_valid_day(_sales(spark, wrong), "20170615")
-    with pytest.raises(B.EmptyBatch):
-        B.require_valid_day(_sales(spark, ok), "20170616")
-    bad = ok + [("1", None, "s1", "p1", 1, "transactions_20170615.data")]
-    with pytest.raises(B.UnreadableBatch):
-        B.require_valid_day(_sales(spark, bad), "20170615")
+    # One file (or pair of shards) per day of January; each line is its receipt day.
+    files = {
+        "transactions_20240102.data": ["20240102", "20240102"],
+        "transactions_20240103_am.data": ["20240103"],
+        "transactions_20240103_pm.data": ["20240104"],
+        "transactions_20240105.data": ["20240106", "20240106"],
+        "transactions_20240107.data": ["20240107", "2024-1-7"],
+    }
+    sales = _sales(spark, [("r", f"{d}T081500+0200", "north", "tea", 1, name) for name, days in files.items() for d in days])
+    inbox = spark.createDataFrame([("transactions_20240108.data",), ("transactions_20240102.data",)], "file_name string")
+    assert rows(B.batch_audit(sales, inbox), "day", "lines", "bad_lines", "n_days", "verdict") == [
+        (dt.date(2024, 1, 2), 2, 0, 1, "ok"), (dt.date(2024, 1, 3), 2, 0, 2, "several_days"), (dt.date(2024, 1, 5), 2, 0, 1, "wrong_day"),
+        (dt.date(2024, 1, 7), 2, 1, 1, "unreadable"), (dt.date(2024, 1, 8), 0, 0, 0, "empty")]
+    B.require_valid_day(sales, "20240102")
+    for day, error in ((3, B.SeveralDaysBatch), (5, B.WrongDayBatch), (7, B.UnreadableBatch), (8, B.EmptyBatch)):
+        with pytest.raises(error):
+            B.require_valid_day(sales, dt.date(2024, 1, day))
+
+
+def test_receipt_time_is_the_written_one_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # 02:30 does not exist there on this day
+    try:
+        df = spark.createDataFrame([("20240310T023000+0100",), ("20240310T256000+0100",), (None,)], "sold_at string")
+        assert [r[0] for r in df.select(local_receipt_time("sold_at")).collect()] == [dt.datetime(2024, 3, 10, 2, 30), None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_facts_keep_ids_as_text_and_shards_together(spark):
