@@ -170,22 +170,37 @@ def valid_days(sales: DataFrame, days: Iterable[str | dt.date]) -> list[dt.date]
     return sorted(d for d, v in verdicts(sales, days).items() if v == OK)
 
 
+def sales_file_days(sales: DataFrame) -> DataFrame:
+    """The days that sales files name, from the file names alone.
+
+    Grouping on a fixed-length prefix is a cheap map-side combine; only the
+    few distinct prefixes are parsed into days.
+    """
+    return (
+        sales.where(F.col("src_file").endswith(".data"))
+        .select(F.substring("src_file", 1, 21).alias("prefix"))
+        .distinct()
+        .select(sales_file_day(F.concat("prefix", F.lit(".data"))).alias("day"))
+    )
+
+
+def latest_sales_day(sales: DataFrame) -> dt.date:
+    """The latest day named by a sales file: the default business day of a run."""
+    row = sales_file_days(sales).select(F.max("day").alias("d")).collect()[0]
+    if row["d"] is None:
+        raise EmptyBatch(dt.date.today(), "no sales file names a day")
+    return row["d"]
+
+
 def window_audit(sales: DataFrame, day: str | dt.date | None, period: int = 1):
     """Audit rows of the P days ending ``day`` in one job: ``(day, {day: row or None})``.
 
-    Without a day, every day is audited and the latest day named by a sales
-    file is taken, so choosing the day and checking it share one scan.
+    Without a day, the latest day named by a sales file is taken. Finding it
+    reads only the file names; receipt times are read for the window alone.
     """
-    if day is None:
-        rows = {r["day"]: r for r in batch_audit(sales).collect()}
-        if not rows:
-            raise EmptyBatch(dt.date.today(), "no sales file names a day")
-        d = max(rows)
-    else:
-        d = as_date(day)
-        wanted = [d - dt.timedelta(days=k) for k in range(max(period, 1))]
-        rows = {r["day"]: r for r in batch_audit(sales, days=wanted).collect()}
+    d = latest_sales_day(sales) if day is None else as_date(day)
     window = [d - dt.timedelta(days=k) for k in range(max(period, 1) - 1, -1, -1)]
+    rows = {r["day"]: r for r in batch_audit(sales, days=window).collect()}
     return d, {x: rows.get(x) for x in window}
 
 

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions import as_date, sales_file_day
-from shelfrank.sources import inbox_files, price_lines, sales_lines
+from shelfrank.functions import as_date
+from shelfrank.operators.batches import latest_sales_day, sales_file_days
+from shelfrank.sources import inbox_files, price_lines, read_price_files, read_sales_files, sales_lines
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The chain's raw inputs as DataFrames: sales lines, price lines, inbox log."""
+    """The chain's raw inputs as DataFrames: sales lines, price lines and, if one is kept, the inbox log."""
 
     sales: DataFrame
     prices: DataFrame
-    inbox: DataFrame
+    inbox: DataFrame | None = None
 
 
 def load_inputs(spark: SparkSession, tables_dir: str) -> Inputs:
@@ -26,26 +28,10 @@ def load_inputs(spark: SparkSession, tables_dir: str) -> Inputs:
     return Inputs(sales_lines(spark, tables_dir), price_lines(spark, tables_dir), inbox_files(spark, tables_dir))
 
 
-def _file_prefixes(sales: DataFrame) -> DataFrame:
-    """Distinct ``transactions_<8 chars>`` prefixes of sales files ending in ``.data``.
-
-    Grouping on a fixed-length prefix is a cheap map-side combine; only the
-    few distinct prefixes are parsed into days.
-    """
-    return (
-        sales.where(F.col("src_file").endswith(".data"))
-        .select(F.substring("src_file", 1, 21).alias("prefix"))
-        .distinct()
-        .select(sales_file_day(F.concat("prefix", F.lit(".data"))).alias("day"))
-    )
-
-
-def latest_sales_day(sales: DataFrame) -> dt.date:
-    """The latest day named by a sales file: the default business day of a run."""
-    row = _file_prefixes(sales).select(F.max("day").alias("d")).collect()[0]
-    if row["d"] is None:
-        raise ValueError("no sales file names a day")
-    return row["d"]
+def waiting_inputs(spark: SparkSession, inbox_dirs: Iterable[str]) -> Inputs:
+    """The sales and price files waiting in inbox folders, as the lines they hold."""
+    folders = list(inbox_dirs)
+    return Inputs(read_sales_files(spark, folders), read_price_files(spark, folders))
 
 
 def resolve_day(sales: DataFrame, day: str | dt.date | None) -> dt.date:
@@ -55,5 +41,5 @@ def resolve_day(sales: DataFrame, day: str | dt.date | None) -> dt.date:
 
 def sales_days(sales: DataFrame) -> list[dt.date]:
     """Every day named by a sales file, ascending (one row per day returns)."""
-    rows = _file_prefixes(sales).where(F.col("day").isNotNull()).collect()
+    rows = sales_file_days(sales).where(F.col("day").isNotNull()).collect()
     return sorted({r["day"] for r in rows})

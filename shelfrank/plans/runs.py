@@ -21,16 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from shelfrank.functions import as_date
+from shelfrank.functions import as_date, day_digits
 from shelfrank.operators.batches import OK, batch_audit, ok_days, raise_unless_ok, window_audit
 from shelfrank.operators.facts import build_facts, store_roster
 from shelfrank.operators.reports import REPORT_NAMES, cascade_reports, daily_global_top, daily_store_top, window_days
-from shelfrank.plans.inputs import Inputs, load_inputs
+from shelfrank.plans.inputs import Inputs, load_inputs, waiting_inputs
 from shelfrank.plans.reports import DEFAULT_N, DEFAULT_PERIOD, NoHistory
-from shelfrank.schemas import FACTS, REPORT_ROWS
+from shelfrank.schemas import FACTS, INBOX_FILE, REPORT_ROWS
 from shelfrank.session import new_run_folder
-from shelfrank.sinks.filesystem import list_names as fsys_names
-from shelfrank.sinks.filesystem import move as fsys_move
+from shelfrank.sinks import filesystem as fsys
 from shelfrank.sinks.tables import FactTable, MissingFacts, RejectedDays, ReportFolders
 
 DAILY_REPORTS = REPORT_NAMES[:4]
@@ -203,10 +202,16 @@ def publish_period_reports(spark: SparkSession, tables_dir: str, day=None, n: in
     return job.report_rows([d], n, period, kinds=("period",)).drop("day")
 
 
-def run_day(spark: SparkSession, tables_dir: str, day=None, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, warehouse: str | None = None) -> DataFrame:
-    """The daily entry point: D's facts and all eight reports, replacing an earlier run of D."""
+def run_day(spark: SparkSession, tables_dir: str, day=None, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, warehouse: str | None = None,
+            inbox_dirs: Iterable[str] = (), archive_dir: str | None = None) -> DataFrame:
+    """The daily entry point: D's facts and all eight reports, replacing an earlier run of D.
+
+    With an archive folder, D's input files then leave the inbox folders.
+    """
     job = _run(spark, tables_dir, warehouse, "run")
     d = job.run(day, n, period)
+    if archive_dir:
+        archive_inputs(spark, inbox_dirs, archive_dir, d)
     return job.report_rows([d], n, period).drop("day")
 
 
@@ -292,33 +297,26 @@ def archive_inputs(spark: SparkSession, inbox_dirs: Iterable[str], archive_dir:
     """Move every sales and price file of day D out of the inbox folders; list what moved.
 
     Call it only after every report of D is written. Files are moved (renamed),
-    never deleted, into ``<archive_dir>/day=<D>/``.
+    never deleted or replaced, to below ``<archive_dir>/day=<D>/``.
     """
-    from shelfrank.functions import day_digits
-    from shelfrank.schemas import INBOX_FILE
-
     digits = day_digits(day)
-    moved = []
-    for folder in inbox_dirs:
-        for name in sorted(fsys_names(spark, folder)):
-            if name.startswith(f"transactions_{digits}") and name.endswith(".data"):
-                kind = "transaction"
-            elif name.startswith("reference_prod-") and name.endswith(f"_{digits}.data") and len(name) > 29:
-                kind = "referential"
-            else:
-                continue
-            if not fsys_move(spark, f"{folder.rstrip('/')}/{name}", f"{archive_dir.rstrip('/')}/day={as_date(day).isoformat()}/{name}"):
-                raise OSError(f"could not move {name} out of {folder}")
-            moved.append((name, kind))
-    return spark.createDataFrame(moved, StructType(INBOX_FILE.fields[:2]))
-
-
-def run_and_archive(spark: SparkSession, tables_dir: str, inbox_dirs: Iterable[str], archive_dir: str, day=None,
-                    n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, warehouse: str | None = None) -> DataFrame:
-    """The daily job followed by the archive of D's input files, only after it succeeded."""
-    job = _run(spark, tables_dir, warehouse, "run")
-    d = job.run(day, n, period)
-    return archive_inputs(spark, inbox_dirs, archive_dir, d)
+    kinds = {f"transactions_{digits}*.data": "transaction", f"reference_prod-?*_{digits}.data": "referential"}
+    found = {path: kind for folder in inbox_dirs for glob, kind in kinds.items() for path in fsys.matching(spark, f"{folder.rstrip('/')}/{glob}")}
+    fsys.move_into(spark, found, f"{archive_dir.rstrip('/')}/day={as_date(day).isoformat()}")
+    names = sorted({(path.rsplit("/", 1)[1], kind) for path, kind in found.items()})
+    return spark.createDataFrame(names, StructType(INBOX_FILE.fields[:2]))
+
+
+def run_waiting_files(spark: SparkSession, inbox_dirs: Iterable[str], archive_dir: str, day=None, n: int = DEFAULT_N,
+                      period: int = DEFAULT_PERIOD, warehouse: str | None = None) -> DataFrame:
+    """The daily job over the delimited files waiting in inbox folders; list the files it archived.
+
+    D's files leave the inbox only after its facts and all eight reports are
+    written. When the batch check or a write fails, every file stays.
+    """
+    folders = list(inbox_dirs)
+    job = DailyRun(spark, warehouse or new_run_folder(spark, "run"), waiting_inputs(spark, folders))
+    return archive_inputs(spark, folders, archive_dir, job.run(day, n, period))
 
 
 def forecast_daily_qty(spark: SparkSession, tables_dir: str, day=None, weeks: int = 4, horizon: int = 7,

@@ -7,6 +7,10 @@ or an object store.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the files that match a glob pattern, sorted."""
+    fs, p = _fs(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(p) or [] if s.isFile())
+
+
 def make_dirs(spark: SparkSession, folder: str) -> None:
     fs, p = _fs(spark, folder)
     fs.mkdirs(p)
@@ -41,6 +51,21 @@ def move(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def move_into(spark: SparkSession, paths: Iterable[str], folder: str) -> None:
+    """Move files to ``<folder>/moved=<time>/<their folder's name>/``; raises when one stays behind.
+
+    The folder of the time is new, so a file never takes the place of an earlier one of its name.
+    """
+    target = f"{folder.rstrip('/')}/moved={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+
+    def one(path: str) -> None:
+        if not move(spark, path, "/".join([target, *path.rsplit("/", 2)[1:]])):
+            raise OSError(f"could not move {path} to {target}")
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(one, paths))
+
+
 def replace(spark: SparkSession, src: str, dst: str) -> None:
     """Rename the file ``src`` to ``dst``, taking the place of a file there; raises when it fails."""
     fs, s = _fs(spark, src)

@@ -16,15 +16,18 @@ from pyspark.errors import AnalysisException
 from shelfrank.schemas import PRICE_FILE, SALES_FILE
 
 DELIMITER = "|"
+SALES_GLOB = "transactions_*.data"
+PRICE_GLOB = "reference_prod-*.data"
 
 
-def _read(spark: SparkSession, paths: str | list[str], schema, header: bool) -> DataFrame:
+def _read(spark: SparkSession, paths: str | list[str], schema, glob: str) -> DataFrame:
     return (
         spark.read.schema(schema)
         .option("sep", DELIMITER)
-        .option("header", header)
+        .option("header", False)
         .option("mode", "FAILFAST")
         .option("encoding", "UTF-8")
+        .option("pathGlobFilter", glob)
         .csv(paths)
         .withColumn("src_file", F.col("_metadata.file_name"))
     )
@@ -50,12 +53,12 @@ def read_delimited(
 
 
 def read_sales_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Sales lines from raw files: the table's columns with src_file from each file name."""
-    return _read(spark, paths, SALES_FILE, header=False).select(
+    """Sales lines from the sales files among files or folders: the table's columns with src_file from each file name."""
+    return _read(spark, paths, SALES_FILE, SALES_GLOB).select(
         "tx_id", "sold_at", "store_id", "product_id", "qty", "src_file"
     )
 
 
 def read_price_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Price lines from raw files: src_file, product_id and the price text."""
-    return _read(spark, paths, PRICE_FILE, header=False).select("src_file", "product_id", "price")
+    """Price lines from the price files among files or folders: src_file, product_id and the price text."""
+    return _read(spark, paths, PRICE_FILE, PRICE_GLOB).select("src_file", "product_id", "price")

@@ -65,3 +65,33 @@ def test_generic_reader_and_single_file_writer(spark, inbox):
     assert len(lines) == 5
     back = read_delimited(spark, target)
     assert back.count() == 4 and back.columns == ["src_file", "product_id", "price"]
+
+
+def test_daily_run_from_files_archives_only_after_success(spark, tmp_path):
+    from shelfrank.operators.batches import SeveralDaysBatch
+    from shelfrank.plans.runs import run_waiting_files
+    from shelfrank.sinks.tables import ReportFolders
+
+    inbox, warehouse = tmp_path / "inbox", str(tmp_path / "warehouse")
+    inbox.mkdir()
+    waiting = lambda: sorted(n for n in os.listdir(inbox) if n.endswith(".data"))
+    _write(inbox, "transactions_20240324.data", "1|20240324T101010+0100|north|tea|2\n2|20240323T101010+0100|north|tea|1\n")
+    _write(inbox, "reference_prod-north_20240324.data", "tea|2.50\n")
+    with pytest.raises(SeveralDaysBatch):
+        run_waiting_files(spark, [str(inbox)], str(tmp_path / "archive"), warehouse=warehouse)
+    assert len(waiting()) == 2 and not os.path.exists(warehouse)
+
+    _write(inbox, "transactions_20240324.data", "1|20240324T101010+0100|north|tea|2\n")
+    _write(inbox, "transactions_20240324_b.data", "")
+    moved = run_waiting_files(spark, [str(inbox)], str(tmp_path / "archive"), warehouse=warehouse)
+    assert sorted(map(tuple, moved.collect())) == [
+        ("reference_prod-north_20240324.data", "referential"),
+        ("transactions_20240324.data", "transaction"),
+        ("transactions_20240324_b.data", "transaction"),
+    ]
+    assert waiting() == []
+    folders = ReportFolders(spark, warehouse)
+    rows = folders.read("daily", ["2024-03-24"], 100).unionByName(folders.read("period", ["2024-03-24"], 100, 7)).collect()
+    assert len({r.report for r in rows}) == 8
+    assert {(r.product_id, r.qty) for r in rows if "qty" in r.report} == {("tea", 2)}
+    assert {str(r.turnover) for r in rows if "turnover" in r.report} == {"5.00"}

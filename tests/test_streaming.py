@@ -4,7 +4,11 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
+from shelfrank.plans import streams, streams_sql
 from shelfrank.streaming import ingest, jobs
+from tests.oracle import assert_same
 
 
 def _write(folder, name, text):
@@ -40,3 +44,36 @@ def test_running_totals_survive_restarts_and_compaction(spark):
     assert landed.count() == 5
     assert sorted({r.src_file for r in landed.collect()}) == [
         "transactions_20240301.data", "transactions_20240302.data", "transactions_20240303.data"]
+
+
+def test_consumed_files_leave_the_inbox_and_names_count_once(spark):
+    root = tempfile.mkdtemp(prefix="shelfrank-inbox-")
+    # Made-up files; the first one is delivered again after it was archived.
+    first = ("transactions_20240301.data", "1|20240301T100000+0100|s1|p1|2\n")
+    for files in ([first], [first, ("transactions_20240302.data", "1|20240302T100000+0100|s1|p1|5\n")], []):
+        for name, text in files:
+            _write(f"{root}/inbox", name, text)
+        ingest.ingest_sales(spark, f"{root}/inbox", f"{root}/landed", f"{root}/progress", f"{root}/archive")
+        assert [n for n in os.listdir(f"{root}/inbox") if n.endswith(".data")] == []
+    assert sorted(r.qty for r in ingest.landed_sales(spark, f"{root}/landed").collect()) == [2, 5]
+    kept = [n for _, _, names in os.walk(f"{root}/archive") for n in names if n.endswith(".data")]
+    assert sorted(kept) == ["transactions_20240301.data", "transactions_20240301.data", "transactions_20240302.data"]
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (streams.stream_store_day_totals, streams_sql.STREAM_STORE_DAY_TOTALS),
+        (streams.stream_hourly_sales, streams_sql.STREAM_HOURLY_SALES),
+        (streams.stream_priced_totals, streams_sql.STREAM_PRICED_TOTALS),
+        (streams.stream_arrival_counts, streams_sql.STREAM_ARRIVAL_COUNTS),
+    ],
+)
+def test_table_streams_match_sql(spark, tables, query, sql):
+    assert_same(query(spark, tables), tables, sql)
+
+
+def test_table_stream_goes_on_where_it_stopped(spark, sf_tiny, tmp_path):
+    once = sorted(map(tuple, streams.stream_arrival_counts(spark, sf_tiny, str(tmp_path)).collect()))
+    again = sorted(map(tuple, streams.stream_arrival_counts(spark, sf_tiny, str(tmp_path)).collect()))
+    assert once and once == again
