@@ -136,6 +136,24 @@ def exact_reports(window_facts: DataFrame, day: str | dt.date, n: int, roster: D
     return out
 
 
+def list_gap(cut: DataFrame, exact: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Per list, the products in both versions (``overlap``) and those only the exact one has (``missing``).
+
+    Lists are told apart by ``keys``; a key that the lists lack is null.
+    """
+    keys = list(keys)
+
+    def side(df: DataFrame, is_exact: bool) -> DataFrame:
+        found = [F.col(k) if k in df.columns else F.lit(None).cast("string").alias(k) for k in keys]
+        return df.select(*found, "product_id", F.lit(not is_exact).alias("in_cut"), F.lit(is_exact).alias("in_exact"))
+
+    both = side(cut, False).unionByName(side(exact, True)).groupBy(*keys, "product_id")
+    return both.agg(F.max("in_cut").alias("in_cut"), F.max("in_exact").alias("in_exact")).groupBy(*keys).agg(
+        F.count_if(F.col("in_exact") & F.col("in_cut")).alias("overlap"),
+        F.count_if(F.col("in_exact") & ~F.col("in_cut")).alias("missing"),
+    )
+
+
 def to_report_rows(name: str, df: DataFrame) -> DataFrame:
     """One report in the long form shared by all eight: report, store_id, rank, product_id, qty, turnover.
 

@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import as_date
 from shelfrank.operators.batches import OK, batch_audit, ok_days, raise_unless_ok, window_audit
-from shelfrank.operators.facts import build_facts, store_roster
+from shelfrank.operators.facts import build_facts, price_file_stores, store_roster
 from shelfrank.operators.reports import (
     cascade_reports,
     daily_global_top,
     daily_store_top,
     exact_reports,
+    list_gap,
     period_global_top,
     period_store_top,
     rolling_sum,
     window_days,
 )
-from shelfrank.operators.ranking import top_n
+from shelfrank.operators.ranking import sum_by, top_n
 from shelfrank.plans.inputs import Inputs, load_inputs, resolve_day, sales_days
 
 DEFAULT_N = 100
@@ -163,8 +164,7 @@ def cascade_gap(spark, tables_dir, day=None, n: int = DEFAULT_N, period: int = D
     """How far each cascaded list strays from the true top N: overlap and missing products.
 
     One row per report kind and list (per store for store lists, one row with a
-    null store for chain-wide lists). Both sides are computed in one plan from
-    the window's facts and compared with a full outer join on the product.
+    null store for chain-wide lists).
     """
     from shelfrank.plans.runs import DailyRun
     from shelfrank.session import new_run_folder
@@ -181,20 +181,7 @@ def cascade_gap(spark, tables_dir, day=None, n: int = DEFAULT_N, period: int = D
     parts = []
     for name, exact_df in exact.items():
         cut = getattr(cascade, name)
-        store = F.col("store_id") if "store_id" in exact_df.columns else F.lit(None).cast("string")
-        a = cut.select(store.alias("store_id"), "product_id", F.lit(True).alias("in_cascade"))
-        b = exact_df.select(store.alias("store_id"), "product_id", F.lit(True).alias("in_exact"))
-        both = a.join(b, [a.store_id.eqNullSafe(b.store_id), a.product_id == b.product_id], "full_outer").select(
-            F.coalesce(a.store_id, b.store_id).alias("store_id"),
-            F.col("in_cascade"),
-            F.col("in_exact"),
-        )
-        parts.append(
-            both.groupBy("store_id").agg(
-                F.count(F.when(F.col("in_cascade") & F.col("in_exact"), 1)).alias("overlap"),
-                F.count(F.when(F.col("in_exact") & F.col("in_cascade").isNull(), 1)).alias("missing"),
-            ).select(F.lit(name).alias("report"), "store_id", "overlap", "missing")
-        )
+        parts.append(list_gap(cut, exact_df, ["store_id"]).select(F.lit(name).alias("report"), "store_id", "overlap", "missing"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -245,30 +232,58 @@ def product_store_coverage(spark, tables_dir, day=None, n: int = DEFAULT_N) -> D
     )
 
 
-def _rolling(spark, tables_dir, measure, scope, n, period, first=None, last=None):
-    inputs = load_inputs(spark, tables_dir)
-    from shelfrank.operators.facts import price_file_stores
-
-    every = {r["day"]: r["verdict"] for r in batch_audit(inputs.sales).collect()}
-    valid = sorted(x for x, v in every.items() if v == OK)
-    good = [x for x in valid if (first is None or x >= as_date(first)) and (last is None or x <= as_date(last))]
-    if not good:
+def _rolling_days(inputs: Inputs, period: int, first=None, last=None) -> tuple[list[dt.date], list[dt.date]]:
+    """The valid end days of the span, and every valid day that lies in one of their windows."""
+    valid = sorted(r["day"] for r in batch_audit(inputs.sales).where(F.col("verdict") == OK).collect())
+    ends = [x for x in valid if (first is None or x >= as_date(first)) and (last is None or x <= as_date(last))]
+    if not ends:
         raise NoHistory("no valid day in the span")
-    # Valid days that lie in some end day's window: the P-1 days before the span count too.
-    reach = {dd for e in good for dd in window_days(e, period)}
-    history = [x for x in valid if x in reach]
-    facts = build_facts(inputs.sales, inputs.prices, history)
-    store_lists = daily_store_top(facts, measure, n)
+    # The P-1 days before the span count too.
+    reach = {x for e in ends for x in window_days(e, period)}
+    return ends, [x for x in valid if x in reach]
+
+
+def _rolling_lists(facts: DataFrame, prices: DataFrame, ends: list[dt.date], measure: str, scope: str, n: int, period: int, exact: bool = False) -> DataFrame:
+    """The period top N of every end day, from cut daily lists or, if ``exact``, from uncut facts."""
+    rows = facts if exact else daily_store_top(facts, measure, n)
     if scope == "store":
-        sums = rolling_sum(store_lists, ["store_id", "product_id"], measure, period, good)
-        roster = price_file_stores(inputs.prices).withColumnRenamed("day", "end_day")
+        sums = rolling_sum(rows, ["store_id", "product_id"], measure, period, ends)
+        roster = price_file_stores(prices).withColumnRenamed("day", "end_day")
         sums = sums.join(roster, ["end_day", "store_id"], "left_semi")
         return top_n(sums, ["end_day", "store_id"], measure, n).select("end_day", "store_id", "product_id", measure, "rank")
-    global_lists = daily_global_top(store_lists, measure, n)
-    sums = rolling_sum(global_lists, ["product_id"], measure, period, good)
+    rows = sum_by(rows, ["product_id", "day"], measure) if exact else daily_global_top(rows, measure, n)
+    sums = rolling_sum(rows, ["product_id"], measure, period, ends)
     return top_n(sums, ["end_day"], measure, n).select("end_day", "product_id", measure, "rank")
 
 
+def _rolling(spark, tables_dir, measure, scope, n, period, first=None, last=None):
+    inputs = load_inputs(spark, tables_dir)
+    ends, history = _rolling_days(inputs, period, first, last)
+    return _rolling_lists(build_facts(inputs.sales, inputs.prices, history), inputs.prices, ends, measure, scope, n, period)
+
+
+def exact_rolling_gap(spark, tables_dir, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, first=None, last=None) -> DataFrame:
+    """``cascade_gap`` of the period lists for every valid end day of the span, to follow the drift."""
+    from shelfrank.plans.runs import DailyRun
+    from shelfrank.session import new_run_folder
+
+    inputs = load_inputs(spark, tables_dir)
+    ends, history = _rolling_days(inputs, period, first, last)
+    # Eight lists read the same facts: store them once and rank from the table.
+    job = DailyRun(spark, new_run_folder(spark, "rolling-gap"), inputs)
+    job.store_facts(history)
+    facts = job.facts.read(history)
+    out = None
+    for scope in ("store", "global"):
+        for m in ("qty", "turnover"):
+            cut, exact = (_rolling_lists(facts, inputs.prices, ends, m, scope, n, period, x) for x in (False, True))
+            part = list_gap(cut, exact, ["end_day", "store_id"]).select(
+                "end_day", F.lit(f"period_{scope}_{m}").alias("report"), "store_id", "overlap", "missing"
+            )
+            out = part if out is None else out.unionByName(part)
+    return out
+
+
 def rolling_period_store_top_qty(spark, tables_dir, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, first=None, last=None) -> DataFrame:
     """The per-store trailing-period quantity top N for every valid end day of the span."""
     return _rolling(spark, tables_dir, "qty", "store", n, period, first, last)

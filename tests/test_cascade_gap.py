@@ -26,3 +26,16 @@ def test_gap_matches_lists(spark, sf_tiny):
         for store in set(cascade) | set(exact):
             c, e = cascade.get(store, set()), exact.get(store, set())
             assert gap[(name, store)] == (len(c & e), len(e - c))
+
+
+def test_rolling_gap_is_the_gap_of_each_end_day(spark, sf_small):
+    from shelfrank.plans.reports import cascade_gap, exact_rolling_gap
+
+    # Short lists, so that the cascade does lose products.
+    rows = exact_rolling_gap(spark, sf_small, n=5).collect()
+    assert any(r.missing for r in rows)
+    days = sorted({r.end_day for r in rows})
+    for day in (days[4], days[-1]):
+        want = {tuple(r) for r in cascade_gap(spark, sf_small, day, n=5).collect() if r.report.startswith("period")}
+        assert {tuple(r)[1:] for r in rows if r.end_day == day} == want
+    assert not any(r.missing for r in rows if r.end_day == days[0] and r.store_id)
