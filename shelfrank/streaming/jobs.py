@@ -8,7 +8,7 @@ came in, so late lines count too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from shelfrank.functions import line_day, price_amount
 from shelfrank.functions.columns import local_receipt_time
 from shelfrank.schemas import PRICE_TYPE, TURNOVER_TYPE
-from shelfrank.streaming.totals import read_partials, run_partials
+from shelfrank.streaming.totals import compact, read_partials, run_partials
 
 _S = StructField
 
@@ -110,17 +110,31 @@ def read_arrival_counts(spark: SparkSession, deltas_dir: str) -> DataFrame:
     return parts.groupBy("kind", "window_start").agg(F.sum("arrivals").alias("arrivals"))
 
 
+# --- compaction -------------------------------------------------------------------
 def compact_store_day_totals(spark: SparkSession, deltas_dir: str) -> int | None:
     """Fold the store-day partials written so far into one table."""
-    from shelfrank.streaming.totals import compact
+    return compact(spark, deltas_dir, STORE_DAY_PARTIALS, ["store_id", "day"], _sums("lines", "qty"))
 
-    return compact(spark, deltas_dir, STORE_DAY_PARTIALS, ["store_id", "day"],
-                   [F.sum("lines").alias("lines"), F.sum("qty").alias("qty")])
+
+def compact_hourly_sales(spark: SparkSession, deltas_dir: str) -> int | None:
+    """Fold the hourly partials written so far into one table."""
+    return compact(spark, deltas_dir, HOURLY_PARTIALS, ["store_id", "window_start"], _sums("lines", "qty"))
 
 
 def compact_sales_totals(spark: SparkSession, deltas_dir: str) -> int | None:
     """Fold the priced-totals sales partials written so far into one table."""
-    from shelfrank.streaming.totals import compact
+    return compact(spark, deltas_dir, SALES_PARTIALS, ["store_id", "product_id", "day"], _sums("n_tx", "qty"))
+
+
+def compact_price_listings(spark: SparkSession, deltas_dir: str) -> int | None:
+    """Fold the resolved prices written so far into one table."""
+    return compact(spark, deltas_dir, PRICE_PARTIALS, ["store_id", "product_id", "day"], [F.max("price").alias("price")])
+
+
+def compact_arrival_counts(spark: SparkSession, deltas_dir: str) -> int | None:
+    """Fold the arrival counts written so far into one table."""
+    return compact(spark, deltas_dir, ARRIVAL_PARTIALS, ["kind", "window_start"], _sums("arrivals"))
+
 
-    return compact(spark, deltas_dir, SALES_PARTIALS, ["store_id", "product_id", "day"],
-                   [F.sum("n_tx").alias("n_tx"), F.sum("qty").alias("qty")])
+def _sums(*columns: str) -> list[Column]:
+    return [F.sum(c).alias(c) for c in columns]

@@ -58,20 +58,21 @@ def _latest_compaction(spark: SparkSession, deltas_dir: str) -> int | None:
     return max(done) if done else None
 
 
-def read_partials(spark: SparkSession, deltas_dir: str, schema: StructType) -> DataFrame:
-    """The stored partials still to be summed: the newest compacted table, if any,
-    and every batch written after it."""
+def _open_folders(spark: SparkSession, deltas_dir: str) -> tuple[int | None, list[str]]:
+    """The last committed batch, and the folders still to be summed: the newest
+    compacted table, if any, and every batch written after it."""
     through = _latest_compaction(spark, deltas_dir)
-    batches = [b for b in _batches(spark, deltas_dir) if through is None or b > through]
-    parts = [spark.read.schema(schema).parquet(f"{deltas_dir}/batch={b}") for b in batches]
+    batches = _batches(spark, deltas_dir)
+    folders = [f"{deltas_dir}/batch={b}" for b in batches if through is None or b > through]
     if through is not None:
-        parts.append(spark.read.schema(schema).parquet(f"{deltas_dir}/compacted/through={through}"))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        folders.append(f"{deltas_dir}/compacted/through={through}")
+    return max([*batches, *([] if through is None else [through])], default=None), folders
+
+
+def read_partials(spark: SparkSession, deltas_dir: str, schema: StructType) -> DataFrame:
+    """The stored partials still to be summed, in one scan."""
+    _, folders = _open_folders(spark, deltas_dir)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def compact(spark: SparkSession, deltas_dir: str, schema: StructType, keys: Sequence[str], merges: Sequence[Column]) -> int | None:
@@ -82,17 +83,8 @@ def compact(spark: SparkSession, deltas_dir: str, schema: StructType, keys: Sequ
     exist when it starts are folded, and readers switch to the new table only
     once it is complete.
     """
-    batches = _batches(spark, deltas_dir)
-    if not batches:
-        return None
-    through = batches[-1]
-    current = _latest_compaction(spark, deltas_dir)
-    keep = [b for b in batches if (current is None or b > current) and b <= through]
-    parts = [spark.read.schema(schema).parquet(f"{deltas_dir}/batch={b}") for b in keep]
-    if current is not None:
-        parts.append(spark.read.schema(schema).parquet(f"{deltas_dir}/compacted/through={current}"))
-    folded = parts[0]
-    for p in parts[1:]:
-        folded = folded.unionByName(p)
-    folded.groupBy(*keys).agg(*merges).write.mode("overwrite").parquet(f"{deltas_dir}/compacted/through={through}")
+    through, folders = _open_folders(spark, deltas_dir)
+    if len(folders) > 1:
+        partials = spark.read.schema(schema).parquet(*folders)
+        partials.groupBy(*keys).agg(*merges).write.mode("overwrite").parquet(f"{deltas_dir}/compacted/through={through}")
     return through

@@ -77,3 +77,21 @@ def test_table_stream_goes_on_where_it_stopped(spark, sf_tiny, tmp_path):
     once = sorted(map(tuple, streams.stream_arrival_counts(spark, sf_tiny, str(tmp_path)).collect()))
     again = sorted(map(tuple, streams.stream_arrival_counts(spark, sf_tiny, str(tmp_path)).collect()))
     assert once and once == again
+
+
+def test_compaction_keeps_every_running_total(spark, sf_tiny, tmp_path):
+    jobs_of = [
+        (streams.stream_hourly_sales, {"sales": jobs.compact_hourly_sales}),
+        (streams.stream_priced_totals, {"sales": jobs.compact_sales_totals, "prices": jobs.compact_price_listings}),
+        (streams.stream_arrival_counts, {"arrivals": jobs.compact_arrival_counts}),
+    ]
+    for query, folds in jobs_of:
+        state = str(tmp_path / query.__name__)
+        before = sorted(map(tuple, query(spark, sf_tiny, state).collect()))
+        for part, fold in folds.items():
+            # A second batch with the same rows: folded totals double, folded prices stay.
+            shutil.copytree(f"{state}/{part}/batch=0", f"{state}/{part}/batch=1")
+            assert fold(spark, f"{state}/{part}") == 1
+            assert fold(spark, f"{state}/{part}") == 1
+        after = sorted(map(tuple, query(spark, sf_tiny, state).collect()))
+        assert [r[-1] for r in after] == [None if r[-1] is None else 2 * r[-1] for r in before]
