@@ -1,8 +1,9 @@
 """Benchmark items inside training texts, found by seeds and scored by alignment.
 
-An item's rare word n-grams are its seeds. Around each seed found in a text the
-item is aligned with the text by the Smith-Waterman method, word by word, so edited
-and paraphrased copies score by what is left of them.
+All word n-grams of an item are its seeds, however common, as a much edited copy may
+have kept no others. Around each seed found in a text the item is aligned with the
+text by the Smith-Waterman method, word by word, so edited and paraphrased copies
+score by what is left of them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.common import column
-from shelfrank.llm.words import Words, text_slices, windows, words_of
+from shelfrank.llm.words import Words, mix, text_slices, windows, words_of
 
 SEED_WORDS = 3
 # Benchmark items held by a task at once; more are searched for in further passes.
@@ -31,23 +32,10 @@ class Seeds:
         hashes, starts = windows(words, SEED_WORDS)
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.starts = hashes[order], starts[order]
-        self._index()
-
-    def _index(self) -> None:
         self.items = np.searchsorted(self.first, self.starts, side="right") - 1
         self.some = np.zeros(1 << 16, bool)
         self.some[(self.hashes >> np.uint64(48)).astype(np.int64)] = True
 
-    def keep_rare(self, counts: dict[int, int], common: float) -> None:
-        """Drop seeds that texts hold ``common`` times as often as the item's median seed."""
-        count = np.array([counts.get(h, 0) for h in self.hashes.view(np.int64).tolist()], float)
-        median = np.zeros(len(self.first))
-        for item in np.unique(self.items):
-            median[item] = np.median(count[self.items == item])
-        rare = count <= common * np.maximum(median[self.items], 1)
-        self.hashes, self.starts = self.hashes[rare], self.starts[rare]
-        self._index()
-
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Word indexes of the texts and of the items where a seed stands in both."""
         hashes, starts = windows(words, SEED_WORDS)
@@ -106,7 +94,11 @@ def _matches(seeds: Seeds, words: Words, least: float) -> tuple[np.ndarray, ...]
             at = seeds.first[i][:, None] + np.arange(wide)
             inside = np.arange(wide) < n[:, None]
             items = np.where(inside, seeds.words[np.minimum(at, len(seeds.words) - 1)], np.uint64(0))
-            best, stop = align(items, texts)
+            # No score exceeds the share of the item's words that the text holds here.
+            row = mix(np.arange(1, len(n) + 1, dtype=np.uint64))[:, None]
+            near = np.isin(items ^ row, texts ^ row).sum(axis=1) / n >= least
+            t, i, n, start = t[near], i[near], n[near], start[near]
+            best, stop = align(items[near], texts[near])
             score = best / (MATCH * n)
             good = score >= least
             out.append(np.stack([t, i, score, start - words.first[t] + stop])[:, good])
@@ -128,7 +120,6 @@ def find_benchmark_text(
     item_id: str = "item_id",
     item_text: str = "text",
     least: float = 0.4,
-    common: float = 20,
 ) -> DataFrame:
     """Benchmark items in texts: doc_id, item_id, score and end_word, a row per text and item.
 
@@ -146,23 +137,15 @@ def find_benchmark_text(
     found = None
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k) if passes > 1 else items
-        rows = _one_pass(texts, part.toArrow(), f"{kinds}, score double, end_word bigint", least, common)
+        rows = _one_pass(texts, part.toArrow(), f"{kinds}, score double, end_word bigint", least)
         found = rows if found is None else found.unionAll(rows)
     return found
 
 
-def _one_pass(texts: DataFrame, items: pa.Table, schema: str, least: float, common: float) -> DataFrame:
+def _one_pass(texts: DataFrame, items: pa.Table, schema: str, least: float) -> DataFrame:
     ids = items.column("item_id").combine_chunks()
     seeds = Seeds(words_of(pa.concat_arrays(items.column("text").chunks or [pa.array([], pa.string())]), lower=True))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds.hashes), np.int64)
-        for batch in batches:
-            for part in text_slices(batch):
-                total += np.bincount(seeds.find(words_of(part.column(1), lower=True))[1], minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seeds.hashes[some].view(np.int64)), pa.array(total[some])], ["seed", "n"])
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
@@ -172,6 +155,4 @@ def _one_pass(texts: DataFrame, items: pa.Table, schema: str, least: float, comm
                     ["doc_id", "item_id", "score", "end_word"],
                 )
 
-    counts = texts.mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n"))
-    seeds.keep_rare({r["seed"]: r["n"] for r in counts.collect()}, common)  # a row per seed of this pass
     return texts.mapInArrow(search, schema)
