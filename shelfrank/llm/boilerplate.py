@@ -48,18 +48,17 @@ def drop_boilerplate(
     host: str = "source",
     ratio: float = 0.02,
     min_pages: int = 5,
-    max_share: float = 0.5,
+    keep_copies: bool = True,
     dropped: str = "n_dropped",
 ) -> DataFrame:
     """All pages with their boilerplate lines removed, and how many lines went.
 
     The result has the input's columns, ``text`` rewritten, and a long column
     ``dropped`` (with underscores added if the name is taken). The rest of a text
-    is unchanged. A page keeps its text when boilerplate makes up more than
-    ``max_share`` of its characters: such a page is a copy of others, to be judged
-    as a whole, not a frame around its own text. Null texts stay null, and a page
-    without a host or with an empty text is left as it is. Repeated rows are
-    separate pages.
+    is unchanged. A page of which nothing but blank lines would be left is a copy of
+    others: it keeps its text, to be judged as a whole, unless ``keep_copies`` is
+    false. Null texts stay null, and a page without a host or with an empty text is
+    left as it is. Repeated rows are separate pages.
     """
     common = broadcast_if_small(
         stored(boilerplate_lines(pages, text=text, host=host, ratio=ratio, min_pages=min_pages), "boilerplate"), 10_000
@@ -75,7 +74,9 @@ def drop_boilerplate(
         F.when(F.col(bad).isNotNull(), F.filter(lines, lambda x: ~F.array_contains(F.col(bad), F.xxhash64(x)))),
     )
     clean = F.array_join(F.col(kept), "\n")
-    framed = F.col(kept).isNotNull() & (F.length(clean) >= (1 - max_share) * F.length(body))
+    framed = F.col(kept).isNotNull()
+    if keep_copies:
+        framed &= F.exists(kept, lambda x: F.trim(x) != "")
     return joined.select(
         *[F.when(framed, clean).otherwise(body).alias(c) if c == text else column(joined, c) for c in pages.columns],
         F.when(framed, F.size(lines) - F.size(kept)).otherwise(0).cast("long").alias(dropped),

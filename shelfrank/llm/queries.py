@@ -31,7 +31,7 @@ SITE_RULES = (
 def site_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without its source's boilerplate lines, and how many went."""
     docs = read_columns(spark, tables_dir, "documents", "doc_id", "source", "text")
-    return boilerplate.drop_boilerplate(docs)
+    return boilerplate.drop_boilerplate(docs, keep_copies=False)
 
 
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
