@@ -64,18 +64,15 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
     return F.when(text.rlike(pattern), F.aggregate(parts, zero, step, lambda s: s["spans"])).otherwise(none)
 
 
-def find_credentials(
-    docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", owner: str = "source", max_documents: int = 3
-) -> DataFrame:
+def find_credentials(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
     """One row per document: doc_id and ``spans``, sorted by start, then kind.
 
     A span has kind, start and stop (code points, stop exclusive) and verdict:
-    ``live`` when all documents holding the value have one owner and are at most
-    ``max_documents``, else ``example``. Spans of kind ``loose`` are returned only
-    when live and apart from all others of their document. An assignment's value
-    is what is assigned. A null or empty text has no spans; documents without an
-    owner count as one owner of their own; a repeated row counts as one more
-    document.
+    ``live`` when all documents holding the value have one owner, however many they
+    are, else ``example``. Spans of kind ``loose`` are left out where a span of
+    another kind covers them. An assignment's value is what is assigned. A null or
+    empty text has no spans; documents without an owner count as one owner of their
+    own.
     """
     body = column(docs, text)
     kinds = [*KINDS.items(), ("loose", (LOOSE, 0, 20))]
@@ -91,11 +88,9 @@ def find_credentials(
     held = found.where(F.size("spans") > 0)
     values = (
         held.select("owner", F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value"))
-        .groupBy("value", "owner")
-        .agg(F.count("*").alias("n"))
+        .distinct()
         .groupBy("value")
-        .agg(F.count("*").alias("owners"), F.sum("n").alias("documents"))
-        .select("value", ((F.col("owners") == 1) & (F.col("documents") <= max_documents)).alias("live"))
+        .agg((F.count("*") == 1).alias("live"))
     )
     order = F.array(*[F.lit(kind) for kind, _ in kinds])
     judged = (
@@ -118,10 +113,10 @@ def find_credentials(
         )
     )
     fixed = F.filter("spans", lambda s: s["kind"] != "loose")
-    apart = lambda s: ~F.exists(fixed, lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))
+    covered = lambda s: F.exists(fixed, lambda b: (b["start"] <= s["start"]) & (s["stop"] <= b["stop"]))
     judged = judged.select(
         "doc_id",
-        F.filter("spans", lambda s: (s["kind"] != "loose") | ((s["verdict"] == "live") & apart(s))).alias("spans"),
+        F.filter("spans", lambda s: (s["kind"] != "loose") | ~covered(s)).alias("spans"),
     )
     plain = F.transform(
         "spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"), s["verdict"].alias("verdict"))

@@ -49,7 +49,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def credential_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Credentials in every document: counts by kind, all spans, and how many look live."""
+    """Credentials in every document: counts by kind, all spans with their verdicts, and how many look live."""
     docs = read_columns(spark, tables_dir, "documents", "doc_id", "source", "text")
     spans = credentials.find_credentials(docs)
 
@@ -66,6 +66,7 @@ def credential_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "loose")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: s["verdict"] == "live")).cast("long").alias("n_live"),
+        F.array_join("spans.verdict", ",").alias("verdicts"),
     )
 
 
