@@ -21,6 +21,17 @@ def _without(docs: DataFrame, dropped: DataFrame, label: str) -> DataFrame:
     )
 
 
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    """The documents with a single row of each id, the smallest of those that repeat it."""
+    ids = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n_rows"))
+    repeated = stored(ids.where("n_rows > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    rows = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").select(docs.columns)
+    single = rows.groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return _without(docs, repeated, "repeated-documents").unionByName(single)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts in no language, such as null ones and those without letters; fill in missing labels."""
     network = language_id.train_languages(docs)
@@ -37,7 +48,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates, in one row if rows repeat."""
+    docs = _one_row_each(docs)
     groups = jaccard.near_duplicates(docs)
     return _without(docs, groups.where("doc_id <> component_id"), "near-duplicates")
 
