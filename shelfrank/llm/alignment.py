@@ -22,9 +22,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from shelfrank.llm.common import column, stored
 from shelfrank.llm.words import text_slices
@@ -301,3 +300,9 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = [block[c] for c in ("doc_id", *COUNTS, "groups")]
             columns += [pa.array(s[ends] - s[starts]) for s in sums]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", *COUNTS, "groups", "n_best", "count_sum"])
+
+
+def default_files() -> tuple[str, str]:
+    """The 50k byte-level and the 32k SentencePiece vocabulary in the folder that TOKENIZER_DIR names."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")

@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm import (
+    alignment,
     boilerplate,
     bpe,
     contamination,
     credentials,
+    infilling,
     jaccard,
     language_id,
     language_model,
+    page_text,
     repeats,
     url_rules,
     vectors,
@@ -111,3 +114,24 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are."""
+    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
+    found = alignment.align_tokens(docs, *alignment.default_files(), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page, without menus, adverts and all else around it."""
+    pages = read_columns(spark, tables_dir, "pages", "page_id", "url", "html")
+    model = page_text.train_pages(pages)
+    found = pages.select("page_id", "url", page_text.main_text(F.col("html"), model).alias("found"))
+    return found.select("page_id", "url", "found.text", F.length("found.text").cast("long").alias("n_chars"), "found.score")
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its form, with digests of its text and of the rebuilt original."""
+    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
+    return infilling.example_digests(infilling.fill_in_middle(infilling.frame_texts(docs)))
