@@ -29,7 +29,7 @@ from shelfrank.llm.common import column, stored
 from shelfrank.llm.words import text_slices
 
 # Bytes of text whose stretches are encoded once and whose id pairs are looked up together.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 6_000_000
 # Stretches that are encoded in one call.
 STRETCHES = 20_000
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -211,14 +211,19 @@ def _block(a: Side, b: Side, part: pa.RecordBatch, digest: bool) -> list[pa.Arra
     """Align the texts of a block: all columns of BLOCK but the block's number."""
     cut = re.compile(r"(?<=\S)(?= )").split  # \S is a character that neither tokenizer takes for white space
     seen: dict[str, int] = {}
-    codes = [[seen.setdefault(s, len(seen)) for s in cut(" " + t)] if t else [] for t in part.column(1).to_pylist()]
+    codes = [
+        np.array([seen.setdefault(s, len(seen)) for s in cut(" " + t.as_py())] if t.as_py() else [], np.int32)
+        for t in part.column(1)
+    ]
     found = align(a, b, list(seen))
     n = np.array([len(c) for c in codes])
-    flat, doc = np.fromiter(chain.from_iterable(codes), np.int64, n.sum()), np.repeat(np.arange(len(n)), n)
+    flat, doc = np.concatenate([*codes, np.zeros(0, np.int32)]), np.repeat(np.arange(len(n), dtype=np.int32), n)
     bad = np.bincount(doc, found.lost[flat], len(n)) > 0
-    names = [None if lost else ";".join(map(found.names.__getitem__, c)) for c, lost in zip(codes, bad.tolist(), strict=True)]
-    if digest:
-        names = [sha256(x.encode()).hexdigest() if x else "" for x in names]
+    names = []
+    for own, lost in zip(codes, bad.tolist(), strict=True):
+        name = "" if lost else ";".join(map(found.names.__getitem__, own.tolist()))
+        names.append(sha256(name.encode()).hexdigest() if digest and name else name)
+    del codes
     flat, doc = flat[~bad[doc]], doc[~bad[doc]]
     counts = [np.bincount(doc, found.counts[flat, k], len(n)).astype(np.int64) for k in range(len(COUNTS))]
     doc, stretch, times = _distinct(doc, flat)
@@ -230,8 +235,7 @@ def _block(a: Side, b: Side, part: pa.RecordBatch, digest: bool) -> list[pa.Arra
     doc, at, times = _distinct(np.repeat(doc, size), at[row], times=np.repeat(times, size) * links[row])
     ends = np.searchsorted(doc, np.arange(1, len(n) + 1))
     docs = np.bincount(at, minlength=len(pairs))
-    names = pa.array([x or "" for x in names])
-    values = [part.column(0), *counts, names, ends, at.astype(np.int32), times, pairs, docs]
+    values = [part.column(0), *counts, pa.array(names, pa.string()), ends, at.astype(np.int32), times, pairs, docs]
     return [_lists(v) for v in values]
 
 
