@@ -189,12 +189,19 @@ def _codecs(spark: SparkSession, path: str):
 
 
 def encode_texts(
-    docs: DataFrame, ranks_path: str, *, doc_id: str = "doc_id", text: str = "text", pattern: str = SPLIT_PATTERN
+    docs: DataFrame,
+    ranks_path: str,
+    *,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    pattern: str = SPLIT_PATTERN,
+    decode: bool = False,
 ) -> DataFrame:
     """Encode whole texts: doc_id, n_tokens (long), ids (binary, little-endian unsigned 32-bit integers).
 
     Each match of ``pattern`` is encoded by itself and no special tokens are made.
     A null or empty text has no tokens. Every row gives one row, repeated ones too.
+    With ``decode`` the same workers also return ``decoded``, the bytes behind the ids.
     """
     codec = _codecs(docs.sparkSession, ranks_path)
     rows = docs.select(column(docs, doc_id).alias("doc_id"), column(docs, text).cast("string").alias("text"))
@@ -224,12 +231,12 @@ def encode_texts(
                     total = int(n.sum())
                     ids.append(flat[np.repeat(starts[at] - (np.cumsum(n) - n), n) + np.arange(total)].tobytes())
                     counts.append(total)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.binary())],
-                    ["doc_id", "n_tokens", "ids"],
-                )
+                columns = [part.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.binary())]
+                if decode:
+                    columns.append(pa.array([codec().decode(np.frombuffer(x, "<u4")).tobytes() for x in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded"][: len(columns)])
 
-    return rows.mapInArrow(encode, f"doc_id {id_type}, n_tokens bigint, ids binary")
+    return rows.mapInArrow(encode, f"doc_id {id_type}, n_tokens bigint, ids binary" + ", decoded binary" * decode)
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:

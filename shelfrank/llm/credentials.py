@@ -24,7 +24,7 @@ KINDS = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 # Long mixed strings that no fixed kind covers; only their ownership can tell.
-LOOSE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{20,}"
+LOOSE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}"
 
 
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
