@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm import boilerplate, bpe, contamination, jaccard, language_id
-from shelfrank.llm.common import broadcast_if_small, stored
+from shelfrank.llm.common import broadcast_if_small, free_name, stored
 
 
 def _without(docs: DataFrame, dropped: DataFrame, label: str) -> DataFrame:
@@ -35,10 +35,12 @@ def _one_row_each(docs: DataFrame) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts in no language, such as null ones and those without letters; fill in missing labels."""
     network = language_id.train_languages(docs)
-    found = docs.withColumn("language", language_id.predicted_language(F.col("text"), network)).where(
-        (F.col("language.lang_pred") != language_id.UNKNOWN) | F.col("text").rlike(r"\p{L}")
+    name = free_name(docs, "language")
+    predicted = F.col(f"{name}.lang_pred")
+    found = docs.withColumn(name, language_id.predicted_language(F.col("text"), network)).where(
+        (predicted != language_id.UNKNOWN) | F.col("text").rlike(r"\p{L}")
     )
-    known = F.when(F.col("language.lang_pred") != language_id.UNKNOWN, F.col("language.lang_pred"))
+    known = F.when(predicted != language_id.UNKNOWN, predicted)
     return found.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
 
 
@@ -62,8 +64,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
-    ranks = bpe.default_ranks()
-    return bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks).select(
+    return bpe.encode_texts(docs, bpe.default_ranks(), decode=True).select(
         "doc_id", "n_tokens", "ids", F.col("decoded").cast("string").alias("text")
     )
 
