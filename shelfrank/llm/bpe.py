@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NO_RANK = np.int32(2**31 - 1)
 # Longer pieces (unbroken runs without spaces) merge on a heap, in n log n steps.
 LONGEST_ROW = 128
-CACHED_PIECES = 300_000
+CACHED_PIECES = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
