@@ -243,7 +243,7 @@ def _rolling_days(inputs: Inputs, period: int, first=None, last=None) -> tuple[l
     return ends, [x for x in valid if x in reach]
 
 
-def _rolling_lists(facts: DataFrame, prices: DataFrame, ends: list[dt.date], measure: str, scope: str, n: int, period: int, exact: bool = False) -> DataFrame:
+def rolling_lists(facts: DataFrame, prices: DataFrame, ends: list[dt.date], measure: str, scope: str, n: int, period: int, exact: bool = False) -> DataFrame:
     """The period top N of every end day, from cut daily lists or, if ``exact``, from uncut facts."""
     rows = facts if exact else daily_store_top(facts, measure, n)
     if scope == "store":
@@ -259,7 +259,7 @@ def _rolling_lists(facts: DataFrame, prices: DataFrame, ends: list[dt.date], mea
 def _rolling(spark, tables_dir, measure, scope, n, period, first=None, last=None):
     inputs = load_inputs(spark, tables_dir)
     ends, history = _rolling_days(inputs, period, first, last)
-    return _rolling_lists(build_facts(inputs.sales, inputs.prices, history), inputs.prices, ends, measure, scope, n, period)
+    return rolling_lists(build_facts(inputs.sales, inputs.prices, history), inputs.prices, ends, measure, scope, n, period)
 
 
 def exact_rolling_gap(spark, tables_dir, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, first=None, last=None) -> DataFrame:
@@ -276,7 +276,7 @@ def exact_rolling_gap(spark, tables_dir, n: int = DEFAULT_N, period: int = DEFAU
     out = None
     for scope in ("store", "global"):
         for m in ("qty", "turnover"):
-            cut, exact = (_rolling_lists(facts, inputs.prices, ends, m, scope, n, period, x) for x in (False, True))
+            cut, exact = (rolling_lists(facts, inputs.prices, ends, m, scope, n, period, x) for x in (False, True))
             part = list_gap(cut, exact, ["end_day", "store_id"]).select(
                 "end_day", F.lit(f"period_{scope}_{m}").alias("report"), "store_id", "overlap", "missing"
             )

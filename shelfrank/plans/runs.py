@@ -26,11 +26,11 @@ from shelfrank.operators.batches import OK, batch_audit, ok_days, raise_unless_o
 from shelfrank.operators.facts import build_facts, store_roster
 from shelfrank.operators.reports import REPORT_NAMES, cascade_reports, daily_global_top, daily_store_top, window_days
 from shelfrank.plans.inputs import Inputs, load_inputs, waiting_inputs
-from shelfrank.plans.reports import DEFAULT_N, DEFAULT_PERIOD, NoHistory
+from shelfrank.plans.reports import DEFAULT_N, DEFAULT_PERIOD, NoHistory, rolling_lists
 from shelfrank.schemas import FACTS, INBOX_FILE, REPORT_ROWS
 from shelfrank.session import new_run_folder
 from shelfrank.sinks import filesystem as fsys
-from shelfrank.sinks.tables import FactTable, MissingFacts, RejectedDays, ReportFolders
+from shelfrank.sinks.tables import REPAIRED, FactTable, MissingFacts, RejectedDays, ReportFolders
 
 DAILY_REPORTS = REPORT_NAMES[:4]
 PERIOD_REPORTS = REPORT_NAMES[4:]
@@ -84,7 +84,7 @@ class DailyRun:
         days = sorted({as_date(d) for d in days})
         if days:
             self.facts.write_days(build_facts(self.inputs.sales, self.inputs.prices, days), days)
-            self.rejected.record({d: OK for d in self.rejected.days().intersection(days)})
+            self.rejected.record({d: OK for d in self.rejected.verdicts().keys() & set(days)})
 
     def stored_days(self, days: Iterable) -> list[dt.date]:
         """The days among ``days`` whose facts are stored and whose batch did not fail since."""
@@ -99,6 +99,18 @@ class DailyRun:
         for d in self.facts.stored_days(failed):
             self.facts.write_day(self.spark.createDataFrame([], FACTS), d)
 
+    def audit_window(self, day=None, period: int = 1):
+        """``window_audit`` of the inputs; earlier days whose batch fails by now lose their stored facts.
+
+        Days without input lines keep their facts, as their files may be archived, and so do repaired days.
+        The day itself is left to the caller, which stops when its batch fails.
+        """
+        d, rows = window_audit(self.inputs.sales, day, period)
+        known = self.rejected.verdicts()
+        bad = {x: r["verdict"] for x, r in rows.items() if x != d and r is not None and r["verdict"] != OK}
+        self.reject({x: v for x, v in bad.items() if known.get(x) not in (v, REPAIRED)})
+        return d, rows
+
     def build_facts(self, day=None) -> dt.date:
         """Validate day D's batch, then store its facts, replacing only D; returns D."""
         d, rows = window_audit(self.inputs.sales, day, 1)
@@ -137,13 +149,30 @@ class DailyRun:
         parts = [stored_form(name, getattr(reports, name)) for name in PERIOD_REPORTS]
         self.reports.write("period", _union(parts), d, n, period)
 
+    def publish_days(self, days: Iterable, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD) -> list[dt.date]:
+        """Write all eight reports of each day that has stored facts, in two jobs; returns these days."""
+        ends = self.stored_days({as_date(d) for d in days})
+        if not ends:
+            return []
+        facts = self.facts.read(self.stored_days({x for e in ends for x in window_days(e, period)}))
+        found: dict[str, list[DataFrame]] = {"daily": [], "period": []}
+        for m in ("qty", "turnover"):
+            store_lists = daily_store_top(facts.where(F.col("day").isin(ends)), m, n)
+            for scope, rows in (("store", store_lists), ("global", daily_global_top(store_lists, m, n))):
+                found["daily"].append(stored_form(f"daily_{scope}_{m}", rows, keep=["day"]))
+                lists = rolling_lists(facts, self.inputs.prices, ends, m, scope, n, period)
+                found["period"].append(stored_form(f"period_{scope}_{m}", lists.withColumnRenamed("end_day", "day"), keep=["day"]))
+        self.reports.write_days("daily", _union(found["daily"]), ends, n)
+        self.reports.write_days("period", _union(found["period"]), ends, n, period)
+        return ends
+
     def run(self, day=None, n: int = DEFAULT_N, period: int = DEFAULT_PERIOD, fill_history: bool = True) -> dt.date:
         """The daily job: facts, four daily and four period reports of D; returns D.
 
         With ``fill_history``, valid window days that have no stored facts yet
         are built in the same write as D (catching up missed runs).
         """
-        d, rows = window_audit(self.inputs.sales, day, period)
+        d, rows = self.audit_window(day, period)
         raise_unless_ok(d, rows[d])
         build = [d]
         if fill_history:
@@ -162,7 +191,7 @@ class DailyRun:
         return _union(parts).select("day", *OUTPUT_COLUMNS)
 
 
-def _empty_rows(spark: SparkSession) -> DataFrame:
+def no_report_rows(spark: SparkSession) -> DataFrame:
     """No report rows: every day of the log failed its check."""
     schema = StructType([StructField("day", DateType()), *[f for f in REPORT_ROWS.fields]])
     return spark.createDataFrame([], schema)
@@ -195,7 +224,9 @@ def publish_period_reports(spark: SparkSession, tables_dir: str, day=None, n: in
     Valid window days without stored facts are built first, in one job.
     """
     job = _run(spark, tables_dir, warehouse, "period")
-    d, rows = window_audit(job.inputs.sales, day, period)
+    d, rows = job.audit_window(day, period)
+    if rows[d] is not None:
+        job.reject({d: rows[d]["verdict"]})
     stored = set(job.stored_days(rows))
     job.store_facts(x for x in ok_days(rows) if x not in stored)
     job.publish_period(d, n, period)
@@ -249,7 +280,7 @@ def backfill_daily_reports(spark: SparkSession, tables_dir: str, n: int = DEFAUL
     found = job.backfill_facts()
     good = sorted(d for d, v in found.items() if v == OK)
     if not good:
-        return _empty_rows(spark)
+        return no_report_rows(spark)
     facts = job.facts.read(good)
     parts = []
     for m in ("qty", "turnover"):
@@ -272,7 +303,7 @@ def replay_days(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N, period
     job.reject(found)
     good = sorted(d for d, v in found.items() if v == OK)
     if not good:
-        return _empty_rows(spark)
+        return no_report_rows(spark)
     for d in good:
         job.store_facts([d])
         job.publish_daily(d, n)
@@ -341,10 +372,12 @@ def forecast_daily_qty(spark: SparkSession, tables_dir: str, day=None, weeks: in
 def stored_window(spark: SparkSession, tables_dir: str, day=None, period: int = DEFAULT_PERIOD, warehouse: str | None = None) -> DataFrame:
     """Facts of the trailing window read from the fact table, building missing valid days first."""
     job = _run(spark, tables_dir, warehouse, "history")
-    d, rows = window_audit(job.inputs.sales, day, period)
+    d, rows = job.audit_window(day, period)
+    if rows[d] is not None:
+        job.reject({d: rows[d]["verdict"]})
     good = ok_days(rows)
     if not good:
         raise NoHistory(f"no valid day in the {period} days ending {d.isoformat()}")
     stored = set(job.stored_days(good))
     job.store_facts(x for x in good if x not in stored)
-    return job.facts.read(window_days(d, period))
+    return job.facts.read(job.stored_days(window_days(d, period)))

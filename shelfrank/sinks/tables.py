@@ -22,13 +22,25 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 
 from shelfrank.functions import as_date
 from shelfrank.schemas import FACTS, TURNOVER_TYPE
+from shelfrank.session import new_run_folder
 from shelfrank.sinks import filesystem as fsys
 
 
+# Recorded for a day whose batch failed but whose facts were rebuilt from refiled lines.
+REPAIRED = "repaired"
+
+
 class MissingFacts(ValueError):
     """No stored facts for the days a job needs."""
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write rows that a job reads more than once to a new shared folder, and read them back."""
+    folder = new_run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 class FactTable:
     """Day-partitioned Parquet table of priced facts."""
 
@@ -92,7 +104,8 @@ class FactTable:
 class RejectedDays:
     """Record of days whose sales batch failed validation, with the latest verdict.
 
-    A day that has been repaired is recorded as ``ok`` and no longer read.
+    A day whose batch passes again is recorded as ``ok``, one whose facts were rebuilt
+    from refiled lines as ``repaired``. Neither counts as rejected.
     """
 
     SCHEMA = StructType([StructField("day", DateType()), StructField("verdict", FACTS["product_id"].dataType)])
@@ -112,10 +125,16 @@ class RejectedDays:
     def read(self) -> DataFrame:
         if not fsys.exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.SCHEMA)
-        return self.spark.read.schema(self.SCHEMA).parquet(self.path).where("verdict <> 'ok'")
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path).where(~F.col("verdict").isin("ok", REPAIRED))
+
+    def verdicts(self) -> dict[dt.date, str]:
+        """Every recorded day with its latest verdict, ``ok`` and ``repaired`` included."""
+        if not fsys.exists(self.spark, self.path):
+            return {}
+        return {r["day"]: r["verdict"] for r in self.spark.read.schema(self.SCHEMA).parquet(self.path).collect()}
 
     def days(self) -> set[dt.date]:
-        return {r["day"] for r in self.read().select("day").collect()} if fsys.exists(self.spark, self.path) else set()
+        return {d for d, v in self.verdicts().items() if v not in ("ok", REPAIRED)}
 
 
 class ReportFolders:
@@ -164,10 +183,9 @@ class ReportFolders:
 
     def write_days(self, kind: str, rows: DataFrame, days: Iterable, n: int, period: int | None = None) -> None:
         """Replace the reports of many days in one job (``rows`` carries ``day``)."""
-        # The job below replaces only the folders of stores that it writes; a store may have dropped out.
-        for d in days:
-            if fsys.exists(self.spark, self.folder(kind, d, n, period)):
-                self.write(kind, self.spark.createDataFrame([], self.SCHEMA), d, n, period)
+        older = [d for d in days if fsys.exists(self.spark, self.folder(kind, d, n, period))]
+        files = lambda: set(self.read(kind, older, n, period).inputFiles()) if older else set()
+        before = files()
         (
             rows.select(*self.SCHEMA.fieldNames(), "day")
             .repartition("day", "report", "store_id")
@@ -177,6 +195,9 @@ class ReportFolders:
             .partitionBy("day", "report", "store_id")
             .parquet(self.root(kind, n, period))
         )
+        # The job replaces only the folders of stores that it writes. Those of stores that dropped out are emptied.
+        for folder in {path.rsplit("/", 1)[0] for path in before & files()}:
+            self.spark.createDataFrame([], StructType(self.SCHEMA.fields[:5])).write.mode("overwrite").parquet(folder)
 
     def read(self, kind: str, days: Iterable, n: int, period: int | None = None) -> DataFrame:
         """Stored report rows of the given days, with ``day``."""
