@@ -14,6 +14,16 @@ from shelfrank.llm import boilerplate, bpe, contamination, jaccard, language_id
 from shelfrank.llm.common import broadcast_if_small, free_name, stored
 
 
+# Texts handed to a Python worker at once. Spark's default counts rows, which is tens of megabytes of long
+# texts in the executor and again in the worker; workers keep what they once took through all stages.
+BATCH_BYTES = "4m"
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Bound the session's batches for Python workers by their bytes."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def _without(docs: DataFrame, dropped: DataFrame, label: str) -> DataFrame:
     """The documents but for those with the ids in ``dropped``."""
     return docs.join(broadcast_if_small(stored(dropped.select("doc_id").distinct(), label)), "doc_id", "left_anti").select(
@@ -34,6 +44,7 @@ def _one_row_each(docs: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts in no language, such as null ones and those without letters; fill in missing labels."""
+    _bound_batches(spark)
     network = language_id.train_languages(docs)
     name = free_name(docs, "language")
     predicted = F.col(f"{name}.lang_pred")
@@ -51,6 +62,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, in one row if rows repeat."""
+    _bound_batches(spark)
     docs = _one_row_each(docs)
     groups = jaccard.near_duplicates(docs)
     return _without(docs, groups.where("doc_id <> component_id"), "near-duplicates")
@@ -58,12 +70,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, exact or edited."""
+    _bound_batches(spark)
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
     return _without(docs, contamination.find_benchmark_text(docs, benchmark), "benchmark-text")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
+    _bound_batches(spark)
     return bpe.encode_texts(docs, bpe.default_ranks(), decode=True).select(
         "doc_id", "n_tokens", "ids", F.col("decoded").cast("string").alias("text")
     )
