@@ -19,8 +19,10 @@ def boilerplate_lines(
     """Hashes of each host's boilerplate lines: host, lines (array of long).
 
     A line counts once per page, and blank lines never count. It is boilerplate
-    when at least ``min_pages`` pages and more than ``ratio`` of the host's pages
-    hold it, which bounds the array by (mean lines per page) / ``ratio``.
+    when more than ``ratio`` of the host's pages hold it, which bounds the array by
+    (mean lines per page) / ``ratio``. On small hosts that share is a page or two, which
+    may just be copies: there more than 2 + ``ratio`` * pages must hold the line, up to
+    ``min_pages`` at most. So a menu on three pages of a four-page host goes.
     """
     rows = pages.select(column(pages, host).alias("host"), column(pages, text).alias("text")).where(
         "host is not null and text is not null"
@@ -30,12 +32,13 @@ def boilerplate_lines(
         .where(F.trim("line") != "")
         .groupBy("host", F.xxhash64("line").alias("line"))
         .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min_pages)
+        .where(F.col("pages") > 2)
     )
     totals = rows.groupBy("host").agg(F.count("*").alias("total"))
     return (
         counted.join(totals, "host")
         .where(F.col("pages") > ratio * F.col("total"))
+        .where((F.col("pages") >= min_pages) | (F.col("pages") > 2 + ratio * F.col("total")))
         .groupBy("host")
         .agg(F.collect_list("line").alias("lines"))
     )

@@ -1,9 +1,15 @@
-"""Benchmark items inside training texts, found by seeds and scored by alignment.
+"""Benchmark items inside training texts, found by rare seeds and scored by alignment.
 
-All word n-grams of an item are its seeds, however common, as a much edited copy may
-have kept no others. Around each seed found in a text the item is aligned with the
+Seeds are pairs of words at most one word apart. Of each item only the pairs that are
+rare in the corpus are looked up, yet enough of them that every copy scoring above the
+limit keeps at least one. Around each seed found in a text the item is aligned with the
 text by the Smith-Waterman method, word by word, so edited and paraphrased copies
 score by what is left of them.
+
+Why no copy is missed: an alignment of M equal words and E edits is worth M - E / 2
+words. Between two edits or more lie at most E / 2 pairs of neighbouring equal words, so
+a worth of w words leaves at least w - 1 pairs that are seeds, each with a first word of
+its own. All but w - 2 of an item's first words therefore suffice, and the commonest go.
 """
 
 from __future__ import annotations
@@ -16,35 +22,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.common import column
-from shelfrank.llm.words import Words, mix, text_slices, windows, words_of
+from shelfrank.llm.words import Words, mix, text_slices, words_of
 
-SEED_WORDS = 3
-# Benchmark items held by a task at once; more are searched for in further passes.
-ITEMS_PER_PASS = 20_000
+# Bytes of benchmark text held by a task at once; more is searched for in further passes.
+PASS_BYTES = 8_000_000
+# An alignment is worth at least this many words, or the whole of a shorter item.
+LEAST_WORDS = 5
 MATCH, MISMATCH, GAP = 2, -1, -1
+# Seeds and aligned cells worked on at once.
+HITS, CELLS = 2_000_000, 400_000
+
+
+def _pairs(words: Words, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each word with the one ``step`` words on in its text, and the index of the first."""
+    stop = np.repeat(words.first[1:], np.diff(words.first))
+    starts = np.flatnonzero(np.arange(len(stop)) + step < stop)
+    return mix(words.hashes[starts] * np.uint64(0x9E3779B97F4A7C15) + words.hashes[starts + step]), starts
 
 
 class Seeds:
-    """Hashes of the items' words and their seeds, sorted for lookup."""
+    """Hashes of the items' words and their rare seeds, sorted for lookup.
+
+    ``counts`` gives how often the corpus holds each word of the items.
+    """
 
-    def __init__(self, words: Words):
+    def __init__(self, words: Words, counts: np.ndarray, least: float):
         self.words, self.first = words.hashes, words.first
-        hashes, starts = windows(words, SEED_WORDS)
+        length = np.diff(self.first)
+        self.need = np.maximum(least * length, np.minimum(length, LEAST_WORDS))
+        owner = np.repeat(np.arange(len(length)), length)
+        after = np.zeros(len(counts) + 2, np.int64)
+        after[: len(counts)] = counts
+        left = self.first[1:][owner] - np.arange(len(owner)) - 1  # words of the item after this one
+        # A pair is no commoner than its rarer word.
+        cost = np.minimum(counts, np.where(left > 0, after[1:-1], 0) + np.where(left > 1, after[2:], 0))
+        cost[left == 0] = np.iinfo(np.int64).max
+        order = np.lexsort((cost, owner))
+        place = np.arange(len(order)) - self.first[owner]
+        rare = np.zeros(len(order), bool)
+        rare[order] = place < (length - np.ceil(self.need - 1e-9) + 1)[owner]
+        single = (length == 1)[owner]
+        self.steps = (0, 1, 2) if single.any() else (1, 2)
+        hashes, starts = zip(*(_pairs(words, step) for step in self.steps), strict=True)
+        used = [rare[s] & (single[s] == (step == 0)) for step, s in zip(self.steps, starts, strict=True)]
+        hashes = np.concatenate([h[u] for h, u in zip(hashes, used, strict=True)])
+        starts = np.concatenate([s[u] for s, u in zip(starts, used, strict=True)])
         order = np.argsort(hashes, kind="stable")
-        self.hashes, self.starts = hashes[order], starts[order]
-        self.items = np.searchsorted(self.first, self.starts, side="right") - 1
-        self.some = np.zeros(1 << 16, bool)
-        self.some[(self.hashes >> np.uint64(48)).astype(np.int64)] = True
-
-    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Word indexes of the texts and of the items where a seed stands in both."""
-        hashes, starts = windows(words, SEED_WORDS)
-        near = self.some[(hashes >> np.uint64(48)).astype(np.int64)]
-        hashes, starts = hashes[near], starts[near]
-        low, high = np.searchsorted(self.hashes, hashes, "left"), np.searchsorted(self.hashes, hashes, "right")
-        count = high - low
-        at = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        return np.repeat(starts, count), at
+        self.hashes, self.starts, self.items = hashes[order], starts[order], owner[starts[order]]
+        self.some = np.zeros(1 << 20, bool)
+        self.some[(self.hashes >> np.uint64(44)).astype(np.int64)] = True
+
+    def find(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Word indexes of the texts, and seeds that stand there."""
+        for step in self.steps:
+            hashes, starts = _pairs(words, step)
+            near = self.some[(hashes >> np.uint64(44)).astype(np.int64)]
+            hashes, starts = hashes[near], starts[near]
+            low = np.searchsorted(self.hashes, hashes, "left")
+            count = np.searchsorted(self.hashes, hashes, "right") - low
+            part = np.cumsum(count) // HITS
+            for cut in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
+                n = count[cut]
+                yield np.repeat(starts[cut], n), np.repeat(low[cut] - (np.cumsum(n) - n), n) + np.arange(n.sum())
 
 
 def align(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,40 +107,43 @@ def align(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return best, stop
 
 
-def _matches(seeds: Seeds, words: Words, least: float) -> tuple[np.ndarray, ...]:
+def _matches(seeds: Seeds, words: Words) -> tuple[np.ndarray, ...]:
     """Text row, item row, score and end of each item's alignment, the best one per text and item."""
-    where, seed = seeds.find(words)
-    text = np.searchsorted(words.first, where, side="right") - 1
-    item = seeds.items[seed]
     length = np.diff(seeds.first)
-    # Where the item would begin in the text; seeds of one copy agree but for gaps.
-    begin = where - (seeds.starts[seed] - seeds.first[item])
-    spot = (begin - words.first[text]) // np.maximum(length[item] // 2, 1)
-    found = np.unique(np.stack([text, item, spot]), axis=1)
+    spots = [np.zeros((3, 0), np.int64)]
+    for where, seed in seeds.find(words):
+        text = np.searchsorted(words.first, where, side="right") - 1
+        item = seeds.items[seed]
+        # Where the item would begin in the text; seeds of one copy agree but for gaps.
+        begin = where - (seeds.starts[seed] - seeds.first[item])
+        spot = (begin - words.first[text]) // np.maximum(length[item] // 2, 1)
+        spots.append(np.unique(np.stack([text, item, spot]), axis=1))
+    found = np.unique(np.concatenate(spots, axis=1), axis=1)
     out = []
     size = length[found[1]]
     for bucket in np.unique(-(-size // 16)):
         rows = np.flatnonzero(-(-size // 16) == bucket)
         wide = int(bucket) * 16
-        for k in range(0, len(rows), 2000):
-            t, i, s = found[:, rows[k : k + 2000]]
+        some = max(1, CELLS // (4 * wide))
+        for k in range(0, len(rows), some):
+            t, i, s = found[:, rows[k : k + some]]
             n = length[i]
-            # Half an item on either side leaves room for words put in.
-            start = np.maximum(words.first[t] + s * np.maximum(n // 2, 1) - n // 2, words.first[t])
-            at = start[:, None] + np.arange(3 * wide)
-            inside = at < np.minimum(words.first[t + 1], start + n * 5 // 2 + 2)[:, None]
-            texts = np.where(inside, words.hashes[np.minimum(at, len(words.hashes) - 1)], np.uint64(1))
+            # A copy that scores enough has at most 1.2 n words put in or left out around its seed.
+            start = words.first[t] + s * np.maximum(n // 2, 1) - n * 6 // 5 - 1
+            stop = np.minimum(words.first[t + 1], start + 4 * n + 4)
+            start = np.maximum(start, words.first[t])
+            at = start[:, None] + np.arange(4 * wide)
+            texts = np.where(at < stop[:, None], words.hashes[np.minimum(at, len(words.hashes) - 1)], np.uint64(1))
             at = seeds.first[i][:, None] + np.arange(wide)
             inside = np.arange(wide) < n[:, None]
             items = np.where(inside, seeds.words[np.minimum(at, len(seeds.words) - 1)], np.uint64(0))
-            # No score exceeds the share of the item's words that the text holds here.
+            # No alignment is worth more than the item's words that the text holds here.
             row = mix(np.arange(1, len(n) + 1, dtype=np.uint64))[:, None]
-            near = np.isin(items ^ row, texts ^ row).sum(axis=1) / n >= least
+            near = np.isin(items ^ row, texts ^ row).sum(axis=1) >= seeds.need[i] - 1e-9
             t, i, n, start = t[near], i[near], n[near], start[near]
             best, stop = align(items[near], texts[near])
-            score = best / (MATCH * n)
-            good = score >= least
-            out.append(np.stack([t, i, score, start - words.first[t] + stop])[:, good])
+            good = best >= MATCH * seeds.need[i] - 1e-9
+            out.append(np.stack([t, i, best / (MATCH * n), start - words.first[t] + stop])[:, good])
     if not out:
         return tuple(np.zeros((4, 0)))
     t, i, score, stop = np.concatenate(out, axis=1)
@@ -124,16 +166,20 @@ def find_benchmark_text(
     """Benchmark items in texts: doc_id, item_id, score and end_word, a row per text and item.
 
     The score is that of the best alignment over that of the whole item: 1 for an
-    exact copy, and rows under ``least`` are left out. ``end_word`` is the number of
-    words up to the alignment's end. Words are compared with A-Z lower-cased. Items of
-    fewer than three words have no seed and are not searched for, nor are null ones;
-    null and empty texts hold nothing. Equal items are each reported. A repeated row
-    of texts is searched again.
+    exact copy. All pairs are found whose score reaches ``least`` and whose alignment is
+    worth at least five exact words; items of fewer words must be there as a whole.
+    ``end_word`` is the number of words up to the alignment's end. Words are compared
+    with A-Z lower-cased. Null and wordless items are in no text; null and empty texts
+    hold nothing. Equal items are each reported. A repeated row of texts is searched
+    again. ``least`` must be at least 0.4.
     """
+    if least < 0.4:
+        raise ValueError("least must be at least 0.4: the search around a seed is as wide as such copies need")
     texts = docs.select(column(docs, doc_id).alias("doc_id"), column(docs, text).cast("string").alias("text"))
     items = benchmark.select(column(benchmark, item_id).alias("item_id"), column(benchmark, item_text).cast("string").alias("text"))
     kinds = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}"
-    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes = max(1, -(-size // PASS_BYTES))
     found = None
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k) if passes > 1 else items
@@ -142,14 +188,36 @@ def find_benchmark_text(
     return found
 
 
+def _word_counts(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
+    """How often all texts together hold each of the words with the given sorted hashes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(wanted) + 1, np.int64)
+        for batch in batches:
+            for part in text_slices(batch, 0):
+                hashes = words_of(part.column(0), lower=True).hashes
+                at = np.searchsorted(wanted, hashes)
+                held = np.append(wanted, np.uint64(0))[at] == hashes
+                total += np.bincount(at[held], minlength=len(total))
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["word", "n"])
+
+    rows = texts.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(wanted) + 1, np.int64)
+    counts[rows.column("word").to_numpy()] = rows.column("n").to_numpy()
+    return counts[: len(wanted)]
+
+
 def _one_pass(texts: DataFrame, items: pa.Table, schema: str, least: float) -> DataFrame:
     ids = items.column("item_id").combine_chunks()
-    seeds = Seeds(words_of(pa.concat_arrays(items.column("text").chunks or [pa.array([], pa.string())]), lower=True))
+    words = words_of(pa.concat_arrays(items.column("text").chunks or [pa.array([], pa.string())]), lower=True)
+    known, at = np.unique(words.hashes, return_inverse=True)
+    seeds = Seeds(words, _word_counts(texts, known)[at], least)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                t, i, score, stop = _matches(seeds, words_of(part.column(1), lower=True), least)
+                t, i, score, stop = _matches(seeds, words_of(part.column(1), lower=True))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(t.astype(np.int64))), ids.take(pa.array(i.astype(np.int64))), pa.array(score), pa.array(stop.astype(np.int64))],
                     ["doc_id", "item_id", "score", "end_word"],
