@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from shelfrank.schemas import INBOX_FILE, PRICE_LINE, SALES_LINE
 from shelfrank.session import new_run_folder
-from shelfrank.streaming import jobs
+from shelfrank.streaming import jobs, top_lists
 from shelfrank.streaming.ingest import with_store_day
 
 
@@ -52,6 +52,15 @@ def stream_priced_totals(spark: SparkSession, tables_dir: str, state_dir: str |
     return jobs.read_priced_totals(spark, f"{state}/sales", f"{state}/prices")
 
 
+def live_top_lists(spark: SparkSession, tables_dir: str, state_dir: str | None = None, n: int = 100) -> DataFrame:
+    """Every store's top N lists by quantity and turnover, replaced day by day as sales and prices land."""
+    state = state_dir or new_run_folder(spark, "top-lists")
+    lines = _table_stream(spark, tables_dir, "till_lines", SALES_LINE)
+    prices = with_store_day(_table_stream(spark, tables_dir, "price_lines", PRICE_LINE))
+    top_lists.start_top_lists(lines, prices, state, n).awaitTermination()
+    return top_lists.read_top_lists(spark, state)
+
+
 def stream_arrival_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running file arrivals per kind and hour, files delivered again included."""
     state = state_dir or new_run_folder(spark, "arrival-counts")
