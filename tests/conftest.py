@@ -22,9 +22,7 @@ def spark():
     }
     session = get_session("local[8]", "shelfrank-tests", **conf)
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="shelfrank-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
