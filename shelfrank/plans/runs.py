@@ -15,6 +15,7 @@ warehouse under the session's shared folder unless one is given.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -328,14 +329,35 @@ def archive_inputs(spark: SparkSession, inbox_dirs: Iterable[str], archive_dir:
     """Move every sales and price file of day D out of the inbox folders; list what moved.
 
     Call it only after every report of D is written. Files are moved (renamed),
-    never deleted or replaced, to below ``<archive_dir>/day=<D>/``.
+    never deleted or replaced, to below ``<archive_dir>/day=<D>/``. The list of files
+    is written first, so ``finish_archiving`` can complete a move that was cut off.
     """
     digits = day_digits(day)
-    kinds = {f"transactions_{digits}*.data": "transaction", f"reference_prod-?*_{digits}.data": "referential"}
-    found = {path: kind for folder in inbox_dirs for glob, kind in kinds.items() for path in fsys.matching(spark, f"{folder.rstrip('/')}/{glob}")}
-    fsys.move_into(spark, found, f"{archive_dir.rstrip('/')}/day={as_date(day).isoformat()}")
-    names = sorted({(path.rsplit("/", 1)[1], kind) for path, kind in found.items()})
-    return spark.createDataFrame(names, StructType(INBOX_FILE.fields[:2]))
+    kinds = (f"transactions_{digits}*.data", f"reference_prod-?*_{digits}.data")
+    found = [path for folder in inbox_dirs for glob in kinds for path in fsys.matching(spark, f"{folder.rstrip('/')}/{glob}")]
+    folder = f"{archive_dir.rstrip('/')}/day={as_date(day).isoformat()}"
+    if found:
+        plan = f"{folder}/_moving-{uuid.uuid4().hex}"
+        fsys.write_text(spark, plan, "\n".join(found))
+        _move_planned(spark, plan, found)
+    names = sorted({path.rsplit("/", 1)[1] for path in found})
+    rows = [(name, "transaction" if name.startswith("transactions_") else "referential") for name in names]
+    return spark.createDataFrame(rows, StructType(INBOX_FILE.fields[:2]))
+
+
+def _move_planned(spark: SparkSession, plan: str, paths: list[str]) -> None:
+    folder, name = plan.rsplit("/", 1)
+    fsys.move_into(spark, paths, folder)
+    fsys.replace(spark, plan, f"{folder}/{name.replace('_moving-', '_moved-')}")
+
+
+def finish_archiving(spark: SparkSession, archive_dir: str) -> None:
+    """Move the files that a stopped run had still to archive, before they pass for a whole batch.
+
+    Their day's reports are complete, as archiving starts only then.
+    """
+    for plan in fsys.matching(spark, f"{archive_dir.rstrip('/')}/day=*/_moving-*"):
+        _move_planned(spark, plan, [path for path in fsys.read_text(spark, plan).split("\n") if fsys.exists(spark, path)])
 
 
 def run_waiting_files(spark: SparkSession, inbox_dirs: Iterable[str], archive_dir: str, day=None, n: int = DEFAULT_N,
@@ -346,10 +368,43 @@ def run_waiting_files(spark: SparkSession, inbox_dirs: Iterable[str], archive_di
     written. When the batch check or a write fails, every file stays.
     """
     folders = list(inbox_dirs)
+    finish_archiving(spark, archive_dir)
     job = DailyRun(spark, warehouse or new_run_folder(spark, "run"), waiting_inputs(spark, folders))
     return archive_inputs(spark, folders, archive_dir, job.run(day, n, period))
 
 
+def run_waiting_days(spark: SparkSession, inbox_dirs: Iterable[str], archive_dir: str, day=None, n: int = DEFAULT_N,
+                     period: int = DEFAULT_PERIOD, warehouse: str | None = None) -> DataFrame:
+    """Work through the waiting files of D's window, day by day; return D's eight reports.
+
+    Each valid day's facts and reports are written before its files leave the inbox for
+    the archive, and the next day finds them as history. A failing day stores nothing,
+    keeps its files and doesn't stop the others, except for D itself, whose error is raised
+    at the end. Run again after a stop, with the same day and warehouse, the job goes on
+    with the days whose files still wait.
+    """
+    folders = list(inbox_dirs)
+    warehouse = warehouse or new_run_folder(spark, "run")
+    finish_archiving(spark, archive_dir)
+    d, rows = window_audit(waiting_inputs(spark, folders).sales, day, period)
+    for x, row in sorted(rows.items()):
+        if row is None:
+            continue
+        # Files moved since the last day are no longer listed in new inputs.
+        job = DailyRun(spark, warehouse, waiting_inputs(spark, folders))
+        if row["verdict"] != OK:
+            job.reject({x: row["verdict"]})
+            continue
+        job.store_facts([x])
+        job.publish_daily(x, n)
+        job.publish_period(x, n, period)
+        archive_inputs(spark, folders, archive_dir, x)
+    job = DailyRun(spark, warehouse, waiting_inputs(spark, folders))
+    if rows[d] is not None or not job.stored_days([d]):
+        raise_unless_ok(d, rows[d])
+    return job.report_rows([d], n, period).drop("day")
+
+
 def forecast_daily_qty(spark: SparkSession, tables_dir: str, day=None, weeks: int = 4, horizon: int = 7,
                        warehouse: str | None = None) -> DataFrame:
     """Forecast the coming week's daily quantity per store and product from stored facts.

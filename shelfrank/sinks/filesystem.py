@@ -1,8 +1,8 @@
 """Small file-system operations through the session's Hadoop configuration.
 
 They run on the driver and touch only file metadata (existence, listing,
-renames), never file contents, so they work the same on a local disk, HDFS
-or an object store.
+renames) and small text files of the library's own, never input data, so they
+work the same on a local disk, HDFS or an object store.
 """
 
 from __future__ import annotations
@@ -90,3 +90,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file that ``write_text`` wrote."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
