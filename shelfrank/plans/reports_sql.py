@@ -203,6 +203,15 @@ ROLLING_PERIOD_GLOBAL_TOP_QTY = FACTS_SQL + _all_lists("SELECT day FROM ok_days"
 ROLLING_PERIOD_GLOBAL_TOP_TURNOVER = FACTS_SQL + _all_lists("SELECT day FROM ok_days") + (
     " SELECT end_day, product_id, turnover, rank FROM pg_t")
 
+_TWO_WEEKS = (
+    "(SELECT e.day AS end_day, f.store_id, f.product_id, SUM(f.turnover) AS turnover FROM facts f "
+    "JOIN ok_days e ON f.day BETWEEN e.day - 13 AND e.day "
+    "JOIN (SELECT DISTINCT store_id, day FROM listings WHERE day IS NOT NULL) l ON l.store_id = f.store_id AND l.day = e.day "
+    "GROUP BY e.day, f.store_id, f.product_id)"
+)
+LONG_WINDOW_LEADERS = FACTS_SQL + (
+    f" SELECT end_day, store_id, product_id, turnover, rank FROM ({_ranked(_TWO_WEEKS, 'end_day, store_id', 'turnover')})")
+
 _LISTS_D = FACTS_SQL + _all_lists(_D_ONLY)
 
 TOP_LIST_CHANGES = _LISTS_D + f"""
