@@ -22,6 +22,25 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     for size in (2000, 3):
         monkeypatch.setattr(vectors, "TASK_ROWS", size)
+        monkeypatch.setattr(vectors, "TASK_COORDINATES", size)
         found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vectors(table).collect()}
         assert {i: found[i] for i in range(205)} == {i: (int(linked[i].sum()), int(reach[i])) for i in range(205)}
         assert all(found[i] == (0, i) for i in (300, 301, 302, 303, 304, 400))
+
+
+def test_partners_equal_all_distances():
+    """Halving along the coordinates loses no pair, with crowded spots and equal points among them."""
+    rng = np.random.default_rng(2)
+    for spread, shared in ((1.0, 500), (0.0, 100), (0.02, 3000)):
+        points = np.column_stack([np.arange(3000), rng.normal(size=(3000, 4)) * spread])
+        points[:50, 1:] = points[50:100, 1:]
+        x, y = points[:shared], points[shared // 2 :]
+        apart = np.sqrt(((x[:, None, 1:] - y[None, :, 1:]) ** 2).sum(axis=2))
+        near = (apart <= 0.1) & (x[:, :1] != y[:, 0])
+        one, two = vectors._partners(x, y, 0.1)
+        assert (one == near.any(axis=1)).all() and (two == near.any(axis=0)).all()
+
+
+def test_no_vectors(spark):
+    table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
+    assert vectors.near_vectors(table).collect() == []
