@@ -90,6 +90,31 @@ def window_days(end_day: str | dt.date, period: int) -> list[dt.date]:
     return [end - dt.timedelta(days=k) for k in range(period - 1, -1, -1)]
 
 
+def week_change(facts: DataFrame, later_days: Iterable[dt.date]) -> DataFrame:
+    """Each store's and product's totals of the given days beside those of the days a week before each.
+
+    A product sold in only one of the weeks has a row too; a side with nothing to sum is null,
+    and counts as 0 in the change of turnover.
+    """
+    later = [as_date(d) for d in later_days]
+    now, before = F.col("day").isin(later), F.col("day").isin([d - dt.timedelta(days=7) for d in later])
+    side = lambda given, measure: F.sum(F.when(given, F.col(measure)))
+    return (
+        facts.where(now | before)
+        .groupBy("store_id", "product_id")
+        .agg(
+            side(now, "qty").alias("qty"),
+            side(before, "qty").alias("prev_qty"),
+            side(now, "turnover").alias("turnover"),
+            side(before, "turnover").alias("prev_turnover"),
+        )
+        .withColumn(
+            "turnover_change",
+            (F.coalesce("turnover", F.lit(0)) - F.coalesce("prev_turnover", F.lit(0))).cast("decimal(38,2)"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class ReportSet:
     """The eight reports of one end day, each a lazy DataFrame."""

@@ -25,6 +25,7 @@ from shelfrank.operators.reports import (
     period_global_top,
     period_store_top,
     rolling_sum,
+    week_change,
     window_days,
 )
 from shelfrank.operators.ranking import sum_by, top_n
@@ -224,6 +225,24 @@ def top_list_changes(spark, tables_dir, day=None, n: int = DEFAULT_N) -> DataFra
     )
 
 
+def week_over_week(spark, tables_dir, day=None) -> DataFrame:
+    """Each product's sales per store in the week ending the day and in the week before, like for like.
+
+    Every day is compared with the same weekday a week earlier. When either of the two has
+    no facts, say because its batch failed, both are left out.
+    """
+    from shelfrank.sinks.tables import written
+
+    inputs = load_inputs(spark, tables_dir)
+    d, rows = window_audit(inputs.sales, day, 14)
+    week, good = dt.timedelta(days=7), set(ok_days(rows))
+    later = [x for x in window_days(d, 7) if {x, x - week} <= good]
+    # Facts are read twice: for the days that have any, and for the totals.
+    facts = written(build_facts(inputs.sales, inputs.prices, [y for x in later for y in (x - week, x)]), "two-weeks")
+    traded = {r["day"] for r in facts.select("day").distinct().collect()}
+    return week_change(facts, [x for x in later if {x, x - week} <= traded])
+
+
 def product_store_coverage(spark, tables_dir, day=None, n: int = DEFAULT_N) -> DataFrame:
     """For each product in any store's daily quantity top N: how many stores list it and its best rank."""
     lists = daily_store_top_qty(spark, tables_dir, day, n)

@@ -212,6 +212,17 @@ _TWO_WEEKS = (
 LONG_WINDOW_LEADERS = FACTS_SQL + (
     f" SELECT end_day, store_id, product_id, turnover, rank FROM ({_ranked(_TWO_WEEKS, 'end_day, store_id', 'turnover')})")
 
+WEEK_OVER_WEEK = FACTS_SQL + f"""
+, pairs AS (SELECT DISTINCT day FROM facts WHERE {_WINDOW} AND day - 7 IN (SELECT day FROM facts))
+, sides AS (
+  SELECT store_id, product_id, qty, NULL AS prev_qty, turnover, NULL AS prev_turnover FROM facts WHERE day IN (SELECT day FROM pairs)
+  UNION ALL
+  SELECT store_id, product_id, NULL, qty, NULL, turnover FROM facts WHERE day + 7 IN (SELECT day FROM pairs))
+SELECT store_id, product_id, SUM(qty) AS qty, SUM(prev_qty) AS prev_qty, SUM(turnover) AS turnover,
+       SUM(prev_turnover) AS prev_turnover,
+       COALESCE(SUM(turnover), 0) - COALESCE(SUM(prev_turnover), 0) AS turnover_change
+FROM sides GROUP BY store_id, product_id"""
+
 _LISTS_D = FACTS_SQL + _all_lists(_D_ONLY)
 
 TOP_LIST_CHANGES = _LISTS_D + f"""

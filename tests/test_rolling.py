@@ -1,9 +1,14 @@
 """Rolling period reports equal the period report of each end day, early days included."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.operators.reports import week_change
 from shelfrank.plans import reports as R
+from shelfrank.plans.reports_sql import WEEK_OVER_WEEK
+from tests.oracle import assert_same_or_rejected
 
 CASES = [
     (R.rolling_period_store_top_qty, R.period_store_top_qty),
@@ -22,3 +27,17 @@ def test_rolling_equals_single_end_days(spark, sf_tiny, rolling, single):
         got = sorted(tuple(r) for r in rows.where(F.col("end_day") == end).drop("end_day").collect())
         want = sorted(tuple(r) for r in single(spark, sf_tiny, day=end).collect())
         assert got == want, end
+
+
+def test_week_over_week_matches_sql(spark, tables):
+    assert_same_or_rejected(lambda: R.week_over_week(spark, tables), tables, WEEK_OVER_WEEK)
+
+
+def test_week_change_pairs_days(spark):
+    """Made-up facts: a product of one week only, one without amounts, and a day outside the pairs."""
+    day = lambda k: dt.date(2024, 3, k)
+    rows = [("s", "a", day(20), 5, 10), ("s", "a", day(13), 2, 4), ("s", "a", day(14), 90, 90), ("s", "b", day(13), 1, 3), ("s", "c", day(20), None, None)]
+    facts = spark.createDataFrame(rows, "store_id string, product_id string, day date, qty long, turnover long")
+    facts = facts.withColumn("turnover", F.col("turnover").cast("decimal(38,2)"))
+    found = {r[1]: tuple(None if x is None else int(x) for x in r[2:]) for r in week_change(facts, [day(20)]).collect()}
+    assert found == {"a": (5, 2, 10, 4, 6), "b": (None, 1, None, 3, -3), "c": (None, None, None, None, 0)}
