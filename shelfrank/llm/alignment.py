@@ -276,7 +276,8 @@ def align_tokens(
                 number += 1
 
     listed = ", ".join(f"{name} array<{kind}>" for name, kind in kinds.items())
-    table = stored(rows.mapInArrow(blocks, f"block bigint, {listed}"), "aligned-tokens")
+    # A task then holds one block at a time, however many one task wrote.
+    table = stored(rows.mapInArrow(blocks, f"block bigint, {listed}"), "aligned-tokens", rows_per_file=1)
     pairs = table.select("block", F.posexplode(F.arrays_zip("pair", "docs")).alias("spot", "p")).select("block", "spot", "p.*")
     # An id has at most as many partners as the other vocabulary has entries.
     partners = Window.partitionBy(F.shiftright("pair", 32))

@@ -11,7 +11,7 @@ from shelfrank.session import new_run_folder
 BROADCAST_ROWS = 100_000
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
     """Write a DataFrame to the cluster's shared folder and read it back.
 
     This cuts the lineage at a place every executor can reach, so a lost
@@ -20,7 +20,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_run_folder(spark, label)
-    df.write.parquet(folder)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 

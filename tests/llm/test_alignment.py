@@ -81,3 +81,13 @@ def test_no_texts(spark, files):
     found = alignment.align_tokens(docs, *files, digest=True).collect()
     assert sorted(tuple(r)[1:] for r in found) == [(0, 0, 0, 0, "", 0, 0)] * 2
     assert alignment.align_tokens(docs.where("false"), *files).count() == 0
+
+
+def test_no_file_holds_two_blocks(spark, files, monkeypatch):
+    """Else a task of the second pass would take all blocks that one task wrote into memory at once."""
+    tables, stored = [], alignment.stored
+    monkeypatch.setattr(alignment, "stored", lambda *args, **options: tables.append(stored(*args, **options)) or tables[-1])
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", 100)
+    docs = spark.createDataFrame([(i, "some words " * 8) for i in range(10)], "doc_id long, text string").coalesce(1)
+    assert alignment.align_tokens(docs, *files).count() == 10
+    assert len(tables[0].inputFiles()) == tables[0].count() > 5
