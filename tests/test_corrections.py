@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from shelfrank.operators import baskets
 from shelfrank.operators.baskets import frequent_pairs
 from shelfrank.plans import corrections, corrections_sql, runs
 from shelfrank.plans.baskets import bought_together
@@ -122,3 +123,13 @@ def test_pairs_with_a_huge_receipt_and_a_popular_product(spark):
     table = spark.createDataFrame(lines, SALES_LINE)
     for n in (1, 10, 100):
         assert sorted(map(tuple, frequent_pairs(table, n).collect())) == sorted(_plain_pairs(lines, n))
+
+
+def test_products_without_a_chance_are_not_paired(spark, monkeypatch):
+    """Only best sellers are paired for the bound, and then only products on as many receipts as it asks for."""
+    paired, written = {}, baskets.written
+    monkeypatch.setattr(baskets, "written", lambda rows, label: paired.setdefault(label, written(rows, label)))
+    lines = [_line(DAYS[0], str(t), product=p) for t in range(9) for p in ("bag", "milk", "tea", *(f"rare-{t}-{k}" for k in range(30)))]
+    found = frequent_pairs(spark.createDataFrame(lines, SALES_LINE), 1).collect()
+    assert [tuple(r)[2:] for r in found] == [("bag", "milk", 9, 9, 9)]
+    assert {len(r.whole) for r in paired["baskets"].collect()} == {3}
