@@ -8,6 +8,8 @@ that holds a third of all rows never reaches one task whole.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -168,11 +170,11 @@ def assortment_size(prices: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def price_conflicts(listings: DataFrame) -> DataFrame:
+def price_conflicts(listings: DataFrame, keys: Sequence[str] = ("store_id", "day", "product_id")) -> DataFrame:
     """Products listed with at least two different prices in one store's daily file."""
     lines = listings.where(F.col("product_id").isNotNull() & F.col("price").isNotNull())
     return (
-        lines.groupBy("store_id", "day", "product_id")
+        lines.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("lines"), F.min("price").alias("low"), F.max("price").alias("high"))
         .where(F.col("low") < F.col("high"))
     )

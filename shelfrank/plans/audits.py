@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators import audits as A
 from shelfrank.operators.batches import OK, batch_audit
-from shelfrank.operators.facts import build_facts, price_file_stores, price_listings, resolve_prices
+from shelfrank.operators.facts import build_facts, per_file_product, price_file_stores, price_listings, resolve_prices
 from shelfrank.plans.inputs import Inputs, load_inputs, resolve_day, sales_days
 from shelfrank.plans.reports import DEFAULT_PERIOD, window_facts
 from shelfrank.session import new_run_folder
@@ -31,7 +31,7 @@ def valid_facts(inputs: Inputs) -> DataFrame:
 
 
 def _resolved(inputs: Inputs) -> DataFrame:
-    return resolve_prices(price_listings(inputs.prices))
+    return per_file_product(inputs.prices, resolve_prices)
 
 
 def validate_sales_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +146,8 @@ def assortment_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products listed with different prices in one daily file, and the winning (highest) price."""
-    return A.price_conflicts(price_listings(load_inputs(spark, tables_dir).prices))
+    found = per_file_product(load_inputs(spark, tables_dir).prices, A.price_conflicts)
+    return found.select("store_id", "day", "product_id", "lines", "low", "high")
 
 
 def price_text_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

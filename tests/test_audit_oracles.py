@@ -40,3 +40,11 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_audit_matches_sql(spark, tables, query, sql):
     assert_same_or_rejected(lambda: query(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("query", [Q.resolve_prices_query, Q.price_conflicts, Q.price_change_log])
+def test_price_file_names_are_parsed_once_per_file(spark, sf_tiny, capsys, query):
+    """No test of a name is left where the lines are read."""
+    query(spark, sf_tiny).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert scans and not [line for line in scans if "CASE WHEN" in line]
