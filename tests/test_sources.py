@@ -3,11 +3,13 @@
 The file contents below are made up for the test.
 """
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 
+from shelfrank.functions import price_file_day
 from shelfrank.operators.batches import require_valid_day
 from shelfrank.operators.facts import build_facts
 from shelfrank.sources import read_price_files, read_sales_files
@@ -95,3 +97,10 @@ def test_daily_run_from_files_archives_only_after_success(spark, tmp_path):
     assert len({r.report for r in rows}) == 8
     assert {(r.product_id, r.qty) for r in rows if "qty" in r.report} == {("tea", 2)}
     assert {str(r.turnover) for r in rows if "turnover" in r.report} == {"5.00"}
+
+
+def test_a_price_file_name_is_tested_once_for_its_day(spark):
+    names = ["reference_prod-a_b_20240229.data", "reference_prod-a_20230229.data", "reference_prod-_20240229.data", "reference_prod-a_2024022x.data", None]
+    found = spark.createDataFrame([(x,) for x in names], "src_file string").select(price_file_day("src_file").alias("day"))
+    assert [r.day for r in found.collect()] == [dt.date(2024, 2, 29), None, None, None, None]
+    assert str(price_file_day("src_file")).lower().count("startswith") == 1
