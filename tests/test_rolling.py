@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.operators.reports import week_change
+from shelfrank.operators.reports import rolling_sum, week_change
 from shelfrank.plans import reports as R
 from shelfrank.plans.reports_sql import WEEK_OVER_WEEK
 from tests.oracle import assert_same_or_rejected
@@ -41,3 +41,15 @@ def test_week_change_pairs_days(spark):
     facts = facts.withColumn("turnover", F.col("turnover").cast("decimal(38,2)"))
     found = {r[1]: tuple(None if x is None else int(x) for x in r[2:]) for r in week_change(facts, [day(20)]).collect()}
     assert found == {"a": (5, 2, 10, 4, 6), "b": (None, 1, None, 3, -3), "c": (None, None, None, None, 0)}
+
+
+def test_rolling_sum_sends_each_row_once(spark):
+    """Made-up days: a gap, two rows of one day, and windows with nothing to sum."""
+    day = lambda k: dt.date(2024, 3, k)
+    rows = [("a", day(1), 5), ("a", day(3), None), ("a", day(3), 2), ("a", day(9), None), ("b", day(2), 1)]
+    daily = spark.createDataFrame(rows, "product_id string, day date, qty long")
+    sums = rolling_sum(daily, ["product_id"], "qty", 3, [day(k) for k in (1, 3, 4, 5, 6, 9)])
+    found = {(r["product_id"], r["end_day"].day): r["qty"] for r in sums.collect()}
+    assert found == {("a", 1): 5, ("a", 3): 7, ("a", 4): 2, ("a", 5): 2, ("a", 9): None, ("b", 3): 1, ("b", 4): 1}
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.split("\n") if "Exchange" in line and "end_day" in line]
