@@ -129,9 +129,16 @@ def late_lines(sales: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(sales: DataFrame) -> DataFrame:
-    """Groups of lines equal in all six columns (nulls equal) with more than one copy."""
+    """Groups of lines equal in all six columns (nulls equal) with more than one copy.
+
+    Most lines occur once, so grouping whole lines would hold nearly all of a task's lines in
+    memory. Hashes are counted first; only lines whose hash repeats are then compared in full.
+    """
+    hashed = sales.select(*SALES_COLUMNS, F.xxhash64(*SALES_COLUMNS).alias("line_hash"))
+    repeated = hashed.groupBy("line_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("line_hash")
     return (
-        sales.groupBy(*SALES_COLUMNS)
+        hashed.join(repeated, "line_hash", "left_semi")
+        .groupBy(*SALES_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
