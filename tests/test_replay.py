@@ -3,7 +3,7 @@
 import datetime as dt
 
 from shelfrank.operators.batches import batch_audit
-from shelfrank.operators.facts import price_file_stores
+from shelfrank.operators.facts import day_prices, price_file_stores
 from shelfrank.plans import runs
 from shelfrank.plans.inputs import Inputs
 from shelfrank.schemas import INBOX_FILE, PRICE_LINE, SALES_LINE
@@ -62,3 +62,15 @@ def test_file_names_are_parsed_once_per_file(spark, tmp_path):
     sales, prices = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("till_lines", "price_lines"))
     assert "RLIKE" not in _below_grouping(batch_audit(sales))
     assert "RLIKE" not in _below_grouping(price_file_stores(prices))
+
+
+def test_prices_take_store_and_day_from_a_join_with_file_names(spark, tmp_path):
+    folder = _tables(spark, tmp_path)
+    prices = spark.read.parquet(f"{folder}/price_lines.parquet")
+    more = [_price("20240302", "a", "3.005"), ("reference_prod-_20240302.data", "a", "9"), ("reference_prod-s_t_20240302.data", "a", "")]
+    found = day_prices(prices.unionByName(spark.createDataFrame(more, PRICE_LINE)), [dt.date(2024, 3, k) for k in range(2, 12)])
+    assert {(*r[:3], None if r[3] is None else str(r[3])) for r in found.collect()} == {
+        ("s", "a", "20240302", "3.01"), ("s", "b", "20240302", "2.00"), ("s_t", "a", "20240302", None),
+        ("s", "a", "20240304", "2.00"), ("s", "b", "20240304", "2.00"),
+    }
+    assert "Join Inner" in found._jdf.queryExecution().optimizedPlan().toString()
