@@ -14,6 +14,7 @@ def two_weeks_of_facts(spark, tables):
 
 GROUPED = [
     audits.price_conflicts,
+    audits.resolve_prices_query,
 ]
 
 
