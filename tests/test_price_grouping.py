@@ -15,6 +15,7 @@ def two_weeks_of_facts(spark, tables):
 GROUPED = [
     audits.price_conflicts,
     audits.resolve_prices_query,
+    audits.approx_price_quantiles,
 ]
 
 
