@@ -16,6 +16,7 @@ GROUPED = [
     audits.price_conflicts,
     audits.resolve_prices_query,
     audits.approx_price_quantiles,
+    reports.rolling_period_global_top_qty,
 ]
 
 
