@@ -17,6 +17,7 @@ GROUPED = [
     audits.resolve_prices_query,
     audits.approx_price_quantiles,
     reports.rolling_period_global_top_qty,
+    reports.rolling_period_store_top_qty,
 ]
 
 
