@@ -18,6 +18,7 @@ GROUPED = [
     audits.approx_price_quantiles,
     reports.rolling_period_global_top_qty,
     reports.rolling_period_store_top_qty,
+    two_weeks_of_facts,
 ]
 
 
