@@ -17,7 +17,6 @@ from shelfrank.operators.ranking import top_n
 from shelfrank.schemas import PRICE_TYPE
 from shelfrank.sinks import filesystem as fsys
 from shelfrank.streaming.jobs import read_priced_totals
-from shelfrank.streaming.totals import partial_writer
 
 KEYS = ["store_id", "product_id", "day"]
 LISTS = (
@@ -52,16 +51,22 @@ def start_top_lists(lines: DataFrame, prices: DataFrame, state_dir: str, n: int,
         price_amount("price").alias("price"), F.lit(False).alias("is_sale"),
     )
     both = sold.unionByName(listed).dropna(subset=KEYS)
-    add_sales = partial_writer(f"{state_dir}/sales", KEYS, [F.count("tx_id").alias("n_tx"), F.sum("qty").alias("qty")])
-    add_prices = partial_writer(f"{state_dir}/prices", KEYS, [F.max("price").alias("price")])
+    sums = {"n_tx": F.count("tx_id"), "qty": F.sum("qty"), "price": F.max("price")}
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        add_sales(batch.where("is_sale"), batch_id)
-        add_prices(batch.where("not is_sale"), batch_id)
-        totals = read_priced_totals(batch.sparkSession, f"{state_dir}/sales", f"{state_dir}/prices")
-        touched = totals.join(batch.select("day").distinct(), "day", "left_semi")
+        # Every read of the batch reads and parses its files again, so its sales and prices are summed in one pass.
+        spark = batch.sparkSession
+        summed = batch.groupBy(*KEYS, "is_sale").agg(*(how.alias(name) for name, how in sums.items()))
+        summed.write.mode("overwrite").parquet(f"{state_dir}/added")
+        added = spark.read.schema(summed.schema).parquet(f"{state_dir}/added")
+        for kind, rows, measures in (("sales", added.where("is_sale"), ["n_tx", "qty"]), ("prices", added.where("not is_sale"), ["price"])):
+            rows.select(*KEYS, *measures).write.mode("overwrite").parquet(f"{state_dir}/{kind}/batch={batch_id}")
+        days = [r["day"] for r in added.select("day").distinct().collect()]  # one row per calendar day
+        totals = read_priced_totals(spark, f"{state_dir}/sales", f"{state_dir}/prices").where(F.col("day").isin(days))
+        # Both measures rank the same totals: store them once. The next batch replaces them.
+        totals.write.mode("overwrite").parquet(f"{state_dir}/touched")
         (
-            rank_totals(touched, n)
+            rank_totals(spark.read.schema(totals.schema).parquet(f"{state_dir}/touched"), n)
             .hint("rebalance", "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -43,7 +43,9 @@ def test_lists_follow_each_delivery_and_restart(spark, tmp_path):
         prices |= {(s, int(d[-1]), p): float(x) for s, p, d, x in listed}
 
         streams_of = [spark.readStream.schema(s).parquet(str(inbox / n)) for n, s in (("sales", sale), ("prices", price))]
-        top_lists.start_top_lists(*streams_of, state, 3).awaitTermination()
+        query = top_lists.start_top_lists(*streams_of, state, 3)
+        query.awaitTermination()
+        assert sum(p["numInputRows"] for p in query.recentProgress) == len(lines) + len(listed)  # each is read once
         expected = set()
         for store, day in {key[:2] for key in units}:
             sold = [(p, sum(q), sum(q) * prices[s, d, p]) for (s, d, p), q in units.items() if (s, d) == (store, day) and (s, d, p) in prices]
