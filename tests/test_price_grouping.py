@@ -1,7 +1,10 @@
 """Price lines are dealt to tasks by their keys before they are grouped, so no task holds a whole file split."""
 
+import re
+
 import pytest
 
+from shelfrank.operators import facts
 from shelfrank.operators.facts import build_facts
 from shelfrank.plans import audits, reports
 from shelfrank.plans.inputs import load_inputs
@@ -26,3 +29,16 @@ GROUPED = [
 def test_lines_are_dealt_before_grouping(spark, sf_tiny, query, capsys):
     query(spark, sf_tiny).explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+GROWING = [
+    reports.rolling_period_store_top_qty,
+]
+
+
+@pytest.mark.parametrize("query", GROWING)
+def test_more_lines_get_more_tasks(spark, sf_tiny, query, capsys, monkeypatch):
+    monkeypatch.setattr(facts, "LINES_PER_TASK", 100)
+    query(spark, sf_tiny).explain()
+    tasks = re.findall(r", (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert tasks and min(map(int, tasks)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
