@@ -34,6 +34,7 @@ def test_lines_are_dealt_before_grouping(spark, sf_tiny, query, capsys):
 GROWING = [
     reports.rolling_period_store_top_qty,
     reports.rolling_period_global_top_qty,
+    two_weeks_of_facts,
 ]
 
 
