@@ -3,6 +3,7 @@
 import pytest
 
 from shelfrank.operators.batches import EmptyBatch, WrongDayBatch
+from shelfrank.plans import runs
 from shelfrank.plans.runs import run_waiting_days
 from shelfrank.sinks import filesystem as fsys
 
@@ -39,6 +40,13 @@ def test_days_build_on_each_other_and_a_failed_day_keeps_its_files(spark, inbox,
     assert len(list((tmp_path / "archive").glob("day=*/moved=*/*/*.data"))) == 9
 
 
+def test_waiting_files_are_read_once_for_all_days(spark, inbox, tmp_path, monkeypatch):
+    passes, build = [], runs.build_facts
+    monkeypatch.setattr(runs, "build_facts", lambda sales, prices, days: passes.append([d.day for d in days]) or build(sales, prices, days))
+    assert _qty(run_waiting_days(spark, [str(inbox)], str(tmp_path / "archive"))) == EXPECTED
+    assert passes == [[21, 23, 24]]
+
+
 def test_error_of_the_last_day_comes_after_the_others(spark, inbox, tmp_path):
     warehouse = tmp_path / "warehouse"
     with pytest.raises(WrongDayBatch):
