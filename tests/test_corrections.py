@@ -68,6 +68,19 @@ def test_stopped_catch_up_goes_on_where_it_stopped(spark, tmp_path):
     assert {r.qty for r in periods if r.report == "period_store_qty" and r.product_id == "milk"} == {5}
 
 
+def test_catch_up_builds_the_days_of_all_nights_together(spark, tmp_path, monkeypatch):
+    passes, build = [], corrections.build_facts
+    monkeypatch.setattr(corrections, "build_facts", lambda sales, prices, days: passes.append(days) or build(sales, prices, days))
+    late = f"transactions_{DAYS[1]:%Y%m%d}_b.data"
+    lines = [_line(d) for d in DAYS[:5]] + [_line(DAYS[1], "2", qty=4)[:5] + (late,)]
+    at = lambda d: dt.datetime.combine(d + dt.timedelta(1), dt.time(2))
+    arrivals = [(f"{name}{d:%Y%m%d}.data", kind, at(d)) for d in DAYS[:5] for name, kind in (("transactions_", "transaction"), ("reference_prod-north_", "referential"))]
+    tables = _write(spark, tmp_path / "tables", lines, [*arrivals, (late, "transaction", at(DAYS[3]))])
+    found = corrections.nightly_catch_up(spark, tables, warehouse=str(tmp_path / "wh")).collect()
+    assert sorted((r.run_date.day, r.day.day, r.qty) for r in found) == [(5, 4, 1), (6, 5, 1), (7, 6, 1), (8, 5, 5), (8, 7, 1), (9, 8, 1)]
+    assert passes == [DAYS[:5], [DAYS[1]]]
+
+
 def test_repair_leaves_unchanged_days_alone(spark, tmp_path):
     # One line lies in the next day's file, which fails that day; another has no readable day.
     lines = [_line(DAYS[0]), _line(DAYS[1]), _line(DAYS[1], "2", file_day=DAYS[2]), _line(DAYS[2])]
